@@ -49,8 +49,14 @@ def records_array(v: Column) -> Column:
     return F.try_variant_get(v, "$.records", "array<variant>")
 
 
+def variant_at(v: Column, path: str) -> Column:
+    """The JSON value at ``path`` as a VARIANT: SQL NULL when the key is absent, a variant
+    null when the JSON holds null."""
+    return F.variant_get(v, path, "variant")
+
+
 def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(F.variant_get(v, path))
+    return F.schema_of_variant(variant_at(v, path))
 
 
 def first_record_is_object(v: Column) -> Column:
@@ -63,7 +69,7 @@ def route_of(v: Column, value: Column = None, unroutable=None) -> Column:
     The base name after the last '/' plus '.json' when it is a string,
     ``unknown_file.json`` when the key is absent, and ``unroutable`` otherwise.
     """
-    sf = F.variant_get(v, "$.records[0].source_file")
+    sf = variant_at(v, "$.records[0].source_file")
     sf_text = F.try_variant_get(v, "$.records[0].source_file", "string")
     routable = is_json_object(v, value) & (F.size(records_array(v)) > 0) & first_record_is_object(v)
     unroutable = F.lit(unroutable).cast("string")

@@ -6,7 +6,6 @@ batches (a vectorised pandas UDF); everything around it stays in the JVM.
 
 import unicodedata
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -19,10 +18,20 @@ def normalise(text):
     return " ".join(unicodedata.normalize("NFKC", text).casefold().split())
 
 
-@pandas_udf("string")
-def _normalise_batch(texts: pd.Series) -> pd.Series:
-    return texts.map(normalise, na_action="ignore")
+def _batch_normaliser():
+    # Built on first use and self-contained, so Python workers need not import this package.
+    import pandas as pd
+
+    def normalise_batch(texts: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        def one(t):
+            return " ".join(ud.normalize("NFKC", t).casefold().split())
+
+        return texts.map(one, na_action="ignore")
+
+    return pandas_udf(normalise_batch, "string")
 
 
 def normalised_text(c) -> Column:
-    return _normalise_batch(F.col(c) if isinstance(c, str) else c)
+    return _batch_normaliser()(F.col(c) if isinstance(c, str) else c)

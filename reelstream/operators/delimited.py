@@ -106,12 +106,13 @@ def pack_envelopes(lines: DataFrame, size: int = 10, with_value: bool = False) -
         F.max("line_no").alias("last_line"),
     ]
     if with_value:
-        aggs.append(F.array_sort(F.collect_list(F.struct("line_no", envelope_record().alias("r")))).alias("_recs"))
+        record_json = F.to_json(envelope_record(), {"ignoreNullFields": "false"})
+        aggs.append(F.array_sort(F.collect_list(F.struct("line_no", record_json.alias("j")))).alias("_recs"))
     env = recs.groupBy(F.col("path").alias("source_file"), "envelope_no").agg(*aggs)
     if with_value:
-        env = env.withColumn("value", F.to_json(
-            F.struct(F.col("batch_size"), F.transform("_recs", lambda x: x["r"]).alias("records")),
-            {"ignoreNullFields": "false"})).drop("_recs")
+        env = env.withColumn("value", F.concat(
+            F.lit('{"batch_size": '), F.col("batch_size").cast("string"), F.lit(', "records": ['),
+            F.array_join(F.transform("_recs", lambda x: x["j"]), ", "), F.lit("]}"))).drop("_recs")
     return env
 
 

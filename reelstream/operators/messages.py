@@ -13,6 +13,7 @@ from reelstream.functions.messages import (
     records_array,
     route_of,
     source_folder_of,
+    variant_at,
 )
 from reelstream.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 
@@ -42,7 +43,7 @@ def route_collisions(messages: DataFrame) -> DataFrame:
     """Routes fed by envelopes from two or more folders (routing keeps only the base name)."""
     routed = with_route(messages, unroutable=None).withColumn("_v", as_variant()).where(
         F.col("route").isNotNull()
-        & (F.schema_of_variant(F.variant_get(F.col("_v"), "$.records[0].source_file")) == "STRING")
+        & (F.schema_of_variant(variant_at(F.col("_v"), "$.records[0].source_file")) == "STRING")
     ).select("route", source_folder_of(F.col("_v")).alias("folder")).distinct()
     return routed.groupBy("route").agg(
         F.count(F.lit(1)).cast("int").alias("n_folders"),
@@ -61,11 +62,10 @@ def envelope_size_audit(messages: DataFrame) -> DataFrame:
 def quarantine_reason(v: Column) -> Column:
     """The first failed check of an update message, or NULL when it passes."""
     recs = records_array(v)
-    has_records_key = F.variant_get(v, "$.records").isNotNull()
-    has_tconst_key = F.variant_get(v, "$.tconst").isNotNull()
+    has_records_key = variant_at(v, "$.records").isNotNull()
+    has_tconst_key = variant_at(v, "$.tconst").isNotNull()
     bad_element = F.exists(recs, lambda r: ~F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False)))
-    no_key = F.exists(recs, lambda r: F.try_variant_get(r, "$.tconst", "variant").isNull()
-                      | F.is_variant_null(F.try_variant_get(r, "$.tconst", "variant")))
+    no_key = F.exists(recs, lambda r: variant_at(r, "$.tconst").isNull() | F.is_variant_null(variant_at(r, "$.tconst")))
     return (
         F.when(~F.coalesce(is_json_object(v), F.lit(False)), F.lit("not_json"))
         .when(~has_records_key & has_tconst_key, F.lit("bare_record"))

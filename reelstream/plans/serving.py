@@ -16,6 +16,7 @@ from reelstream.operators.updates import (
     typed_baseline as _typed,
 )
 from reelstream.functions.parse import genre_list
+from reelstream.plans.reference_fragments import DECODED_UPDATES_CTE, RATING_SQL, TITLE_RATINGS_CTE, VOTES_SQL
 from reelstream.schemas import CATALOG_COLUMNS, SERVING_COLUMNS
 from reelstream.session import fresh_path
 from reelstream.sources.tables import read_table, read_table_stream
@@ -202,3 +203,105 @@ def rating_change_events(spark: SparkSession, folder: str) -> DataFrame:
     p = previous_in_order(recs, "tconst", order, "averageRating", F.date_trunc("hour", "timestamp"))
     return p.select("partition", "offset", "position", "tconst", "timestamp", "averageRating",
                     F.col("prev").alias("prev_rating"), (F.col("averageRating") - F.col("prev")).alias("delta"))
+
+
+DECODE_UPDATES_SQL = "WITH " + DECODED_UPDATES_CTE + """
+SELECT topic, "partition", "offset", position, tconst, averageRating, numVotes, source_file FROM decoded"""
+
+TYPED_BASELINE_SQL = f"""
+SELECT tconst, {RATING_SQL.format(x="averageRating")} AS averageRating,
+       {VOTES_SQL.format(x="numVotes")} AS numVotes, source_file
+FROM title_ratings"""
+
+_RESOLVED_CTE = DECODED_UPDATES_CTE + f""",
+base AS (
+    SELECT tconst, {RATING_SQL.format(x="averageRating")} AS b_rating, {VOTES_SQL.format(x="numVotes")} AS b_votes
+    FROM title_ratings
+),
+resolved AS (
+    SELECT d."partition", d."offset", d.position, d.tconst,
+           coalesce(d.averageRating, b.b_rating) AS averageRating,
+           coalesce(d.numVotes, b.b_votes) AS numVotes
+    FROM decoded d LEFT JOIN base b ON d.tconst = b.tconst
+),
+snapshot AS (
+    SELECT c.tconst, c.primaryTitle, c.originalTitle, c.titleType, c.genres, c.startYear, c.runtimeMinutes,
+           r.averageRating, r.numVotes
+    FROM title_basics c LEFT JOIN resolved r ON c.tconst = r.tconst
+)"""
+
+RESOLVE_UPDATES_SQL = "WITH " + _RESOLVED_CTE + """
+SELECT "partition", "offset", position, tconst, averageRating, numVotes FROM resolved"""
+
+REFRESH_SNAPSHOT_SQL = "WITH " + _RESOLVED_CTE + "\nSELECT * FROM snapshot"
+
+PREVIEW_SNAPSHOT_SQL = "WITH " + _RESOLVED_CTE + """
+SELECT * FROM snapshot
+ORDER BY tconst NULLS FIRST, primaryTitle NULLS FIRST, originalTitle NULLS FIRST, titleType NULLS FIRST,
+         genres NULLS FIRST, startYear NULLS FIRST, runtimeMinutes NULLS FIRST, averageRating NULLS FIRST,
+         numVotes NULLS FIRST
+LIMIT 5"""
+
+ROW_COUNTS_SQL = "WITH " + _RESOLVED_CTE + """
+SELECT 'catalog' AS name, count(*) AS n FROM title_basics
+UNION ALL SELECT 'baseline', count(*) FROM title_ratings
+UNION ALL SELECT 'updates', count(*) FROM decoded
+UNION ALL SELECT 'snapshot', count(*) FROM snapshot"""
+
+SNAPSHOT_RATINGS_BY_GENRE_SQL = "WITH " + _RESOLVED_CTE + r""",
+g AS (
+    SELECT unnest(string_split(genres, ',')) AS genre, averageRating, numVotes FROM snapshot
+)
+SELECT genre, count(*) AS n_rows, count(averageRating) AS n_rated, avg(averageRating) AS avg_rating,
+       coalesce(sum(numVotes), 0) AS total_votes
+FROM g WHERE genre <> '' AND genre <> chr(92) || 'N'
+GROUP BY genre"""
+
+RATING_DRIFT_SQL = "WITH " + DECODED_UPDATES_CTE + "," + TITLE_RATINGS_CTE + """,
+u AS (SELECT tconst, avg(averageRating) AS update_mean, count(*) AS n_updates
+      FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst)
+SELECT u.tconst, r.rating AS baseline_rating, u.update_mean, u.n_updates, u.update_mean - r.rating AS delta
+FROM u JOIN rated r USING (tconst)
+WHERE r.rating IS NOT NULL AND u.update_mean IS NOT NULL AND abs(u.update_mean - r.rating) >= 1.0"""
+
+ORPHAN_UPDATES_SQL = "WITH " + DECODED_UPDATES_CTE + """
+SELECT tconst, count(*) AS n_records, min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM decoded
+WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+GROUP BY tconst"""
+
+TOP_UPDATED_TITLES_SQL = "WITH " + DECODED_UPDATES_CTE + """,
+k AS (SELECT tconst, count(*) AS n_records FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst)
+SELECT CAST(row_number() OVER (ORDER BY n_records DESC, tconst) AS INTEGER) AS rank, tconst, n_records,
+       n_records / (SELECT sum(n_records) FROM k) AS share
+FROM k ORDER BY n_records DESC, tconst LIMIT 20"""
+
+UPSERT_LATEST_RATINGS_SQL = "WITH " + DECODED_UPDATES_CTE + """
+SELECT tconst,
+       arg_max(averageRating, ("timestamp", "partition", "offset", position)) FILTER (WHERE averageRating IS NOT NULL)
+           AS averageRating,
+       arg_max(numVotes, ("timestamp", "partition", "offset", position)) FILTER (WHERE numVotes IS NOT NULL)
+           AS numVotes,
+       max("timestamp") AS last_update, count(*) AS n_updates
+FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst"""
+
+RATING_CHANGE_EVENTS_SQL = "WITH " + DECODED_UPDATES_CTE + """
+SELECT "partition", "offset", position, tconst, "timestamp", averageRating,
+       lag(averageRating) OVER w AS prev_rating, averageRating - lag(averageRating) OVER w AS delta
+FROM decoded WHERE tconst IS NOT NULL AND averageRating IS NOT NULL
+WINDOW w AS (PARTITION BY tconst ORDER BY "timestamp", "partition", "offset", position)"""
+
+SNAPSHOT_ORACLES = {
+    "decode_updates": DECODE_UPDATES_SQL,
+    "typed_baseline": TYPED_BASELINE_SQL,
+    "resolve_updates": RESOLVE_UPDATES_SQL,
+    "refresh_snapshot": REFRESH_SNAPSHOT_SQL,
+    "preview_snapshot": PREVIEW_SNAPSHOT_SQL,
+    "row_counts": ROW_COUNTS_SQL,
+    "snapshot_ratings_by_genre": SNAPSHOT_RATINGS_BY_GENRE_SQL,
+    "rating_drift": RATING_DRIFT_SQL,
+    "orphan_updates": ORPHAN_UPDATES_SQL,
+    "top_updated_titles": TOP_UPDATED_TITLES_SQL,
+    "upsert_latest_ratings": UPSERT_LATEST_RATINGS_SQL,
+    "rating_change_events": RATING_CHANGE_EVENTS_SQL,
+}
