@@ -9,6 +9,8 @@ from reelstream.operators import quality as Q
 from reelstream.operators import titles as T
 from reelstream.operators.graph import linked_components
 from reelstream.functions.text import normalised_text
+from reelstream.plans.reference_fragments import DECADE_SQL, TITLE_GENRES_CTE, TITLE_RATINGS_CTE, YEAR_SQL
+from reelstream.schemas import CATALOG_COLUMNS
 from reelstream.session import fresh_path
 from reelstream.sources.tables import read_table
 
@@ -133,3 +135,146 @@ def title_link_components(spark: SparkSession, folder: str) -> DataFrame:
     comp = linked_components(edges, "tconst", "text")
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
     return comp.join(sizes, "component").where(F.col("size") >= 2).select("tconst", "component", "size")
+
+
+RATINGS_BY_GENRE_SQL = "WITH " + TITLE_GENRES_CTE + "," + TITLE_RATINGS_CTE + """
+SELECT genre, count(*) AS n_titles, count(rating) AS n_rated, avg(rating) AS avg_rating,
+       sum(rating * votes) FILTER (WHERE rating IS NOT NULL AND votes > 0)
+         / sum(votes) FILTER (WHERE rating IS NOT NULL AND votes > 0) AS weighted_rating
+FROM tg LEFT JOIN rated USING (tconst) GROUP BY genre"""
+
+TOP_TITLES_PER_TYPE_SQL = "WITH " + TITLE_RATINGS_CTE + """,
+tt AS (SELECT DISTINCT tconst, titleType FROM title_basics WHERE tconst IS NOT NULL AND titleType IS NOT NULL),
+ranked AS (
+    SELECT titleType, CAST(row_number() OVER (PARTITION BY titleType ORDER BY votes DESC, tconst) AS INTEGER) AS rank,
+           tconst, votes AS numVotes, rating AS averageRating
+    FROM tt JOIN rated USING (tconst) WHERE votes IS NOT NULL
+)
+SELECT * FROM ranked WHERE rank <= 10"""
+
+WEIGHTED_RATING_TOP_SQL = "WITH " + TITLE_RATINGS_CTE + """,
+movies AS (SELECT DISTINCT tconst FROM title_basics WHERE titleType = 'movie'),
+mr AS (SELECT * FROM movies JOIN rated USING (tconst)),
+c AS (SELECT avg(rating) AS c FROM mr WHERE rating IS NOT NULL AND votes IS NOT NULL),
+scored AS (
+    SELECT tconst, rating AS averageRating, votes AS numVotes,
+           votes / (votes + 100.0) * rating + 100.0 / (votes + 100.0) * (SELECT c FROM c) AS score
+    FROM mr WHERE rating IS NOT NULL AND votes >= 100
+)
+SELECT CAST(row_number() OVER (ORDER BY score DESC, tconst) AS INTEGER) AS rank, tconst, averageRating, numVotes, score
+FROM scored ORDER BY score DESC, tconst LIMIT 250"""
+
+_MEMBERS = f"""
+members AS (
+    SELECT DISTINCT tconst, titleType, {DECADE_SQL.format(x="startYear")} AS decade FROM title_basics
+    WHERE tconst IS NOT NULL AND titleType IS NOT NULL AND {DECADE_SQL.format(x="startYear")} IS NOT NULL
+)"""
+
+TITLES_PER_DECADE_TYPE_SQL = "WITH " + _MEMBERS + """
+SELECT titleType, decade, count(*) AS n_titles FROM members GROUP BY titleType, decade"""
+
+TYPE_DECADE_ROLLUP_SQL = "WITH " + _MEMBERS + "," + TITLE_RATINGS_CTE + """
+SELECT titleType, decade, 0 AS level, count(*) AS n_titles, avg(rating) AS avg_rating
+FROM members LEFT JOIN rated USING (tconst) GROUP BY titleType, decade
+UNION ALL
+SELECT titleType, NULL, 1, count(*), avg(rating)
+FROM (SELECT DISTINCT tconst, titleType FROM members) LEFT JOIN rated USING (tconst) GROUP BY titleType
+UNION ALL
+SELECT NULL, NULL, 2, count(*), avg(rating)
+FROM (SELECT DISTINCT tconst FROM members) LEFT JOIN rated USING (tconst) HAVING count(*) > 0"""
+
+RATING_HISTOGRAM_SQL = "WITH " + TITLE_RATINGS_CTE + """
+SELECT CASE WHEN rating BETWEEN 1.0 AND 10.0 THEN CAST(floor(rating) AS INTEGER) END AS bucket, count(*) AS n_titles
+FROM (SELECT DISTINCT tconst FROM title_basics WHERE tconst IS NOT NULL) JOIN rated USING (tconst)
+GROUP BY bucket"""
+
+GENRE_PAIRS_SQL = "WITH " + TITLE_GENRES_CTE + """
+SELECT a.genre AS genre_a, b.genre AS genre_b, count(*) AS n_titles
+FROM tg a JOIN tg b ON a.tconst = b.tconst AND a.genre < b.genre
+GROUP BY a.genre, b.genre"""
+
+TOP_GENRES_PER_DECADE_SQL = "WITH " + TITLE_GENRES_CTE + f""",
+td AS (SELECT DISTINCT tconst, {DECADE_SQL.format(x="startYear")} AS decade FROM title_basics
+       WHERE tconst IS NOT NULL AND {DECADE_SQL.format(x="startYear")} IS NOT NULL),
+counts AS (SELECT decade, genre, count(*) AS n_titles FROM td JOIN tg USING (tconst) GROUP BY decade, genre),
+ranked AS (SELECT decade, CAST(row_number() OVER (PARTITION BY decade ORDER BY n_titles DESC, genre) AS INTEGER) AS rank,
+                  genre, n_titles FROM counts)
+SELECT * FROM ranked WHERE rank <= 3"""
+
+TITLE_RANK_IN_GENRE_SQL = "WITH " + TITLE_GENRES_CTE + "," + TITLE_RATINGS_CTE + """,
+ranked AS (
+    SELECT genre, CAST(rank() OVER (PARTITION BY genre ORDER BY rating DESC) AS INTEGER) AS rank, tconst,
+           rating AS averageRating, votes AS numVotes
+    FROM tg JOIN rated USING (tconst) WHERE rating IS NOT NULL AND votes >= 100
+)
+SELECT * FROM ranked WHERE rank <= 20"""
+
+VOTES_BY_START_YEAR_SQL = "WITH " + TITLE_RATINGS_CTE + f""",
+ty AS (SELECT DISTINCT tconst, {YEAR_SQL.format(x="startYear")} AS start_year FROM title_basics
+       WHERE tconst IS NOT NULL AND {YEAR_SQL.format(x="startYear")} IS NOT NULL)
+SELECT start_year, count(*) AS n_titles, count(rating) AS n_rated, avg(rating) AS avg_rating,
+       coalesce(sum(votes), 0) AS total_votes
+FROM ty LEFT JOIN rated USING (tconst) GROUP BY start_year"""
+
+_RUNTIMES = """
+rt AS (SELECT titleType, CAST(runtimeMinutes AS BIGINT) AS runtime FROM title_basics
+       WHERE titleType IS NOT NULL AND regexp_full_match(runtimeMinutes, '[0-9]+')
+         AND TRY_CAST(runtimeMinutes AS BIGINT) > 0)"""
+
+RUNTIME_PERCENTILES_BY_TYPE_SQL = "WITH " + _RUNTIMES + """,
+o AS (SELECT titleType, runtime, row_number() OVER (PARTITION BY titleType ORDER BY runtime) AS pos,
+             count(*) OVER (PARTITION BY titleType) AS n FROM rt)
+SELECT titleType, n, CAST(min(runtime) FILTER (WHERE pos = ceil(0.5 * n)) AS INTEGER) AS p50,
+       CAST(min(runtime) FILTER (WHERE pos = ceil(0.9 * n)) AS INTEGER) AS p90
+FROM o GROUP BY titleType, n"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT * FROM title_ratings
+WHERE tconst IS NULL OR tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)"""
+
+DUPLICATE_CATALOG_KEYS_SQL = """
+SELECT tconst, count(*) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM title_basics d WHERE d.tconst = k.tconst)) AS n_versions,
+       list_sort(list_distinct(list(source_file))) AS sources
+FROM title_basics k WHERE tconst IS NOT NULL GROUP BY tconst HAVING count(*) >= 2"""
+
+CATALOG_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, count(*) AS n_rows, count(*) - count({c}) AS n_null,
+       count(*) FILTER (WHERE {c} = chr(92) || 'N') AS n_marker,
+       count(*) FILTER (WHERE regexp_full_match({c}, '[\\s\\p{{Z}}\\x{{85}}]*')) AS n_blank,
+       count(DISTINCT {c}) AS n_distinct, CAST(max(length({c})) AS INTEGER) AS max_length
+FROM title_basics"""
+    for c in CATALOG_COLUMNS
+)
+
+MERGE_CATALOG_REDO_SQL = """
+WITH c AS (
+    SELECT *, coalesce(contains(source_file, '/redo/'), false) AS redo FROM title_basics WHERE tconst IS NOT NULL
+)
+SELECT tconst, titleType, primaryTitle, originalTitle, isAdult, startYear, endYear, runtimeMinutes, genres, source_file
+FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY tconst
+        ORDER BY redo DESC, titleType DESC NULLS LAST, primaryTitle DESC NULLS LAST, originalTitle DESC NULLS LAST,
+                 isAdult DESC NULLS LAST, startYear DESC NULLS LAST, endYear DESC NULLS LAST,
+                 runtimeMinutes DESC NULLS LAST, genres DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+    FROM c
+) WHERE rn = 1"""
+
+CATALOG_ORACLES = {
+    "ratings_by_genre": RATINGS_BY_GENRE_SQL,
+    "top_titles_per_type": TOP_TITLES_PER_TYPE_SQL,
+    "weighted_rating_top": WEIGHTED_RATING_TOP_SQL,
+    "titles_per_decade_type": TITLES_PER_DECADE_TYPE_SQL,
+    "type_decade_rollup": TYPE_DECADE_ROLLUP_SQL,
+    "rating_histogram": RATING_HISTOGRAM_SQL,
+    "genre_pairs": GENRE_PAIRS_SQL,
+    "top_genres_per_decade": TOP_GENRES_PER_DECADE_SQL,
+    "title_rank_in_genre": TITLE_RANK_IN_GENRE_SQL,
+    "votes_by_start_year": VOTES_BY_START_YEAR_SQL,
+    "runtime_percentiles_by_type": RUNTIME_PERCENTILES_BY_TYPE_SQL,
+    "orphan_ratings": ORPHAN_RATINGS_SQL,
+    "duplicate_catalog_keys": DUPLICATE_CATALOG_KEYS_SQL,
+    "catalog_profile": CATALOG_PROFILE_SQL,
+    "merge_catalog_redo": MERGE_CATALOG_REDO_SQL,
+}

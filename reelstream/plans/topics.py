@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.operators import messages as M
+from reelstream.plans.reference_fragments import DECODED_UPDATES_CTE
 from reelstream.session import fresh_path
 from reelstream.sources.tables import read_table, read_table_stream
 from reelstream.streaming import stats
@@ -143,3 +144,134 @@ def update_counts_per_title(spark: SparkSession, folder: str) -> DataFrame:
     schema = stats.title_counts_batch(decode_updates(_u(spark, folder))).schema
     return merged_table(spark, stream, "update_counts_per_title", stats.title_counts_batch,
                         stats.merge_title_counts, schema)
+
+
+def _route_sql(unroutable: str) -> str:
+    return f"""
+msg AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j
+    FROM bulk_messages
+),
+routed AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY'
+                     AND json_type(j, '$.records[0]') = 'OBJECT' THEN
+                CASE WHEN json_type(j, '$.records[0].source_file') IS NULL THEN 'unknown_file.json'
+                     WHEN json_type(j, '$.records[0].source_file') = 'VARCHAR'
+                     THEN regexp_extract(json_extract_string(j, '$.records[0].source_file'), '[^/]*$') || '.json'
+                     ELSE {unroutable} END
+                ELSE {unroutable} END AS route,
+           CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY'
+                THEN CAST(json_array_length(j, '$.records') AS INTEGER) END AS n_records
+    FROM msg
+)"""
+
+
+ROUTE_KEY_SQL = "WITH " + _route_sql("NULL") + """
+SELECT topic, "partition", "offset", route FROM routed"""
+
+LAND_TOPIC_SQL = "WITH " + _route_sql("'rejected'") + """
+SELECT topic, "partition", "offset", route, n_records FROM routed"""
+
+LANDED_ROUTE_COUNTS_SQL = "WITH " + _route_sql("'rejected'") + """
+SELECT route, count(*) AS n_messages, coalesce(sum(n_records), 0) AS n_records FROM routed GROUP BY route"""
+
+_ALL_MESSAGES = """
+allm AS (SELECT topic, "partition", "offset", "timestamp" FROM update_messages
+         UNION ALL SELECT topic, "partition", "offset", "timestamp" FROM bulk_messages),
+marked AS (
+    SELECT *, max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                     ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+    FROM allm
+)"""
+
+PARTITION_OFFSETS_SQL = "WITH " + _ALL_MESSAGES + """
+SELECT topic, "partition", count(*) AS n_messages, min("offset") AS min_offset, max("offset") AS max_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time,
+       count(*) FILTER (WHERE "timestamp" < high_mark) AS n_late
+FROM marked GROUP BY topic, "partition\""""
+
+LATE_MESSAGES_SQL = """
+WITH marked AS (
+    SELECT topic, "partition", "offset", "timestamp",
+           max("timestamp") OVER (PARTITION BY topic, "partition" ORDER BY "offset"
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_mark
+    FROM update_messages
+)
+SELECT topic, "partition", "offset", "timestamp", high_mark,
+       CAST(floor((epoch_us(high_mark) - epoch_us("timestamp")) / 1000000) AS BIGINT) AS lateness
+FROM marked WHERE epoch_us(high_mark) - epoch_us("timestamp") > 600000000"""
+
+UPDATE_RATE_PER_MINUTE_SQL = """
+WITH m AS (
+    SELECT "timestamp",
+           CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j
+    FROM update_messages
+)
+SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, "timestamp") + INTERVAL 1 MINUTE AS window_end,
+       count(*) AS n_messages,
+       coalesce(sum(CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY'
+                         THEN json_array_length(j, '$.records') END), 0) AS n_records
+FROM m GROUP BY 1, 2"""
+
+DISTINCT_TITLES_PER_HOUR_SQL = "WITH " + DECODED_UPDATES_CTE + """
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, count(*) AS n_records,
+       count(DISTINCT tconst) AS n_titles
+FROM decoded GROUP BY 1"""
+
+SLIDING_UPDATE_COUNTS_SQL = "WITH " + DECODED_UPDATES_CTE + """,
+w AS (SELECT tconst, time_bucket(INTERVAL 15 MINUTE, "timestamp") - INTERVAL 15 MINUTE * k AS window_start
+      FROM decoded, range(4) AS r(k))
+SELECT window_start, window_start + INTERVAL 1 HOUR AS window_end, count(*) AS n_records,
+       count(DISTINCT tconst) AS n_titles
+FROM w GROUP BY 1, 2"""
+
+UPDATE_COUNTS_PER_TITLE_SQL = "WITH " + DECODED_UPDATES_CTE + """
+SELECT tconst, count(*) AS n_records, count(DISTINCT (topic, "partition", "offset")) AS n_messages,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst"""
+
+HOURLY_TYPE_RATINGS_SQL = "WITH " + DECODED_UPDATES_CTE + """,
+types AS (SELECT DISTINCT tconst, titleType FROM title_basics WHERE tconst IS NOT NULL AND titleType IS NOT NULL)
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, titleType, count(*) AS n_records,
+       avg(averageRating) AS avg_rating
+FROM decoded JOIN types USING (tconst) GROUP BY 1, 2"""
+
+UPDATE_SESSIONS_SQL = "WITH " + DECODED_UPDATES_CTE + """,
+g AS (
+    SELECT tconst, "timestamp",
+           CASE WHEN lag("timestamp") OVER w IS NULL OR "timestamp" - lag("timestamp") OVER w >= INTERVAL 30 MINUTE
+                THEN 1 ELSE 0 END AS starts
+    FROM decoded WHERE tconst IS NOT NULL
+    WINDOW w AS (PARTITION BY tconst ORDER BY "timestamp")
+),
+s AS (SELECT *, sum(starts) OVER (PARTITION BY tconst ORDER BY "timestamp", starts DESC
+                                  ROWS UNBOUNDED PRECEDING) AS sid FROM g)
+SELECT tconst, min("timestamp") AS session_start, max("timestamp") + INTERVAL 30 MINUTE AS session_end,
+       count(*) AS n_records
+FROM s GROUP BY tconst, sid"""
+
+DEDUP_UPDATE_MESSAGES_SQL = """
+SELECT arg_min(topic, ("timestamp", "partition", "offset")) AS topic,
+       arg_min("partition", ("timestamp", "partition", "offset")) AS "partition",
+       arg_min("offset", ("timestamp", "partition", "offset")) AS "offset",
+       min("timestamp") AS "timestamp", value, count(*) AS n_copies
+FROM update_messages GROUP BY value"""
+
+TOPIC_ORACLES = {
+    "route_key": ROUTE_KEY_SQL,
+    "land_topic": LAND_TOPIC_SQL,
+    "land_topic_restart": LAND_TOPIC_SQL,
+    "landed_route_counts": LANDED_ROUTE_COUNTS_SQL,
+    "partition_offsets": PARTITION_OFFSETS_SQL,
+    "late_messages": LATE_MESSAGES_SQL,
+    "update_rate_per_minute": UPDATE_RATE_PER_MINUTE_SQL,
+    "distinct_titles_per_hour": DISTINCT_TITLES_PER_HOUR_SQL,
+    "sliding_update_counts": SLIDING_UPDATE_COUNTS_SQL,
+    "update_counts_per_title": UPDATE_COUNTS_PER_TITLE_SQL,
+    "hourly_type_ratings": HOURLY_TYPE_RATINGS_SQL,
+    "update_sessions": UPDATE_SESSIONS_SQL,
+    "dedup_update_messages": DEDUP_UPDATE_MESSAGES_SQL,
+}
