@@ -35,7 +35,7 @@ def _norm(v):
         f = float(v)
         if math.isnan(f):
             return "nan"
-        return round(f, 6)
+        return f
     if isinstance(v, datetime.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
@@ -50,7 +50,15 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), str(x)) for x in row)
+    return tuple((x is None, str(type(x)), f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def _same(x, y):
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def normalised(rows):
@@ -60,5 +68,5 @@ def normalised(rows):
 def assert_same_rows(spark_rows, duck_rows, label=""):
     a, b = normalised(spark_rows), normalised(duck_rows)
     assert len(a) == len(b), f"{label}: {len(a)} rows from Spark, {len(b)} from DuckDB"
-    diffs = [(x, y) for x, y in zip(a, b) if x != y]
+    diffs = [(x, y) for x, y in zip(a, b) if not _same(x, y)]
     assert not diffs, f"{label}: {len(diffs)} differing rows, first {diffs[:3]}"
