@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.operators import delimited as D
+from reelstream.plans.reference_fragments import RATING_SQL, VOTES_SQL
 from reelstream.session import fresh_path
 from reelstream.sources.tables import read_table
 
@@ -105,3 +106,100 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     ingest_into(spark, listing, lines, target)
     ingest_into(spark, listing, lines, target)
     return spark.read.parquet(target).select("target_dir", "file_name", "line_no", "line")
+
+
+_DROP_FILE = r"regexp_full_match(path, '/data/incoming/[^/]+/[^/]+/{name}')"
+
+
+def _records_sql(name_pattern: str) -> str:
+    return f"""
+f AS (SELECT * FROM tsv_lines WHERE {_DROP_FILE.format(name=name_pattern)}),
+h AS (SELECT path, string_split(line, chr(9)) AS cols FROM f WHERE line_no = 1),
+r AS (SELECT f.path, f.line_no, string_split(f.line, chr(9)) AS vals, h.cols
+      FROM f JOIN h USING (path) WHERE f.line_no > 1 AND f.line <> '')"""
+
+
+def _field_sql(name: str) -> str:
+    return f"nullif(vals[list_position(cols, '{name}')], '') AS {name}"
+
+
+_CATALOG_FIELD_LIST = ", ".join(_field_sql(c) for c in D.CATALOG_FIELDS)
+
+SCAN_TSV_SQL = "WITH " + _records_sql(r"title\.basics\.tsv") + f"""
+SELECT {_CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r"""
+
+UNION_FEEDS_SQL = "WITH " + _records_sql(r"[^/]*\.tsv") + f"""
+SELECT {", ".join(_field_sql(c) for c in D.UNION_COLUMNS)}, path AS source_file, line_no FROM r"""
+
+LOAD_INCOMING_RATINGS_SQL = "WITH " + _records_sql(r"(title\.ratings|ratings\.reordered)\.tsv") + f""",
+t AS (SELECT {_field_sql("tconst")}, {_field_sql("averageRating")}, {_field_sql("numVotes")}, path, line_no FROM r)
+SELECT tconst, {RATING_SQL.format(x="averageRating")} AS averageRating, {VOTES_SQL.format(x="numVotes")} AS numVotes,
+       path AS source_file, line_no FROM t"""
+
+INCOMING_NEW_TITLES_SQL = "WITH " + _records_sql(r"title\.basics\.tsv") + f""",
+t AS (SELECT {_CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r)
+SELECT * FROM t WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)"""
+
+MERGE_INCOMING_CATALOG_SQL = "WITH " + _records_sql(r"title\.basics\.tsv") + f""",
+t AS (SELECT {_CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r),
+m AS (SELECT t.*, l.modified FROM t LEFT JOIN file_listing l ON l.path = t.source_file WHERE t.tconst IS NOT NULL),
+best AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
+             PARTITION BY tconst ORDER BY modified DESC NULLS LAST, source_file DESC, line_no DESC) AS rn FROM m)
+         WHERE rn = 1)
+SELECT {", ".join(D.CATALOG_FIELDS)}, source_file FROM title_basics WHERE tconst NOT IN (SELECT tconst FROM best)
+UNION ALL
+SELECT {", ".join(D.CATALOG_FIELDS)}, source_file FROM best"""
+
+TSV_LINE_AUDIT_SQL = """
+WITH h AS (SELECT path, len(string_split(line, chr(9))) AS n_fields FROM tsv_lines
+           WHERE line_no = 1 AND contains(line, chr(9))),
+b AS (SELECT path, line, len(string_split(line, chr(9))) AS nf FROM tsv_lines WHERE line_no > 1)
+SELECT h.path, CAST(h.n_fields AS INTEGER) AS n_fields,
+       count(b.line) FILTER (WHERE b.line <> '') AS n_records,
+       count(b.line) FILTER (WHERE b.line = '') AS n_blank,
+       count(b.line) FILTER (WHERE b.line <> '' AND b.nf < h.n_fields) AS n_short,
+       count(b.line) FILTER (WHERE b.line <> '' AND b.nf > h.n_fields) AS n_long,
+       count(b.line) FILTER (WHERE regexp_matches(b.line, '(^|\t)"')) AS n_quote
+FROM h LEFT JOIN b USING (path) GROUP BY h.path, h.n_fields"""
+
+TSV_HEADER_GROUPS_SQL = """
+WITH f AS (SELECT * FROM tsv_lines WHERE regexp_full_match(path, '/data/incoming/[^/]+/[^/]+/[^/]*\\.tsv')),
+n AS (SELECT path, count(*) FILTER (WHERE line_no > 1 AND line <> '') AS n FROM f GROUP BY path)
+SELECT line AS header, string_split(line, chr(9)) AS columns, count(*) AS n_files, sum(n.n) AS n_records
+FROM f JOIN n USING (path) WHERE line_no = 1 GROUP BY line"""
+
+PACK_ENVELOPES_SQL = "WITH " + _records_sql(r"title\.ratings\.tsv") + """,
+o AS (SELECT path, line_no, row_number() OVER (PARTITION BY path ORDER BY line_no) AS ordinal FROM r)
+SELECT path AS source_file, CAST((ordinal - 1) // 10 AS INTEGER) AS envelope_no, CAST(count(*) AS INTEGER) AS batch_size,
+       min(line_no) AS first_line, max(line_no) AS last_line
+FROM o GROUP BY 1, 2"""
+
+_LOCAL_TODO = """
+local AS (
+    SELECT path, file_name, '/warehouse/landing' || substr(dir, length('/data/incoming') + 1) AS target_dir
+    FROM file_listing
+    WHERE side = 'local' AND NOT is_dir AND regexp_full_match(dir, '/data/incoming/[^/]+/[^/]+')
+),
+todo AS (
+    SELECT * FROM local l WHERE NOT EXISTS (
+        SELECT 1 FROM file_listing r WHERE r.side = 'remote' AND r.dir = l.target_dir AND r.file_name = l.file_name)
+)"""
+
+MISSING_FILES_SQL = "WITH " + _LOCAL_TODO + """
+SELECT path, file_name, target_dir || '/' || file_name AS target_path FROM todo"""
+
+INGEST_NEW_FILES_SQL = "WITH " + _LOCAL_TODO + """
+SELECT t.target_dir, t.file_name, l.line_no, l.line FROM todo t JOIN tsv_lines l USING (path)"""
+
+FILE_ORACLES = {
+    "scan_tsv": SCAN_TSV_SQL,
+    "union_feeds": UNION_FEEDS_SQL,
+    "load_incoming_ratings": LOAD_INCOMING_RATINGS_SQL,
+    "incoming_new_titles": INCOMING_NEW_TITLES_SQL,
+    "merge_incoming_catalog": MERGE_INCOMING_CATALOG_SQL,
+    "tsv_line_audit": TSV_LINE_AUDIT_SQL,
+    "tsv_header_groups": TSV_HEADER_GROUPS_SQL,
+    "pack_envelopes": PACK_ENVELOPES_SQL,
+    "missing_files": MISSING_FILES_SQL,
+    "ingest_new_files": INGEST_NEW_FILES_SQL,
+}
