@@ -275,3 +275,85 @@ TOPIC_ORACLES = {
     "update_sessions": UPDATE_SESSIONS_SQL,
     "dedup_update_messages": DEDUP_UPDATE_MESSAGES_SQL,
 }
+
+_ALL_VALUES = """
+mv AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j
+    FROM (SELECT * FROM update_messages UNION ALL SELECT * FROM bulk_messages)
+)"""
+
+ENVELOPE_SIZE_AUDIT_SQL = "WITH " + _ALL_VALUES + """,
+a AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_type(j, '$.batch_size') IN ('UBIGINT', 'BIGINT')
+                THEN TRY_CAST(json_extract(j, '$.batch_size') AS INTEGER) END AS declared,
+           CAST(json_array_length(j, '$.records') AS INTEGER) AS actual
+    FROM mv WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY'
+)
+SELECT * FROM a WHERE declared IS NULL OR declared <> actual"""
+
+QUARANTINE_BAD_MESSAGES_SQL = """
+WITH m AS (
+    SELECT topic, "partition", "offset",
+           CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j
+    FROM update_messages
+),
+c AS (
+    SELECT topic, "partition", "offset",
+        CASE
+            WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'not_json'
+            WHEN NOT json_exists(j, '$.records') AND json_exists(j, '$.tconst') THEN 'bare_record'
+            WHEN json_type(j, '$.records') IS DISTINCT FROM 'ARRAY' OR json_array_length(j, '$.records') = 0
+                THEN 'no_records'
+            WHEN EXISTS (SELECT 1 FROM unnest(json_extract(j, '$.records[*]')) t(e) WHERE json_type(e) <> 'OBJECT')
+                THEN 'null_record'
+            WHEN EXISTS (SELECT 1 FROM unnest(json_extract(j, '$.records[*]')) t(e)
+                         WHERE json_type(e, '$.tconst') IS NULL OR json_type(e, '$.tconst') = 'NULL')
+                THEN 'no_key'
+        END AS reason
+    FROM m
+)
+SELECT * FROM c WHERE reason IS NOT NULL"""
+
+ROUTE_COLLISIONS_SQL = """
+WITH m AS (
+    SELECT CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j FROM bulk_messages
+),
+s AS (
+    SELECT json_extract_string(j, '$.records[0].source_file') AS sf FROM m
+    WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY' AND json_type(j, '$.records[0]') = 'OBJECT'
+      AND json_type(j, '$.records[0].source_file') = 'VARCHAR'
+),
+d AS (SELECT DISTINCT regexp_extract(sf, '[^/]*$') || '.json' AS route,
+             CASE WHEN contains(sf, '/') THEN regexp_extract(sf, '^(.*)/[^/]*$', 1) ELSE '' END AS folder FROM s)
+SELECT route, CAST(count(*) AS INTEGER) AS n_folders, list_sort(list(folder)) AS folders
+FROM d GROUP BY route HAVING count(*) >= 2"""
+
+
+def _routed_records_sql(file_name: str, fields) -> str:
+    cols = ", ".join(f"json_extract_string(j, '$.records[' || p || '].{f}') AS {f}" for f in fields)
+    return f"""
+WITH m AS (
+    SELECT CASE WHEN json_valid(try(decode(value))) THEN try(decode(value))::JSON END AS j FROM bulk_messages
+),
+routed AS (
+    SELECT j FROM m
+    WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.records') = 'ARRAY' AND json_type(j, '$.records[0]') = 'OBJECT'
+      AND json_type(j, '$.records[0].source_file') = 'VARCHAR'
+      AND regexp_extract(json_extract_string(j, '$.records[0].source_file'), '[^/]*$') = '{file_name}'
+),
+p AS (SELECT j, unnest(range(CAST(json_array_length(j, '$.records') AS BIGINT))) AS p FROM routed)
+SELECT {cols} FROM p"""
+
+
+SCAN_CATALOG_ENVELOPES_SQL = _routed_records_sql("title.basics.tsv", M.CATALOG_COLUMNS)
+SCAN_RATING_ENVELOPES_SQL = _routed_records_sql("title.ratings.tsv", M.RATING_COLUMNS)
+
+TOPIC_ORACLES.update({
+    "envelope_size_audit": ENVELOPE_SIZE_AUDIT_SQL,
+    "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
+    "route_collisions": ROUTE_COLLISIONS_SQL,
+    "scan_catalog_envelopes": SCAN_CATALOG_ENVELOPES_SQL,
+    "scan_rating_envelopes": SCAN_RATING_ENVELOPES_SQL,
+})
