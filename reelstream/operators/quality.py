@@ -31,7 +31,8 @@ def catalog_rule_breaks(catalog: DataFrame) -> DataFrame:
         ("bad_adult", c("isAdult").isin("0", "1")),
         ("bad_start", c("startYear").rlike(_YEAR_OR_MARKER)),
         ("bad_end", c("endYear").rlike(_YEAR_OR_MARKER)),
-        ("end_before_start", ~(_four_digits(c("startYear")) & _four_digits(c("endYear")) & (c("endYear") < c("startYear")))),
+        ("end_before_start", ~F.coalesce(
+            _four_digits(c("startYear")) & _four_digits(c("endYear")) & (c("endYear") < c("startYear")), F.lit(False))),
         ("bad_runtime", runtime_ok),
     ]
     return catalog.withColumn("reasons", _rules(checks))

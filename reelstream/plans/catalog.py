@@ -278,3 +278,66 @@ CATALOG_ORACLES = {
     "catalog_profile": CATALOG_PROFILE_SQL,
     "merge_catalog_redo": MERGE_CATALOG_REDO_SQL,
 }
+
+_DIFF_FIELDS = ["titleType", "primaryTitle", "originalTitle", "isAdult", "startYear", "endYear", "runtimeMinutes",
+                "genres"]
+
+CATALOG_VERSION_DIFF_SQL = """
+WITH v AS (SELECT DISTINCT * FROM title_basics WHERE tconst IS NOT NULL),
+k AS (
+    SELECT tconst, count(*) AS n_versions, """ + ", ".join(
+    f"count(DISTINCT {f}) + max(CASE WHEN {f} IS NULL THEN 1 ELSE 0 END) AS d_{f}" for f in _DIFF_FIELDS) + """
+    FROM v GROUP BY tconst HAVING count(*) >= 2
+)
+SELECT tconst, n_versions, list_filter([""" + ", ".join(
+    f"CASE WHEN d_{f} > 1 THEN '{f}' END" for f in _DIFF_FIELDS) + """], lambda x: x IS NOT NULL) AS changed
+FROM k"""
+
+_KEY_RE = "tt[0-9]{7,}"
+
+VALIDATE_CATALOG_SQL = f"""
+WITH c AS (
+    SELECT *, list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(tconst, '{_KEY_RE}'), false) THEN 'bad_key' END,
+        CASE WHEN titleType IS NULL OR titleType = '' THEN 'no_type' END,
+        CASE WHEN primaryTitle IS NULL OR regexp_full_match(primaryTitle, '\\s*') THEN 'no_title' END,
+        CASE WHEN isAdult IS NULL OR isAdult NOT IN ('0', '1') THEN 'bad_adult' END,
+        CASE WHEN NOT coalesce(regexp_full_match(startYear, '[0-9]{{4}}') OR startYear = chr(92) || 'N', false)
+             THEN 'bad_start' END,
+        CASE WHEN NOT coalesce(regexp_full_match(endYear, '[0-9]{{4}}') OR endYear = chr(92) || 'N', false)
+             THEN 'bad_end' END,
+        CASE WHEN coalesce(regexp_full_match(startYear, '[0-9]{{4}}') AND regexp_full_match(endYear, '[0-9]{{4}}')
+                           AND endYear < startYear, false) THEN 'end_before_start' END,
+        CASE WHEN NOT coalesce(runtimeMinutes = chr(92) || 'N'
+                               OR (regexp_full_match(runtimeMinutes, '[0-9]+')
+                                   AND TRY_CAST(runtimeMinutes AS HUGEINT) > 0), false)
+             THEN 'bad_runtime' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM title_basics
+)
+SELECT * FROM c WHERE len(reasons) > 0"""
+
+VALIDATE_BASELINE_SQL = f"""
+WITH r AS (
+    SELECT *, list_filter([
+        CASE WHEN NOT coalesce(regexp_full_match(tconst, '{_KEY_RE}'), false) THEN 'bad_key' END,
+        CASE WHEN NOT coalesce(averageRating = chr(92) || 'N'
+                               OR (regexp_full_match(averageRating, '[0-9]{{1,2}}\\.[0-9]')
+                                   AND TRY_CAST(averageRating AS DOUBLE) BETWEEN 1.0 AND 10.0), false)
+             THEN 'bad_rating' END,
+        CASE WHEN NOT coalesce(numVotes = chr(92) || 'N'
+                               OR (regexp_full_match(numVotes, '[0-9]+')
+                                   AND TRY_CAST(numVotes AS HUGEINT) <= 2147483647), false)
+             THEN 'bad_votes' END,
+        CASE WHEN tconst IS NULL OR tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)
+             THEN 'no_title' END
+    ], lambda x: x IS NOT NULL) AS reasons
+    FROM title_ratings
+)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+CATALOG_ORACLES.update({
+    "catalog_version_diff": CATALOG_VERSION_DIFF_SQL,
+    "validate_catalog": VALIDATE_CATALOG_SQL,
+    "validate_baseline": VALIDATE_BASELINE_SQL,
+})

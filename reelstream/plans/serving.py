@@ -305,3 +305,20 @@ SNAPSHOT_ORACLES = {
     "upsert_latest_ratings": UPSERT_LATEST_RATINGS_SQL,
     "rating_change_events": RATING_CHANGE_EVENTS_SQL,
 }
+
+LATEST_SERVING_TABLE_SQL = "WITH " + DECODED_UPDATES_CTE + "," + TITLE_RATINGS_CTE + """,
+latest AS (
+    SELECT tconst,
+           arg_max(averageRating, ("timestamp", "partition", "offset", position)) FILTER (WHERE averageRating IS NOT NULL)
+               AS u_rating,
+           arg_max(numVotes, ("timestamp", "partition", "offset", position)) FILTER (WHERE numVotes IS NOT NULL)
+               AS u_votes
+    FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst
+)
+SELECT c.tconst, c.primaryTitle, c.originalTitle, c.titleType, c.genres, c.startYear, c.runtimeMinutes,
+       coalesce(l.u_rating, r.rating) AS averageRating, coalesce(l.u_votes, r.votes) AS numVotes
+FROM (SELECT DISTINCT * FROM title_basics) c
+LEFT JOIN latest l ON l.tconst = c.tconst
+LEFT JOIN rated r ON r.tconst = c.tconst"""
+
+SNAPSHOT_ORACLES["latest_serving_table"] = LATEST_SERVING_TABLE_SQL
