@@ -117,9 +117,13 @@ def approx_distinct_titles_per_hour(spark: SparkSession, folder: str) -> DataFra
 
 
 def update_sessions(spark: SparkSession, folder: str) -> DataFrame:
-    t = result_table(spark, stats.sessions(read_table_stream(spark, folder, UPDATES)), "update_sessions")
-    return t.select("tconst", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"),
-                    "n_records")
+    """Sessions of each title's updates, split by thirty quiet minutes.
+
+    The stream keeps one-minute cells per title as state; sessions are then built from
+    the cells, whose number per title is bounded by its time span.
+    """
+    cells = result_table(spark, stats.session_cells(read_table_stream(spark, folder, UPDATES)), "update_sessions")
+    return stats.sessions_from_cells(cells).select("tconst", "session_start", "session_end", "n_records")
 
 
 def approx_top_updated_titles(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

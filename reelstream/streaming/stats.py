@@ -5,7 +5,7 @@ queries run in ``complete`` mode (or fold batches into a table) and are final on
 topic is drained.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelstream.functions.messages import decoded_records
@@ -36,9 +36,32 @@ def approx_titles_per_window(messages: DataFrame, duration: str = "1 hour", rsd:
         F.approx_count_distinct("tconst", rsd).cast("double").alias("n_titles_approx"))
 
 
-def sessions(messages: DataFrame, gap: str = "30 minutes") -> DataFrame:
+def session_cells(messages: DataFrame, cell: str = "1 minute") -> DataFrame:
+    """Per title and one-minute cell: record count and first and last time.
+
+    Records of one cell lie less than a session gap apart, so they always share a
+    session; the cell table is bounded by a title's time span, not by its record count,
+    which keeps a hot title from landing all its records on one task.
+    """
     return _records(messages).where(F.col("tconst").isNotNull()).groupBy(
-        "tconst", F.session_window("timestamp", gap).alias("s")).agg(F.count(F.lit(1)).alias("n_records"))
+        "tconst", F.window("timestamp", cell).alias("cell")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
+
+
+def sessions_from_cells(cells: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """Sessions per title: a cell opens a new session when it starts ``gap`` or more after
+    the previous cell's last record; sessions end ``gap`` after their last record."""
+    w = Window.partitionBy("tconst").orderBy("first")
+    gap_us = gap_minutes * 60 * 1000000
+    prev_last = F.lag("last").over(w)
+    starts = F.when(prev_last.isNull() | (F.unix_micros("first") - F.unix_micros(prev_last) >= gap_us), 1).otherwise(0)
+    marked = cells.withColumn("_start", starts).withColumn(
+        "_sid", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    return marked.groupBy("tconst", "_sid").agg(
+        F.min("first").alias("session_start"),
+        (F.max("last") + F.expr(f"INTERVAL {int(gap_minutes)} MINUTES")).alias("session_end"),
+        F.sum("n").cast("long").alias("n_records"),
+    ).drop("_sid")
 
 
 def frequent_titles_sketch(messages: DataFrame, max_items: int = 10000) -> DataFrame:
