@@ -51,6 +51,25 @@ def publish_files(spark: SparkSession, folder: str) -> DataFrame:
     return D.publish_files(_lines(spark, folder), size=1000)
 
 
+def publish_drop_folder(spark: SparkSession, directory: str, bootstrap_servers: str, topic: str = "batch_data",
+                        size: int = 1000, batching: bool = True) -> None:
+    """Read a drop folder's ``*.tsv`` files and publish their records to a topic.
+
+    With batching, each message is an envelope of up to ``size`` records of one file;
+    without it, each message is a bare record. Needs the Kafka connector.
+    """
+    from reelstream.sources.delimited import read_drop_folder
+    from reelstream.sources.topic import write_topic
+
+    lines = read_drop_folder(spark, directory)
+    root = directory.rstrip("/").rsplit("/", 2)[0]
+    if batching:
+        values = D.pack_envelopes(lines, size=size, with_value=True)
+    else:
+        values = D.bare_records(lines, drop_root=root)
+    write_topic(values, bootstrap_servers, topic)
+
+
 def publish_rating_updates(spark: SparkSession, folder: str) -> DataFrame:
     """One single-record envelope per rating line, as sent to topic ``realtime_data``."""
     return D.single_record_envelopes(_lines(spark, folder))

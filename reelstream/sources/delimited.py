@@ -113,7 +113,11 @@ def read_lines(spark: SparkSession, paths, chunk_hint=None) -> DataFrame:
     order; a line's number is its index inside its split plus the lines of the file's
     earlier splits, found by a running sum over the (small) table of splits.
     """
-    raw = spark.read.text(paths).select(
+    return _numbered(spark.read.text(paths))
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    raw = text.select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_id"),
@@ -131,6 +135,16 @@ def read_lines(spark: SparkSession, paths, chunk_hint=None) -> DataFrame:
     )
 
 
+def read_drop_folder(spark: SparkSession, directory: str) -> DataFrame:
+    """Numbered lines of a folder's ``*.tsv`` files, the way a producer selects them.
+
+    Only files directly in the folder are read (no recursion) and the suffix match is
+    case-sensitive. Spark's file listing skips names starting with '_' or '.'.
+    """
+    raw = spark.read.option("pathGlobFilter", "*.tsv").option("recursiveFileLookup", "false")
+    return _numbered(raw.text(directory))
+
+
 def read_tsv(spark: SparkSession, paths, schema=None) -> DataFrame:
     """Read tab-separated files that share one header, all values as text.
 

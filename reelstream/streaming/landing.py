@@ -53,6 +53,19 @@ def landed_lines(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.text(os.path.join(root, "lines")).select("value", "route")
 
 
+def read_landed_records(spark: SparkSession, root: str, route: str, fields) -> DataFrame:
+    """Records of the envelopes landed under one route, as text columns with a fixed schema.
+
+    The route is a partition column, so only that route's folders are listed and read;
+    a malformed line gives no rows.
+    """
+    from reelstream.functions.messages import decoded_records
+
+    lines = landed_lines(spark, root).where(F.col("route") == route)
+    return lines.select(F.explode(decoded_records(fields, F.col("value"))).alias("r")).select(
+        *[F.col(f"r.{f}").alias(f) for f in fields])
+
+
 def run_with_stops(start_fn, stops, poll_seconds: float = 0.2, timeout_seconds: float = 600.0) -> int:
     """Run a query, stopping it after each count of batches in ``stops`` and restarting it
     on the same checkpoint, then drain the rest. Returns the number of runs."""

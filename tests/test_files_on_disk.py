@@ -3,7 +3,7 @@
 import os
 
 from reelstream.operators.delimited import pack_envelopes
-from reelstream.sources.delimited import read_lines, read_tsv
+from reelstream.sources.delimited import read_drop_folder, read_lines, read_tsv
 
 
 def test_line_numbers_survive_file_splits(spark, tmp_path):
@@ -43,3 +43,40 @@ def test_read_tsv_keeps_quotes_and_tags_files(spark, tmp_path):
     assert [(r.tconst, r.averageRating, r.numVotes) for r in rows] == [
         ("tt0000001", '"7.1', "10"), ("tt0000002", "\\N", "5")]
     assert all(r.source_file.endswith("r.tsv") for r in rows)
+
+
+def test_drop_folder_selection_and_landed_records(spark, tmp_path):
+    # A made-up drop folder: only a.tsv is selected (b.TSV, c.txt and sub/d.tsv are not).
+    folder = tmp_path / "drop"
+    (folder / "sub").mkdir(parents=True)
+    for name in ("a.tsv", "b.TSV", "c.txt", "sub/d.tsv"):
+        (folder / name).write_text("tconst\tnumVotes\ntt0000001\t5\n")
+    lines = read_drop_folder(spark, str(folder))
+    assert {os.path.basename(r.path) for r in lines.collect()} == {"a.tsv"}
+
+
+def test_landing_round_trip(spark, tmp_path):
+    from reelstream.schemas import MESSAGE_SCHEMA, RATING_COLUMNS
+    from reelstream.streaming.landing import landed_index, read_landed_records, start_landing
+    from reelstream.streaming.runner import run_until_drained
+    import datetime
+    import json
+
+    # Made-up bulk messages: two files sharing a base name, a bare record and a broken value.
+    env = [{"batch_size": 1, "records": [{"tconst": "tt0000001", "averageRating": "7.0", "numVotes": "3",
+                                          "source_file": "/a/title.ratings.tsv"}]},
+           {"batch_size": 2, "records": [{"tconst": "tt0000002", "source_file": "/b/title.ratings.tsv"}, None]}]
+    values = [json.dumps(e) for e in env] + ['{"tconst": "tt0000003"}', '{"records": [']
+    ts = datetime.datetime(2026, 11, 30)
+    rows = [(None, v.encode(), "batch_data", 0, i, ts, 0) for i, v in enumerate(values)]
+    topic = str(tmp_path / "topic")
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(topic)
+    stream = spark.readStream.schema(MESSAGE_SCHEMA).parquet(topic)
+    root = str(tmp_path / "landing")
+    run_until_drained(start_landing(stream, root, str(tmp_path / "cp"), trigger={"availableNow": True}))
+    idx = {r.offset: (r.route, r.n_records) for r in landed_index(spark, root).collect()}
+    assert idx == {0: ("title.ratings.tsv.json", 1), 1: ("title.ratings.tsv.json", 2), 2: ("rejected", None),
+                   3: ("rejected", None)}
+    recs = read_landed_records(spark, root, "title.ratings.tsv.json", RATING_COLUMNS).collect()
+    assert sorted((r.tconst, r.numVotes) for r in recs if r.tconst) == [("tt0000001", "3"), ("tt0000002", None)]
+    assert len(recs) == 3
