@@ -30,11 +30,15 @@ class SnapshotWriter:
         self.options = options or {}
         self.per_batch_versions = per_batch_versions
         self.row_counts = {}
+        self.update_counts = {}
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         updates = decode_updates(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            if updates.isEmpty():
+            # One parallel pass decodes and caches the whole batch; its count doubles as
+            # the emptiness test and the logged batch size.
+            self.update_counts[batch_id] = updates.count()
+            if self.update_counts[batch_id] == 0:
                 return
             snapshot = serving_snapshot(self.catalog, resolve_updates(updates, self.baseline))
             obs = Observation(f"snapshot_{batch_id}_{uuid.uuid4().hex}")
