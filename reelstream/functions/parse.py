@@ -28,6 +28,30 @@ def parse_rating(c) -> Column:
     return F.when(c.rlike(RATING_PATTERN), F.regexp_extract(c, RATING_PATTERN, 1)).try_cast("double")
 
 
+def parse_rating_decimal(c) -> Column:
+    """Rating text as an exact DECIMAL(38,18), for sums and means without rounding drift."""
+    c = _col(c)
+    return F.when(c.rlike(RATING_PATTERN), F.regexp_extract(c, RATING_PATTERN, 1)).try_cast("decimal(38,18)")
+
+
+def exact_mean_rating(c) -> Column:
+    """Mean of parsed ratings computed on exact decimals, returned as double.
+
+    Means of one-decimal ratings then land on the double nearest the true value, so
+    equal means compare equal and thresholds such as "at least one point" are exact.
+    Values too large for the decimal fall back to a plain double mean.
+    """
+    as_double = parse_rating(c)
+    as_decimal = parse_rating_decimal(c)
+    exact = F.try_avg(as_decimal).cast("double")
+    return F.when((F.count(as_double) == F.count(as_decimal)) & exact.isNotNull(), exact).otherwise(F.avg(as_double))
+
+
+def decimal_of(rating) -> Column:
+    """A parsed rating (double) as the exact decimal of its shortest text form."""
+    return _col(rating).cast("string").try_cast("decimal(38,18)")
+
+
 def parse_votes(c) -> Column:
     """Vote text to int: the integer part of a plain number, NULL outside 32 bits."""
     c = _col(c)

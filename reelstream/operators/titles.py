@@ -10,7 +10,7 @@ costs no more than any other; only then are the small per-title tables joined.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelstream.functions.parse import decade_of, genre_list, parse_rating, parse_runtime, parse_votes, parse_year
+from reelstream.functions.parse import decade_of, exact_mean_rating, genre_list, parse_runtime, parse_votes, parse_year
 
 
 def keyed(catalog: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def title_ratings(ratings: DataFrame) -> DataFrame:
         ratings.where(F.col("tconst").isNotNull()).distinct()
         .groupBy("tconst")
         .agg(
-            F.avg(parse_rating("averageRating")).alias("rating"),
+            exact_mean_rating("averageRating").alias("rating"),
             F.max(parse_votes("numVotes")).alias("votes"),
             F.count(F.lit(1)).alias("n_rows"),
         )

@@ -45,16 +45,19 @@ def typed_baseline(ratings: DataFrame) -> DataFrame:
     )
 
 
-def resolve_updates(updates: DataFrame, baseline: DataFrame, keep=("partition", "offset", "position")) -> DataFrame:
+def resolve_updates(updates: DataFrame, baseline: DataFrame, keep=("partition", "offset", "position"),
+                    prefilter: bool = True) -> DataFrame:
     """Each update joined to every typed baseline row of its title, filling gaps per column.
 
-    ``u`` updates and ``b`` baseline rows of one key give ``u * max(b, 1)`` rows. The
-    baseline is first cut down to the keys of this batch (a semi join), so a small batch
-    never drags the whole baseline through the shuffle.
+    ``u`` updates and ``b`` baseline rows of one key give ``u * max(b, 1)`` rows. With
+    ``prefilter`` the baseline is first cut down to the keys of the batch (a semi join),
+    so a small micro-batch never drags the whole baseline through the shuffle; a job over
+    the whole backlog turns it off, since every key is present anyway.
     """
     base = baseline.select(
-        "tconst", F.col("averageRating").alias("_b_rating"), F.col("numVotes").alias("_b_votes")
-    ).join(updates.select("tconst").where(F.col("tconst").isNotNull()).distinct(), "tconst", "left_semi")
+        "tconst", F.col("averageRating").alias("_b_rating"), F.col("numVotes").alias("_b_votes"))
+    if prefilter:
+        base = base.join(updates.select("tconst").where(F.col("tconst").isNotNull()).distinct(), "tconst", "left_semi")
     joined = updates.join(base, "tconst", "left")
     return joined.select(
         *keep,

@@ -9,6 +9,11 @@ RATING_SQL = (
     r"(CASE WHEN regexp_full_match({x}, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')"
     r" THEN TRY_CAST(trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS DOUBLE) END)"
 )
+# Rating text to an exact DECIMAL, for sums and means without rounding drift.
+RATING_DEC_SQL = (
+    r"(CASE WHEN regexp_full_match({x}, '\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*')"
+    r" THEN TRY_CAST(trim({x}, ' ' || chr(9) || chr(10) || chr(13) || chr(12)) AS DECIMAL(38, 18)) END)"
+)
 # Vote text to INTEGER: integer part of an optional fraction, NULL outside 32 bits.
 VOTES_SQL = r"TRY_CAST(regexp_extract({x}, '^\s*([+-]?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER)"
 
@@ -39,7 +44,7 @@ decoded AS (
     SELECT topic, "partition", "offset", "timestamp", position, tconst,
            """ + RATING_SQL.format(x="rating_text") + r""" AS averageRating,
            """ + VOTES_SQL.format(x="votes_text") + r""" AS numVotes,
-           source_file
+           source_file, rating_text
     FROM decoded_text
 )"""
 
@@ -47,7 +52,7 @@ decoded AS (
 TITLE_RATINGS_CTE = r"""
 rated AS (
     SELECT tconst,
-           avg(""" + RATING_SQL.format(x="averageRating") + r""") AS rating,
+           avg(""" + RATING_DEC_SQL.format(x="averageRating") + r""") AS rating,
            max(""" + VOTES_SQL.format(x="numVotes") + r""") AS votes
     FROM (SELECT DISTINCT * FROM title_ratings WHERE tconst IS NOT NULL)
     GROUP BY tconst

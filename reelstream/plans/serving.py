@@ -15,11 +15,17 @@ from reelstream.operators.updates import (
     snapshot_row_count,
     typed_baseline as _typed,
 )
-from reelstream.functions.parse import genre_list
-from reelstream.plans.reference_fragments import DECODED_UPDATES_CTE, RATING_SQL, TITLE_RATINGS_CTE, VOTES_SQL
+from reelstream.functions.parse import decimal_of, exact_mean_rating, genre_list, parse_rating_decimal
+from reelstream.plans.reference_fragments import (
+    DECODED_UPDATES_CTE,
+    RATING_DEC_SQL,
+    RATING_SQL,
+    TITLE_RATINGS_CTE,
+    VOTES_SQL,
+)
 from reelstream.schemas import CATALOG_COLUMNS, SERVING_COLUMNS
 from reelstream.session import fresh_path
-from reelstream.sources.tables import read_table, read_table_stream
+from reelstream.sources.tables import read_messages, read_table, read_table_stream
 from reelstream.streaming import stats
 from reelstream.streaming.refresh import SnapshotWriter, start_refresh
 from reelstream.streaming.runner import merged_table, replay_files, run_until_drained
@@ -28,11 +34,12 @@ CATALOG, BASELINE, UPDATES = "title_basics", "title_ratings", "update_messages"
 
 
 def _tables(spark, folder):
-    return read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE), read_table(spark, folder, UPDATES)
+    catalog, baseline = read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE)
+    return catalog, baseline, read_messages(spark, folder, UPDATES)
 
 
 def decode_updates(spark: SparkSession, folder: str) -> DataFrame:
-    d = _decode(read_table(spark, folder, UPDATES))
+    d = _decode(read_messages(spark, folder, UPDATES))
     return d.select("topic", "partition", "offset", "position", "tconst", "averageRating", "numVotes", "source_file")
 
 
@@ -42,13 +49,13 @@ def typed_baseline(spark: SparkSession, folder: str) -> DataFrame:
 
 def resolve_updates(spark: SparkSession, folder: str) -> DataFrame:
     _, baseline, updates = _tables(spark, folder)
-    return _resolve(_decode(updates), _typed(baseline))
+    return _resolve(_decode(updates), _typed(baseline), prefilter=False)
 
 
 def snapshot_after_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """The serving table after one micro-batch holding every update (batch form)."""
     catalog, baseline, updates = _tables(spark, folder)
-    return serving_snapshot(catalog, _resolve(_decode(updates), _typed(baseline)))
+    return serving_snapshot(catalog, _resolve(_decode(updates), _typed(baseline), prefilter=False))
 
 
 def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +77,7 @@ def _replayed_refresh(spark, folder, name, n_files, stops=()):
     from reelstream.streaming.landing import run_with_stops
 
     base = fresh_path(spark, name)
-    staged = replay_files(read_table(spark, folder, UPDATES), os.path.join(base, "topic"), n_files)
+    staged = replay_files(read_messages(spark, folder, UPDATES), os.path.join(base, "topic"), n_files)
     sink = os.path.join(base, "serving")
     writer = SnapshotWriter(read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE), sink,
                             per_batch_versions=True)
@@ -153,13 +160,26 @@ def latest_serving_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles whose mean update rating is at least one point from the baseline mean.
+
+    Both means are summed on exact decimals, so a difference of exactly one point is
+    found no matter in which order the rows were added.
+    """
     _, baseline, updates = _tables(spark, folder)
-    base = T.title_ratings(baseline).select("tconst", F.col("rating").alias("baseline_rating"))
+    base = baseline.where(F.col("tconst").isNotNull()).distinct().groupBy("tconst").agg(
+        F.try_avg(parse_rating_decimal("averageRating")).alias("_b"),
+        exact_mean_rating("averageRating").alias("baseline_rating"))
     upd = _decode(updates).where(F.col("tconst").isNotNull()).groupBy("tconst").agg(
-        F.avg("averageRating").alias("update_mean"), F.count(F.lit(1)).alias("n_updates"))
-    j = upd.join(base, "tconst").where(F.col("baseline_rating").isNotNull() & F.col("update_mean").isNotNull())
-    j = j.withColumn("delta", F.col("update_mean") - F.col("baseline_rating"))
-    return j.where(F.abs("delta") >= 1.0).select("tconst", "baseline_rating", "update_mean", "n_updates", "delta")
+        F.try_avg(decimal_of("averageRating")).alias("_u"), F.avg("averageRating").alias("_u_double"),
+        F.count(F.lit(1)).alias("n_updates"))
+    exact = F.col("_u").isNotNull() & F.col("_b").isNotNull()
+    j = upd.join(base, "tconst").where(F.col("baseline_rating").isNotNull() & F.col("_u_double").isNotNull()).select(
+        "tconst", "baseline_rating", "n_updates", "_u", "_b",
+        F.when(F.col("_u").isNotNull(), F.col("_u").cast("double")).otherwise(F.col("_u_double")).alias("update_mean"))
+    j = j.withColumn("delta", F.when(exact, (F.col("_u") - F.col("_b")).cast("double")).otherwise(
+        F.col("update_mean") - F.col("baseline_rating")))
+    far = F.when(exact, F.abs(F.col("_u") - F.col("_b")) >= 1).otherwise(F.abs("delta") >= 1.0)
+    return j.where(far).select("tconst", "baseline_rating", "update_mean", "n_updates", "delta")
 
 
 def orphan_updates(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +188,7 @@ def orphan_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def top_updated_titles(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    recs = _decode(read_table(spark, folder, UPDATES)).where(F.col("tconst").isNotNull())
+    recs = _decode(read_messages(spark, folder, UPDATES)).where(F.col("tconst").isNotNull())
     counts = recs.groupBy("tconst").agg(F.count(F.lit(1)).alias("n_records"))
     total = recs.agg(F.count(F.lit(1))).scalar()
     top = counts.orderBy(F.col("n_records").desc(), F.col("tconst").asc()).limit(k)
@@ -197,7 +217,7 @@ def previous_in_order(df: DataFrame, key: str, order, value: str, chunk: "F.Colu
 
 
 def rating_change_events(spark: SparkSession, folder: str) -> DataFrame:
-    recs = _decode(read_table(spark, folder, UPDATES)).where(
+    recs = _decode(read_messages(spark, folder, UPDATES)).where(
         F.col("tconst").isNotNull() & F.col("averageRating").isNotNull())
     order = ["timestamp", "partition", "offset", "position"]
     p = previous_in_order(recs, "tconst", order, "averageRating", F.date_trunc("hour", "timestamp"))
@@ -257,12 +277,21 @@ SELECT genre, count(*) AS n_rows, count(averageRating) AS n_rated, avg(averageRa
 FROM g WHERE genre <> '' AND genre <> chr(92) || 'N'
 GROUP BY genre"""
 
-RATING_DRIFT_SQL = "WITH " + DECODED_UPDATES_CTE + "," + TITLE_RATINGS_CTE + """,
-u AS (SELECT tconst, avg(averageRating) AS update_mean, count(*) AS n_updates
-      FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst)
+RATING_DRIFT_SQL = "WITH " + DECODED_UPDATES_CTE + "," + TITLE_RATINGS_CTE + f""",
+bd AS (
+    SELECT tconst, sum({RATING_DEC_SQL.format(x="averageRating")}) AS b_sum,
+           count({RATING_DEC_SQL.format(x="averageRating")}) AS b_n
+    FROM (SELECT DISTINCT * FROM title_ratings WHERE tconst IS NOT NULL) GROUP BY tconst
+),
+u AS (
+    SELECT tconst, avg(averageRating) AS update_mean, count(*) AS n_updates,
+           sum({RATING_DEC_SQL.format(x="rating_text")}) AS u_sum, count({RATING_DEC_SQL.format(x="rating_text")}) AS u_n
+    FROM decoded WHERE tconst IS NOT NULL GROUP BY tconst
+)
 SELECT u.tconst, r.rating AS baseline_rating, u.update_mean, u.n_updates, u.update_mean - r.rating AS delta
-FROM u JOIN rated r USING (tconst)
-WHERE r.rating IS NOT NULL AND u.update_mean IS NOT NULL AND abs(u.update_mean - r.rating) >= 1.0"""
+FROM u JOIN rated r USING (tconst) JOIN bd USING (tconst)
+WHERE r.rating IS NOT NULL AND u.update_mean IS NOT NULL
+  AND abs(u.u_sum * bd.b_n - bd.b_sum * u.u_n) >= u.u_n * bd.b_n"""
 
 ORPHAN_UPDATES_SQL = "WITH " + DECODED_UPDATES_CTE + """
 SELECT tconst, count(*) AS n_records, min("timestamp") AS first_time, max("timestamp") AS last_time

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstream.operators import messages as M
 from reelstream.plans.reference_fragments import DECODED_UPDATES_CTE
 from reelstream.session import fresh_path
-from reelstream.sources.tables import read_table, read_table_stream
+from reelstream.sources.tables import read_messages, read_table, read_table_stream
 from reelstream.streaming import stats
 from reelstream.streaming.landing import landed_index, run_with_stops, start_landing
 from reelstream.streaming.runner import replay_files, result_table, run_until_drained
@@ -17,11 +17,11 @@ UPDATES, BULK = "update_messages", "bulk_messages"
 
 
 def _u(spark, folder):
-    return read_table(spark, folder, UPDATES)
+    return read_messages(spark, folder, UPDATES)
 
 
 def _bulk(spark, folder):
-    return read_table(spark, folder, BULK)
+    return read_messages(spark, folder, BULK)
 
 
 def route_key(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,7 +77,8 @@ def land_topic_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Land the topic replayed as four files, stopping after one and two batches, then draining."""
     base = fresh_path(spark, "land_topic_restart")
     staged = replay_files(_bulk(spark, folder), os.path.join(base, "topic"), 4)
-    stream = spark.readStream.schema(_bulk(spark, folder).schema).option("maxFilesPerTrigger", 1).parquet(staged)
+    schema = read_table(spark, folder, BULK).schema
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(staged)
     root, checkpoint = os.path.join(base, "landing"), os.path.join(base, "checkpoint")
     run_with_stops(lambda trig: start_landing(stream, root, checkpoint, trigger=trig), stops=(1, 1))
     return landed_index(spark, root)

@@ -26,3 +26,21 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema=MESSAG
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch frame over all task slots when its source delivered fewer partitions.
+
+    JSON decoding of message values is the costly step; a topic with few partitions (or
+    one large file with few row groups) would otherwise decode on a handful of tasks.
+    Sources that are already split widely are left alone, so no shuffle is added.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
+def read_messages(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A topic table in batch, spread over all task slots for decoding."""
+    return spread(read_table(spark, folder, name))

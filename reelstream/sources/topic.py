@@ -9,8 +9,12 @@ from pyspark.sql import functions as F
 
 
 def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: str = "earliest",
-                         max_offsets_per_trigger=None) -> dict:
-    """Options of ``readStream.format("kafka")`` that subscribe to one topic."""
+                         max_offsets_per_trigger=None, min_partitions=None) -> dict:
+    """Options of ``readStream.format("kafka")`` that subscribe to one topic.
+
+    ``min_partitions`` splits topic partitions into more Spark tasks, so decoding a topic
+    with few partitions still uses the whole cluster.
+    """
     opts = {
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": topic,
@@ -19,6 +23,8 @@ def kafka_source_options(bootstrap_servers: str, topic: str, starting_offsets: s
     }
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if min_partitions:
+        opts["minPartitions"] = str(min_partitions)
     return opts
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelstream.operators.updates import decode_updates, resolve_updates, serving_snapshot, typed_baseline
+from reelstream.sources.tables import spread
 
 DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 
@@ -54,19 +55,6 @@ class SnapshotWriter:
         self.baseline.unpersist()
 
 
-def spread(batch: DataFrame) -> DataFrame:
-    """Spread a micro-batch over all task slots when its source delivered fewer partitions.
-
-    JSON decoding is the costly step; a topic with few partitions (or one large file)
-    would otherwise decode on a handful of tasks. Sources that are already split widely
-    are left alone, so no shuffle is added for them.
-    """
-    slots = batch.sparkSession.sparkContext.defaultParallelism
-    if batch.rdd.getNumPartitions() < slots:
-        return batch.repartition(slots)
-    return batch
-
-
 def start_refresh(messages_stream: DataFrame, writer: SnapshotWriter, checkpoint: str, trigger=None):
     """Start the refresh query over a stream of topic messages (decoded per micro-batch)."""
     return (
