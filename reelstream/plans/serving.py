@@ -135,10 +135,14 @@ def snapshot_ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.sum(F.col("numVotes").cast("long")), F.lit(0)).cast("long").alias("total_votes"))
 
 
+def _latest_batch(messages: DataFrame) -> DataFrame:
+    return stats.latest_ratings_batch(_decode(messages))
+
+
 def _latest_table(spark, folder, name):
-    stream = _decode(read_table_stream(spark, folder, UPDATES), keep=("topic", "partition", "offset", "timestamp"))
-    schema = stats.latest_ratings_batch(_decode(read_table(spark, folder, UPDATES))).schema
-    return merged_table(spark, stream, name, stats.latest_ratings_batch, stats.merge_latest_ratings, schema)
+    schema = _latest_batch(read_table(spark, folder, UPDATES)).schema
+    return merged_table(spark, read_table_stream(spark, folder, UPDATES), name, _latest_batch,
+                        stats.merge_latest_ratings, schema)
 
 
 def upsert_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:

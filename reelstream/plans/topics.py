@@ -145,9 +145,11 @@ def update_counts_per_title(spark: SparkSession, folder: str) -> DataFrame:
     from reelstream.operators.updates import decode_updates
     from reelstream.streaming.runner import merged_table
 
-    stream = decode_updates(read_table_stream(spark, folder, UPDATES))
-    schema = stats.title_counts_batch(decode_updates(_u(spark, folder))).schema
-    return merged_table(spark, stream, "update_counts_per_title", stats.title_counts_batch,
+    def per_batch(messages):
+        return stats.title_counts_batch(decode_updates(messages))
+
+    schema = per_batch(read_table(spark, folder, UPDATES)).schema
+    return merged_table(spark, read_table_stream(spark, folder, UPDATES), "update_counts_per_title", per_batch,
                         stats.merge_title_counts, schema)
 
 

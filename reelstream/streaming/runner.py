@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.session import fresh_path
+from reelstream.sources.tables import spread
 
 
 def _start(stream: DataFrame, writer_fn, checkpoint: str, output_mode: str, trigger: dict):
@@ -43,6 +44,9 @@ def merged_table(spark: SparkSession, stream: DataFrame, name: str, batch_fn, me
                  checkpoint: str = None, table: str = None) -> DataFrame:
     """Fold each micro-batch into a running table: ``merge_fn(old, batch_fn(batch))``.
 
+    The batch is spread over all task slots before ``batch_fn`` runs, so decoding inside
+    ``batch_fn`` is parallel even when the source delivers few partitions.
+
     Versions are written as ``version=<batch id>`` folders and the newest one is read, so
     a batch replayed after a failure rewrites its own version and applies nothing twice.
     """
@@ -57,7 +61,7 @@ def merged_table(spark: SparkSession, stream: DataFrame, name: str, batch_fn, me
         return versions.where(F.col("version") == latest).drop("version")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = merge_fn(current(batch_id), batch_fn(batch))
+        new = merge_fn(current(batch_id), batch_fn(spread(batch)))
         new.write.mode("overwrite").parquet(os.path.join(table, f"version={batch_id}"))
 
     run_until_drained(_start(stream, write, checkpoint, "append", {"availableNow": True}))
