@@ -144,3 +144,32 @@ def orphan_updates(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
+
+
+def canonical_key(c) -> "F.Column":
+    """A title key with padding, case and extra leading zeros removed: 'tt' plus at least
+    seven digits. NULL when the text is not a title key at all."""
+    t = F.lower(F.trim(c))
+    digits = F.regexp_extract(t, r"^tt0*([0-9]+)$", 1)
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    return F.when(t.rlike(r"^tt[0-9]+$"), F.concat(F.lit("tt"), F.lpad(digits, 7, "0")))
+
+
+def orphan_key_repairs(update_keys: DataFrame, rating_keys: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Orphan keys of the update feed and the baseline with the catalog key they would
+    match once padding, case and extra leading zeros are removed (NULL if none).
+
+    Orphans are counted per key first; only the distinct orphans meet the catalog's
+    canonical keys, so a key repeated on many rows costs one row in the join.
+    """
+    keys = catalog.where(F.col("tconst").isNotNull()).select("tconst").distinct()
+    canon = keys.select(canonical_key(F.col("tconst")).alias("_canon"), F.col("tconst").alias("_k")).where(
+        F.col("_canon").isNotNull()).groupBy("_canon").agg(F.min("_k").alias("repaired_tconst"))
+
+    def orphans(df, feed):
+        return df.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(F.count(F.lit(1)).alias("n_rows")).join(
+            keys, "tconst", "left_anti").select(F.lit(feed).alias("feed"), "tconst", "n_rows")
+
+    both = orphans(update_keys, "updates").unionByName(orphans(rating_keys, "baseline"))
+    return both.withColumn("_canon", canonical_key(F.col("tconst"))).join(canon, "_canon", "left").select(
+        "feed", "tconst", "repaired_tconst", "n_rows")

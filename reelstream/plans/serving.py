@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstream.operators import titles as T
+from reelstream.operators.quality import orphan_key_repairs as _orphan_key_repairs
 from reelstream.operators.quality import orphan_updates as _orphan_updates
 from reelstream.operators.updates import (
     decode_updates as _decode,
@@ -355,3 +356,31 @@ LEFT JOIN latest l ON l.tconst = c.tconst
 LEFT JOIN rated r ON r.tconst = c.tconst"""
 
 SNAPSHOT_ORACLES["latest_serving_table"] = LATEST_SERVING_TABLE_SQL
+
+
+def orphan_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan keys of the update feed and the baseline, with the catalog key each would
+    match after trimming, lower-casing and dropping extra leading zeros."""
+    catalog, baseline, updates = _tables(spark, folder)
+    return _orphan_key_repairs(_decode(updates).select("tconst"), baseline.select("tconst"), catalog)
+
+
+_CANON_SQL = ("CASE WHEN regexp_full_match(lower(trim({x})), 'tt[0-9]+') THEN 'tt' || lpad(CASE WHEN "
+              "regexp_extract(lower(trim({x})), '^tt0*([0-9]+)$', 1) = '' THEN '0' ELSE "
+              "regexp_extract(lower(trim({x})), '^tt0*([0-9]+)$', 1) END, 7, '0') END")
+
+ORPHAN_KEY_REPAIRS_SQL = "WITH " + DECODED_UPDATES_CTE + f""",
+keys AS (SELECT DISTINCT tconst FROM title_basics WHERE tconst IS NOT NULL),
+canon AS (SELECT {_CANON_SQL.format(x="tconst")} AS c, min(tconst) AS repaired_tconst FROM keys
+          WHERE {_CANON_SQL.format(x="tconst")} IS NOT NULL GROUP BY 1),
+orphans AS (
+    SELECT 'updates' AS feed, tconst, count(*) AS n_rows FROM decoded
+    WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM keys) GROUP BY tconst
+    UNION ALL
+    SELECT 'baseline', tconst, count(*) FROM title_ratings
+    WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM keys) GROUP BY tconst
+)
+SELECT o.feed, o.tconst, c.repaired_tconst, o.n_rows
+FROM orphans o LEFT JOIN canon c ON c.c = {_CANON_SQL.format(x="o.tconst")}"""
+
+SNAPSHOT_ORACLES["orphan_key_repairs"] = ORPHAN_KEY_REPAIRS_SQL
