@@ -29,7 +29,7 @@ from reelstream.session import fresh_path
 from reelstream.sources.tables import read_messages, read_table, read_table_stream
 from reelstream.streaming import stats
 from reelstream.streaming.refresh import SnapshotWriter, start_refresh
-from reelstream.streaming.runner import merged_table, replay_files, run_until_drained
+from reelstream.streaming.runner import merged_table, replay_files, run_until_drained, run_with_stops
 
 CATALOG, BASELINE, UPDATES = "title_basics", "title_ratings", "update_messages"
 
@@ -75,8 +75,6 @@ def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def _replayed_refresh(spark, folder, name, n_files, stops=()):
     """Replay the topic in ``n_files`` ordered micro-batches; keep one snapshot per batch."""
-    from reelstream.streaming.landing import run_with_stops
-
     base = fresh_path(spark, name)
     staged = replay_files(read_messages(spark, folder, UPDATES), os.path.join(base, "topic"), n_files)
     sink = os.path.join(base, "serving")

@@ -10,8 +10,8 @@ from reelstream.plans.reference_fragments import DECODED_UPDATES_CTE
 from reelstream.session import fresh_path
 from reelstream.sources.tables import read_messages, read_table, read_table_stream
 from reelstream.streaming import stats
-from reelstream.streaming.landing import landed_index, run_with_stops, start_landing
-from reelstream.streaming.runner import replay_files, result_table, run_until_drained
+from reelstream.streaming.landing import landed_index, start_landing
+from reelstream.streaming.runner import replay_files, result_table, run_until_drained, run_with_stops
 
 UPDATES, BULK = "update_messages", "bulk_messages"
 

@@ -8,7 +8,6 @@ dropping messages.
 """
 
 import os
-import time
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -64,28 +63,3 @@ def read_landed_records(spark: SparkSession, root: str, route: str, fields) -> D
     lines = landed_lines(spark, root).where(F.col("route") == route)
     return lines.select(F.explode(decoded_records(fields, F.col("value"))).alias("r")).select(
         *[F.col(f"r.{f}").alias(f) for f in fields])
-
-
-def run_with_stops(start_fn, stops, poll_seconds: float = 0.2, timeout_seconds: float = 600.0) -> int:
-    """Run a query, stopping it after each count of batches in ``stops`` and restarting it
-    on the same checkpoint, then drain the rest. Returns the number of runs."""
-    runs = 0
-    for stop_after in stops:
-        q = start_fn({"processingTime": "0 seconds"})
-        runs += 1
-        deadline = time.time() + timeout_seconds
-        while time.time() < deadline:
-            if q.exception() is not None:
-                raise q.exception()
-            done = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= stop_after or (q.lastProgress and q.lastProgress.get("numInputRows", 1) == 0
-                                           and not q.status.get("isDataAvailable", True)):
-                break
-            time.sleep(poll_seconds)
-        q.stop()
-    q = start_fn({"availableNow": True})
-    runs += 1
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return runs
