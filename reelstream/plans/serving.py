@@ -73,36 +73,31 @@ def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink).select(*SERVING_COLUMNS)
 
 
-def _replayed_refresh(spark, folder, name, n_files, stops=()):
-    """Replay the topic in ``n_files`` ordered micro-batches; keep one snapshot per batch."""
-    base = fresh_path(spark, name)
-    staged = replay_files(read_messages(spark, folder, UPDATES), os.path.join(base, "topic"), n_files)
+def replay_refresh(spark: SparkSession, catalog: DataFrame, baseline: DataFrame, messages: DataFrame, base: str,
+                   n_files: int, stops=()):
+    """Replay a topic table as ``n_files`` ordered files through the refresh stream.
+
+    One serving-table version is kept per micro-batch id (``batch_id`` column). With
+    ``stops`` the query is stopped after those numbers of batches and restarted on the same
+    checkpoint before draining. Returns the versions and the folder of staged files.
+    """
+    staged = replay_files(messages, os.path.join(base, "topic"), n_files)
     sink = os.path.join(base, "serving")
-    writer = SnapshotWriter(read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE), sink,
-                            per_batch_versions=True)
-    stream = spark.readStream.schema(read_table(spark, folder, UPDATES).schema).option(
-        "maxFilesPerTrigger", 1).parquet(staged)
+    writer = SnapshotWriter(catalog, baseline, sink, per_batch_versions=True)
+    stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(staged)
     checkpoint = os.path.join(base, "checkpoint")
     try:
         run_with_stops(lambda trig: start_refresh(stream, writer, checkpoint, trigger=trig), stops)
     finally:
         writer.close()
-    return spark.read.parquet(sink)
-
-
-def snapshot_per_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """One serving-table version per micro-batch id, replaying the topic in four batches."""
-    return _replayed_refresh(spark, folder, "snapshot_per_batch", 4).select("batch_id", *SERVING_COLUMNS)
+    return spark.read.parquet(sink), staged
 
 
-def refresh_snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Stop the refresh after its first batch, restart it on the same checkpoint and drain.
-
-    Returns the serving table written by the last micro-batch, with its batch id.
-    """
-    versions = _replayed_refresh(spark, folder, "refresh_snapshot_restart", 4, stops=(1,))
-    last = versions.agg(F.max("batch_id")).scalar()
-    return versions.where(F.col("batch_id") == last).select("batch_id", *SERVING_COLUMNS)
+def _replayed_refresh(spark, folder, name, n_files, stops=()):
+    catalog, baseline = read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE)
+    versions, _ = replay_refresh(spark, catalog, baseline, read_table(spark, folder, UPDATES),
+                                 fresh_path(spark, name), n_files, stops)
+    return versions
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
