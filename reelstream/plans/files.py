@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from reelstream.operators import delimited as D
 from reelstream.plans.reference_fragments import RATING_SQL, VOTES_SQL
 from reelstream.session import fresh_path
-from reelstream.sources.tables import read_table
+from reelstream.sources.tables import path_status, read_table
 
 LINES, LISTING, CATALOG = "tsv_lines", "file_listing", "title_basics"
 
@@ -99,7 +99,7 @@ def ingest_into(spark: SparkSession, listing: DataFrame, lines: DataFrame, targe
     loaded (by this job or listed as present remotely) is never loaded again.
     """
     todo = D.new_file_lines(listing, lines)
-    if os.path.exists(target) or _exists(spark, target):
+    if path_status(spark, target)[0]:
         done = spark.read.parquet(target).select("target_dir", "file_name").distinct()
         todo = todo.join(done, ["target_dir", "file_name"], "left_anti")
     todo = todo.persist()
@@ -112,12 +112,6 @@ def ingest_into(spark: SparkSession, listing: DataFrame, lines: DataFrame, targe
     return n_files
 
 
-def _exists(spark, path):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """Load missing drop files into a landing table, run twice; the second run adds nothing."""
     target = os.path.join(fresh_path(spark, "ingest_new_files"), "landing")

@@ -16,16 +16,31 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def path_status(spark: SparkSession, path: str):
+    """(exists, is_directory) of a path on the session's file system."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return False, False
+    return True, fs.getFileStatus(p).isDirectory()
+
+
 def read_table_stream(spark: SparkSession, folder: str, name: str, schema=MESSAGE_SCHEMA,
                       max_files_per_trigger=None) -> DataFrame:
     """The same table as a file stream: files appear as micro-batches, checkpointed by offset.
 
-    A file stream source lists a folder, so the folder is read with a file-name filter.
+    A table stored as a folder of part files is streamed directly; a single-file table is
+    streamed from its parent folder with a file-name filter, since a file stream source
+    lists a folder.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    _, is_dir = path_status(spark, table_path(folder, name))
+    if is_dir:
+        return reader.parquet(table_path(folder, name))
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -47,3 +47,17 @@ def test_snapshot_sink_format_and_options(spark, tmp_path):
     assert [(r.tconst, r.averageRating, r.numVotes) for r in rows] == [("tt0000001", 6.5, 10)]
     assert writer.row_counts == {0: 1}
     writer.close()
+
+
+def test_table_stream_reads_a_folder_table(spark, tmp_path):
+    from reelstream.schemas import MESSAGE_SCHEMA
+    from reelstream.sources.tables import read_table_stream
+    from reelstream.streaming.runner import result_table
+    import datetime
+
+    # Made-up messages stored as a folder of part files rather than one file.
+    rows = [(None, b"{}", "realtime_data", p, o, datetime.datetime(2026, 12, 1), 0) for p in range(3) for o in range(4)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).repartition(3).write.parquet(str(tmp_path / "update_messages.parquet"))
+    stream = read_table_stream(spark, str(tmp_path), "update_messages")
+    counts = result_table(spark, stream.groupBy("partition").count(), "folder_table")
+    assert sorted((r.partition, r["count"]) for r in counts.collect()) == [(0, 4), (1, 4), (2, 4)]
