@@ -10,7 +10,6 @@ from reelstream.functions.parse import parse_rating, parse_votes
 from reelstream.schemas import CATALOG_FIELDS
 from reelstream.sources.delimited import (
     DEFAULT_DROP_ROOT,
-    file_name,
     headers,
     named_records,
     parent_dir,

@@ -8,7 +8,6 @@ from reelstream.functions.messages import (
     as_variant,
     declared_batch_size,
     decoded_records,
-    first_record_is_object,
     is_json_object,
     records_array,
     route_of,

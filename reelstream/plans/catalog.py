@@ -261,7 +261,7 @@ FROM (
     FROM c
 ) WHERE rn = 1"""
 
-CATALOG_ORACLES = {
+CATALOG_REFERENCE_SQL = {
     "ratings_by_genre": RATINGS_BY_GENRE_SQL,
     "top_titles_per_type": TOP_TITLES_PER_TYPE_SQL,
     "weighted_rating_top": WEIGHTED_RATING_TOP_SQL,
@@ -336,7 +336,7 @@ WITH r AS (
 )
 SELECT * FROM r WHERE len(reasons) > 0"""
 
-CATALOG_ORACLES.update({
+CATALOG_REFERENCE_SQL.update({
     "catalog_version_diff": CATALOG_VERSION_DIFF_SQL,
     "validate_catalog": VALIDATE_CATALOG_SQL,
     "validate_baseline": VALIDATE_BASELINE_SQL,

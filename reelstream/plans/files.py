@@ -3,7 +3,6 @@
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelstream.operators import delimited as D
 from reelstream.plans.reference_fragments import RATING_SQL, VOTES_SQL
@@ -204,7 +203,7 @@ SELECT path, file_name, target_dir || '/' || file_name AS target_path FROM todo"
 INGEST_NEW_FILES_SQL = "WITH " + _LOCAL_TODO + """
 SELECT t.target_dir, t.file_name, l.line_no, l.line FROM todo t JOIN tsv_lines l USING (path)"""
 
-FILE_ORACLES = {
+FILE_REFERENCE_SQL = {
     "scan_tsv": SCAN_TSV_SQL,
     "union_feeds": UNION_FEEDS_SQL,
     "load_incoming_ratings": LOAD_INCOMING_RATINGS_SQL,

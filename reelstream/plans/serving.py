@@ -333,7 +333,7 @@ SELECT "partition", "offset", position, tconst, "timestamp", averageRating,
 FROM decoded WHERE tconst IS NOT NULL AND averageRating IS NOT NULL
 WINDOW w AS (PARTITION BY tconst ORDER BY "timestamp", "partition", "offset", position)"""
 
-SNAPSHOT_ORACLES = {
+SERVING_REFERENCE_SQL = {
     "decode_updates": DECODE_UPDATES_SQL,
     "typed_baseline": TYPED_BASELINE_SQL,
     "resolve_updates": RESOLVE_UPDATES_SQL,
@@ -363,7 +363,7 @@ FROM (SELECT DISTINCT * FROM title_basics) c
 LEFT JOIN latest l ON l.tconst = c.tconst
 LEFT JOIN rated r ON r.tconst = c.tconst"""
 
-SNAPSHOT_ORACLES["latest_serving_table"] = LATEST_SERVING_TABLE_SQL
+SERVING_REFERENCE_SQL["latest_serving_table"] = LATEST_SERVING_TABLE_SQL
 
 
 def orphan_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,4 +391,4 @@ orphans AS (
 SELECT o.feed, o.tconst, c.repaired_tconst, o.n_rows
 FROM orphans o LEFT JOIN canon c ON c.c = {_CANON_SQL.format(x="o.tconst")}"""
 
-SNAPSHOT_ORACLES["orphan_key_repairs"] = ORPHAN_KEY_REPAIRS_SQL
+SERVING_REFERENCE_SQL["orphan_key_repairs"] = ORPHAN_KEY_REPAIRS_SQL

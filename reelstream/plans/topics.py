@@ -267,7 +267,7 @@ SELECT arg_min(topic, ("timestamp", "partition", "offset")) AS topic,
        min("timestamp") AS "timestamp", value, count(*) AS n_copies
 FROM update_messages GROUP BY value"""
 
-TOPIC_ORACLES = {
+TOPIC_REFERENCE_SQL = {
     "route_key": ROUTE_KEY_SQL,
     "land_topic": LAND_TOPIC_SQL,
     "land_topic_restart": LAND_TOPIC_SQL,
@@ -357,7 +357,7 @@ SELECT {cols} FROM p"""
 SCAN_CATALOG_ENVELOPES_SQL = _routed_records_sql("title.basics.tsv", M.CATALOG_COLUMNS)
 SCAN_RATING_ENVELOPES_SQL = _routed_records_sql("title.ratings.tsv", M.RATING_COLUMNS)
 
-TOPIC_ORACLES.update({
+TOPIC_REFERENCE_SQL.update({
     "envelope_size_audit": ENVELOPE_SIZE_AUDIT_SQL,
     "quarantine_bad_messages": QUARANTINE_BAD_MESSAGES_SQL,
     "route_collisions": ROUTE_COLLISIONS_SQL,

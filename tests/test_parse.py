@@ -1,7 +1,6 @@
 """Lenient number parsing, years, genres and text keys, with ANSI mode on and off."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from reelstream.functions.parse import decade_of, genre_list, parse_rating, parse_runtime, parse_votes
 from reelstream.functions.text import normalise, normalised_text
