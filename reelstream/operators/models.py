@@ -90,7 +90,8 @@ def rating_regression(catalog: DataFrame, ratings: DataFrame, seed: int = 42, te
     return out, metrics
 
 
-def genre_classifier(catalog: DataFrame, seed: int = 42, test_fraction: float = 0.2, num_features: int = 1 << 14):
+def genre_classifier(catalog: DataFrame, seed: int = 42, test_fraction: float = 0.2, num_features: int = 1 << 14,
+                     reg_param: float = 0.1):
     """Predict a title's first genre from its title words and type; label titles without genres.
 
     Trained on titles whose genres are known; returns (predictions, metrics) where the
@@ -110,7 +111,7 @@ def genre_classifier(catalog: DataFrame, seed: int = 42, test_fraction: float =
         StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),
         VectorAssembler(inputCols=["tf", "type_vec"], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=0.01),
+        LogisticRegression(featuresCol="features", labelCol="label", maxIter=30, regParam=reg_param),
     ])
     train = indexer.transform(labelled.where(F.col("split") == "train"))
     model = pipe.fit(train)

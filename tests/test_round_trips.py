@@ -140,3 +140,58 @@ def test_restart_lands_each_message_once(spark):
     landed = topics.land_topic_restart(spark, folder)
     assert landed.count() == landed.select("topic", "partition", "offset").distinct().count()
     assert landed.count() == spark.read.parquet(os.path.join(folder, "bulk_messages.parquet")).count()
+
+
+def test_genre_classifier_learns_word_signal(spark):
+    from reelstream.operators.models import genre_classifier
+
+    # Made-up catalog rows: one cue word per genre in the title, plus filler words.
+    cues = {"Horror": "ghost", "Comedy": "laugh", "Western": "cowboy", "Romance": "kiss"}
+    fillers = ["night", "river", "blue", "city", "storm", "garden", "train", "winter"]
+    rows = []
+    for i in range(2000):
+        genre = list(cues)[i % 4]
+        title = f"{fillers[i % 8]} {cues[genre]} {fillers[(i // 8) % 8]}"
+        rows.append((f"tt{i:07d}", "movie", title, title, "0", "2000", "\\N", "90", genre, "/x"))
+    rows += [(f"tt9{i:06d}", "movie", f"the {cues['Horror']} house", "x", "0", "\\N", "\\N", "\\N", "\\N", "/x")
+             for i in range(5)]
+    catalog = spark.createDataFrame(rows, "tconst string, titleType string, primaryTitle string, originalTitle string, "
+                                          "isAdult string, startYear string, endYear string, runtimeMinutes string, "
+                                          "genres string, source_file string")
+    pred, metrics = genre_classifier(catalog)
+    assert metrics["test_accuracy"] > 0.95
+    unknown = pred.where(F.col("known_genre").isNull()).collect()
+    assert len(unknown) == 5 and all(r.predicted_genre == "Horror" for r in unknown)
+
+
+def test_genre_classifier_not_worse_than_majority_on_held_out_titles(spark):
+    from reelstream.operators.models import genre_classifier
+
+    folder = data_dir("sf0.01")
+    pred, metrics = genre_classifier(spark.read.parquet(os.path.join(folder, "title_basics.parquet")))
+    known = pred.where(F.col("known_genre").isNotNull())
+    majority = known.where(F.col("split") == "train").groupBy("known_genre").count().orderBy(
+        F.col("count").desc()).first()[0]
+    test = known.where(F.col("split") == "test")
+    base = test.where(F.col("known_genre") == majority).count() / test.count()
+    assert metrics["test_accuracy"] >= base - 0.03
+
+
+def test_rating_regression_learns_runtime_signal(spark):
+    from reelstream.operators.models import rating_regression
+
+    # Made-up titles whose rating rises with runtime and drops for shorts.
+    cat, rat = [], []
+    for i in range(1500):
+        runtime = 30 + (i * 7) % 150
+        kind = "short" if i % 5 == 0 else "movie"
+        rating = round(3.0 + runtime / 40 - (1.0 if kind == "short" else 0.0), 1)
+        cat.append((f"tt{i:07d}", kind, "T", "T", "0", str(1950 + i % 70), "\\N", str(runtime), "Drama", "/x"))
+        rat.append((f"tt{i:07d}", str(rating), "100", "/r"))
+    catalog = spark.createDataFrame(cat, "tconst string, titleType string, primaryTitle string, originalTitle string, "
+                                         "isAdult string, startYear string, endYear string, runtimeMinutes string, "
+                                         "genres string, source_file string")
+    ratings = spark.createDataFrame(rat, "tconst string, averageRating string, numVotes string, source_file string")
+    scores, metrics = rating_regression(catalog, ratings)
+    assert metrics["test"] < 0.15
+    assert scores.count() == 1500
