@@ -87,8 +87,10 @@ def line_audit(lines: DataFrame) -> DataFrame:
 
 
 def envelope_record() -> "F.Column":
-    """A record as sent: every header field (NULLs kept) plus ``source_file``."""
-    return F.map_concat(record_map(), F.create_map(F.lit("source_file"), F.col("path")))
+    """A record as sent: every header field (NULLs kept) plus ``source_file``, which
+    replaces a header field of that name."""
+    fields = F.map_filter(record_map(), lambda k, v: k != "source_file")
+    return F.map_concat(fields, F.create_map(F.lit("source_file"), F.col("path")))
 
 
 def pack_envelopes(lines: DataFrame, size: int = 10, with_value: bool = False) -> DataFrame:

@@ -80,3 +80,15 @@ def test_landing_round_trip(spark, tmp_path):
     recs = read_landed_records(spark, root, "title.ratings.tsv.json", RATING_COLUMNS).collect()
     assert sorted((r.tconst, r.numVotes) for r in recs if r.tconst) == [("tt0000001", "3"), ("tt0000002", None)]
     assert len(recs) == 3
+
+
+def test_source_file_header_is_replaced_by_the_path(spark):
+    from reelstream.operators.delimited import publish_files
+    import json
+
+    # Made-up lines of one drop file whose header already names a source_file column.
+    rows = [("/data/incoming/b1/d01/x.tsv", 1, "tconst\tsource_file"), ("/data/incoming/b1/d01/x.tsv", 2, "tt0000001\told")]
+    lines = spark.createDataFrame(rows, "path string, line_no long, line string")
+    env = publish_files(lines).collect()
+    assert len(env) == 1
+    assert json.loads(env[0].value)["records"] == [{"tconst": "tt0000001", "source_file": "/data/incoming/b1/d01/x.tsv"}]
