@@ -138,12 +138,17 @@ def orphan_ratings(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def orphan_updates(decoded: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Update keys that match no catalog key, with record counts and arrival times.
+
+    Records are aggregated per key before the anti join, so a hot key is one row there.
+    """
     keys = catalog.where(F.col("tconst").isNotNull()).select("tconst").distinct()
-    return decoded.where(F.col("tconst").isNotNull()).join(keys, "tconst", "left_anti").groupBy("tconst").agg(
+    per_key = decoded.where(F.col("tconst").isNotNull()).groupBy("tconst").agg(
         F.count(F.lit(1)).alias("n_records"),
         F.min("timestamp").alias("first_time"),
         F.max("timestamp").alias("last_time"),
     )
+    return per_key.join(keys, "tconst", "left_anti")
 
 
 def canonical_key(c) -> "F.Column":

@@ -136,8 +136,15 @@ def approx_top_updated_titles(spark: SparkSession, folder: str, k: int = 20) ->
 
 
 def hourly_type_ratings(spark: SparkSession, folder: str) -> DataFrame:
-    s = stats.hourly_type_ratings(read_table_stream(spark, folder, UPDATES), read_table(spark, folder, "title_basics"))
-    t = result_table(spark, s, "hourly_type_ratings")
+    """Rating updates per hour and title type.
+
+    The stream keeps per-title hourly counts and rating sums as state; the catalog's
+    title types are joined to that table afterwards, so a hot title is one row per hour
+    in the join instead of all of its records.
+    """
+    per_title = result_table(spark, stats.hourly_title_ratings(read_table_stream(spark, folder, UPDATES)),
+                             "hourly_type_ratings")
+    t = stats.hourly_type_ratings(per_title, read_table(spark, folder, "title_basics"))
     return t.select(F.col("w.start").alias("window_start"), "titleType", "n_records", "avg_rating")
 
 

@@ -71,13 +71,28 @@ def frequent_titles_sketch(messages: DataFrame, max_items: int = 10000) -> DataF
         F.count(F.lit(1)).alias("n"))
 
 
-def hourly_type_ratings(messages: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Stream-static join of records to the catalog's title types, counted per hour and type."""
+def hourly_title_ratings(messages: DataFrame) -> DataFrame:
+    """Per hour and title: record count and the sum and count of parsed ratings.
+
+    Kept as streaming state; a hot title collapses to one row per hour before anything
+    is joined to the catalog.
+    """
+    return _records(messages).where(F.col("tconst").isNotNull()).groupBy(
+        F.window("timestamp", "1 hour").alias("w"), "tconst").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("averageRating").alias("rating_sum"),
+        F.count("averageRating").alias("rating_n"))
+
+
+def hourly_type_ratings(per_title_hour: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per hour and title type: records and mean rating, from the per-title hourly table.
+
+    A record counts once for each distinct type its title has in the catalog.
+    """
     types = catalog.where(F.col("tconst").isNotNull() & F.col("titleType").isNotNull()).select(
         "tconst", "titleType").distinct()
-    return _records(messages).join(types, "tconst").groupBy(
-        F.window("timestamp", "1 hour").alias("w"), "titleType").agg(
-        F.count(F.lit(1)).alias("n_records"), F.avg("averageRating").alias("avg_rating"))
+    return per_title_hour.join(types, "tconst").groupBy("w", "titleType").agg(
+        F.sum("n").cast("long").alias("n_records"),
+        (F.sum("rating_sum") / F.sum("rating_n")).alias("avg_rating"))
 
 
 def title_counts_batch(records: DataFrame) -> DataFrame:
