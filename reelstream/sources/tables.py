@@ -40,7 +40,10 @@ def read_table_stream(spark: SparkSession, folder: str, name: str, schema=MESSAG
     _, is_dir = path_status(spark, table_path(folder, name))
     if is_dir:
         return reader.parquet(table_path(folder, name))
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    # One file splits into few tasks (one per row group); spread its rows so decoding
+    # uses every slot.
+    stream = reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
+    return stream.repartition(spark.sparkContext.defaultParallelism)
 
 
 def spread(df: DataFrame) -> DataFrame:
