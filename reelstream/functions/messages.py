@@ -30,18 +30,20 @@ def decoded_records(fields, value: Column = None) -> Column:
 
     NULL when the value is not a JSON object, is truncated, or has no usable array.
     """
-    return F.from_json(value_text(value), envelope_records_schema(fields)).getField("records")
+    text = value_text(value)
+    parsed = F.from_json(text, envelope_records_schema(fields)).getField("records")
+    return F.when(F.is_valid_utf8(text), parsed)
 
 
 def as_variant(value: Column = None) -> Column:
-    """The value parsed to VARIANT; NULL for text that is not JSON."""
-    return F.try_parse_json(value_text(value))
+    """The value parsed to VARIANT; NULL for bytes that are not UTF-8 JSON."""
+    text = value_text(value)
+    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
 
 
 def is_json_object(v: Column, value: Column = None) -> Column:
     """True for values that parse to a JSON object (not an array or scalar)."""
-    text = F.ltrim(value_text(value))
-    return v.isNotNull() & text.startswith("{")
+    return v.isNotNull() & value_text(value).rlike(r"^\s*\{")
 
 
 def records_array(v: Column) -> Column:

@@ -41,3 +41,23 @@ def test_normalised_text(spark):
     assert got == [normalise(t) for t in texts]
     assert got[:3] == ["café noir"] * 3
     assert got[3] == "abc" and got[4] == "strasse" and got[5] is None
+
+
+def test_message_values_that_are_not_utf8_json(spark):
+    from reelstream.operators.messages import quarantine_split, with_route
+    from reelstream.operators.updates import decode_updates
+    from reelstream.schemas import MESSAGE_SCHEMA
+    import datetime
+
+    # Made-up message values: invalid UTF-8, leading white space, a top-level array.
+    values = [b'{"records": [{"tconst": "tt\\xff"}]}'.replace(b"\\xff", b"\xff"),
+              b'\n {"batch_size": 1, "records": [{"tconst": "tt0000001", "source_file": "/a/x.tsv"}]}',
+              b'[{"records": [{"tconst": "tt0000002"}]}]']
+    ts = datetime.datetime(2026, 12, 1)
+    df = spark.createDataFrame([(None, v, "t", 0, i, ts, 0) for i, v in enumerate(values)], MESSAGE_SCHEMA)
+    assert [(r.offset, r.tconst) for r in decode_updates(df).collect()] == [(1, "tt0000001")]
+    routes = {r.offset: r.route for r in with_route(df).collect()}
+    assert routes == {0: "rejected", 1: "x.tsv.json", 2: "rejected"}
+    bad, good = quarantine_split(df)
+    assert {r.offset: r.reason for r in bad.collect()} == {0: "not_json", 2: "not_json"}
+    assert [r.offset for r in good.collect()] == [1]
