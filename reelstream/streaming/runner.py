@@ -73,27 +73,45 @@ def replay_files(messages: DataFrame, folder: str, n_files: int, order_col: str
     """Stage a topic table as ``n_files`` Parquet files cut by ``order_col`` ranges.
 
     A file stream with ``maxFilesPerTrigger=1`` then replays the topic in several
-    micro-batches, the way a live topic would arrive.
+    micro-batches, the way a live topic would arrive. A file stream takes files in order
+    of modification time, and files written by one job can share a time stamp, so the
+    staged files get increasing times in the order of their ranges.
     """
     messages.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.mode(
         "overwrite").parquet(folder)
+    spark = messages.sparkSession
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    parts = sorted((st.getPath().toString() for st in fs.listStatus(root)
+                    if st.getPath().getName().startswith("part-")))
+    base = int(time.time() * 1000) - 1000 * len(parts)
+    for i, path in enumerate(parts):
+        fs.setTimes(jvm.org.apache.hadoop.fs.Path(path), base + 1000 * i, -1)
     return folder
 
 
-def run_with_stops(start_fn, stops, poll_seconds: float = 0.2, timeout_seconds: float = 600.0) -> int:
+def run_with_stops(start_fn, stops, interval: str = "1 second", poll_seconds: float = 0.1,
+                   timeout_seconds: float = 600.0) -> int:
     """Run a query, stopping it after each count of batches in ``stops`` and restarting it
-    on the same checkpoint, then drain the rest. Returns the number of runs."""
+    on the same checkpoint, then drain the rest. Returns the number of runs.
+
+    Between stops the query runs on a processing-time trigger and is stopped while idle
+    between two triggers, after its last batch has committed. A stop that lands inside a
+    batch would be safe as well (the batch is replayed under the same id and the writers
+    rewrite that id's output), but needlessly redoes the work.
+    """
     runs = 0
     for stop_after in stops:
-        q = start_fn({"processingTime": "0 seconds"})
+        q = start_fn({"processingTime": interval})
         runs += 1
         deadline = time.time() + timeout_seconds
         while time.time() < deadline:
             if q.exception() is not None:
                 raise q.exception()
             done = [p for p in q.recentProgress if p.get("numInputRows", 0) > 0]
-            if len(done) >= stop_after or (q.lastProgress and q.lastProgress.get("numInputRows", 1) == 0
-                                           and not q.status.get("isDataAvailable", True)):
+            drained = q.lastProgress is not None and not q.status.get("isDataAvailable", True)
+            if (len(done) >= stop_after or drained) and not q.status.get("isTriggerActive", True):
                 break
             time.sleep(poll_seconds)
         q.stop()
