@@ -5,24 +5,58 @@ from pyspark.sql import functions as F
 
 from reelstream.session import shared_dir
 
+# Prefixes that put every node before every link in string order, so the smallest member
+# of a component is always its smallest node.
+_NODE, _LINK = "0", "1"
 
-def linked_components(edges: DataFrame, node: str, link: str, max_iterations: int = 100) -> DataFrame:
+
+def _large_star(e: DataFrame) -> DataFrame:
+    """Each vertex links its larger neighbours to the smallest of its neighbourhood."""
+    both = e.select(F.col("a").alias("x"), F.col("b").alias("y")).unionByName(
+        e.select(F.col("b").alias("x"), F.col("a").alias("y")))
+    mins = both.groupBy("x").agg(F.least(F.min("y"), F.col("x")).alias("m"))
+    return both.where(F.col("y") > F.col("x")).join(mins, "x").select(
+        F.col("y").alias("a"), F.col("m").alias("b")).distinct()
+
+
+def _small_star(e: DataFrame) -> DataFrame:
+    """Each vertex and its smaller neighbours link to the smallest of those neighbours."""
+    mins = e.groupBy("a").agg(F.min("b").alias("m"))
+    j = e.join(mins, "a")
+    to_min = j.where(F.col("b") != F.col("m")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    own = mins.select("a", F.col("m").alias("b"))
+    return to_min.unionByName(own).distinct()
+
+
+def _fingerprint(e: DataFrame):
+    return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
+
+def linked_components(edges: DataFrame, node: str, link: str, max_rounds: int = 64) -> DataFrame:
     """Label every node with the smallest node reachable through shared links.
 
-    Min-label propagation over the bipartite graph: each link takes the smallest label of
-    its nodes, each node the smallest label of its links, until nothing changes. Both
-    steps are partial aggregations; the labels are checkpointed to the shared folder
-    every round, so lineage stays short and a lost executor costs one round.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) contract each
+    component into a star around its smallest vertex in a logarithmic number of rounds.
+    Every step is a grouping by vertex plus a join, with no pair ever emitted inside a
+    group, so a link shared by a huge number of nodes costs time linear in its degree.
+    Edges are checkpointed to the shared folder each round, keeping lineage short and
+    making a lost executor cost at most one round.
     """
     shared_dir(edges.sparkSession)
-    e = edges.select(F.col(node).alias("n"), F.col(link).alias("l")).distinct().checkpoint()
-    labels = e.select("n").distinct().withColumn("label", F.col("n")).checkpoint()
-    for _ in range(max_iterations):
-        link_min = e.join(labels, "n").groupBy("l").agg(F.min("label").alias("ll"))
-        new = e.join(link_min, "l").groupBy("n").agg(F.min("ll").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "n").where(F.col("label") != F.col("old")).limit(
-            1).count()
-        labels = new
-        if changed == 0:
+    e = edges.select(
+        F.concat(F.lit(_LINK), F.col(link)).alias("a"), F.concat(F.lit(_NODE), F.col(node)).alias("b")
+    ).distinct().checkpoint()
+    before = _fingerprint(e)
+    for _ in range(max_rounds):
+        e = _small_star(_large_star(e)).checkpoint()
+        after = _fingerprint(e)
+        if after == before:
             break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component"))
+        before = after
+    # Now every vertex except the smallest of its component has one edge, to that vertex.
+    nodes = edges.select(F.concat(F.lit(_NODE), F.col(node)).alias("v")).distinct()
+    roots = e.where(F.col("a").startswith(_NODE)).select(F.col("a").alias("v"), F.col("b").alias("root"))
+    labelled = nodes.join(roots, "v", "left").select(
+        F.substring("v", 2, 1 << 30).alias(node),
+        F.substring(F.coalesce("root", "v"), 2, 1 << 30).alias("component"))
+    return labelled
