@@ -43,12 +43,20 @@ def linked_components(edges: DataFrame, node: str, link: str, max_rounds: int =
     making a lost executor cost at most one round.
     """
     shared_dir(edges.sparkSession)
-    e = edges.select(
+
+    def cut(df):
+        # Cached first, so writing the checkpoint does not compute the round a second time.
+        cached = df.persist()
+        out = cached.checkpoint()
+        cached.unpersist()
+        return out
+
+    e = cut(edges.select(
         F.concat(F.lit(_LINK), F.col(link)).alias("a"), F.concat(F.lit(_NODE), F.col(node)).alias("b")
-    ).distinct().checkpoint()
+    ).distinct())
     before = _fingerprint(e)
     for _ in range(max_rounds):
-        e = _small_star(_large_star(e)).checkpoint()
+        e = cut(_small_star(_large_star(e)))
         after = _fingerprint(e)
         if after == before:
             break
