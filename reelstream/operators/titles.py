@@ -124,12 +124,20 @@ def rating_histogram(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def genre_pairs(catalog: DataFrame) -> DataFrame:
-    """Titles per unordered pair of genres that occur together on one title."""
-    g = title_genres(catalog)
-    a = g.select("tconst", F.col("genre").alias("genre_a"))
-    b = g.select("tconst", F.col("genre").alias("genre_b"))
-    return a.join(b, "tconst").where(F.col("genre_a") < F.col("genre_b")).groupBy("genre_a", "genre_b").agg(
-        F.count(F.lit(1)).alias("n_titles"))
+    """Titles per unordered pair of genres that occur together on one title.
+
+    Titles are first counted per distinct genre set; pairs are then listed once per set,
+    not once per title, so the work of listing pairs depends on the number of genre
+    combinations in use, not on the number of titles.
+    """
+    sets = title_genres(catalog).groupBy("tconst").agg(F.array_sort(F.collect_set("genre")).alias("gs"))
+    per_set = sets.where(F.size("gs") >= 2).groupBy("gs").agg(F.count(F.lit(1)).alias("n"))
+    pairs = per_set.select("n", F.explode(F.flatten(F.transform(
+        F.sequence(F.lit(0), F.size("gs") - 2),
+        lambda i: F.transform(F.slice("gs", i + 2, F.size("gs")),
+                              lambda x: F.struct(F.get("gs", i).alias("genre_a"), x.alias("genre_b"))),
+    ))).alias("p"))
+    return pairs.groupBy("p.genre_a", "p.genre_b").agg(F.sum("n").cast("long").alias("n_titles"))
 
 
 def top_genres_per_decade(catalog: DataFrame, k: int = 3) -> DataFrame:
