@@ -139,9 +139,11 @@ def read_drop_folder(spark: SparkSession, directory: str) -> DataFrame:
     """Numbered lines of a folder's ``*.tsv`` files, the way a producer selects them.
 
     Only files directly in the folder are read (no recursion) and the suffix match is
-    case-sensitive. Spark's file listing skips names starting with '_' or '.'.
+    case-sensitive. Spark's file listing skips names starting with '_' or '.'. A file that
+    cannot be read is skipped, and Spark logs it, instead of failing the whole load.
     """
-    raw = spark.read.option("pathGlobFilter", "*.tsv").option("recursiveFileLookup", "false")
+    raw = spark.read.option("pathGlobFilter", "*.tsv").option("recursiveFileLookup", "false").option(
+        "ignoreCorruptFiles", "true")
     return _numbered(raw.text(directory))
 
 

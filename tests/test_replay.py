@@ -50,3 +50,25 @@ def test_restart_resumes_after_the_committed_batch(spark, tmp_path):
     # Each file is processed by exactly one committed batch, across the stop and restart.
     assert len(got) == len(want)
     assert sorted(map(repr, got.values())) == sorted(map(repr, want))
+
+
+def test_running_merge_applies_each_batch_once(spark, tmp_path):
+    from reelstream.operators.updates import decode_updates as decode
+    from reelstream.sources.tables import read_table_stream
+    from reelstream.streaming import stats
+    from reelstream.streaming.runner import merged_table
+
+    folder = data_dir("sf0.01")
+
+    def per_batch(messages):
+        return stats.latest_ratings_batch(decode(messages))
+
+    schema = per_batch(spark.read.parquet(os.path.join(folder, "update_messages.parquet"))).schema
+    paths = dict(checkpoint=str(tmp_path / "cp"), table=str(tmp_path / "table"))
+    first = merged_table(spark, read_table_stream(spark, folder, "update_messages"), "upsert", per_batch,
+                         stats.merge_latest_ratings, schema, **paths)
+    rows1 = sorted(map(tuple, stats.latest_ratings_view(first).collect()), key=str)
+    second = merged_table(spark, read_table_stream(spark, folder, "update_messages"), "upsert", per_batch,
+                          stats.merge_latest_ratings, schema, **paths)
+    rows2 = sorted(map(tuple, stats.latest_ratings_view(second).collect()), key=str)
+    assert rows1 == rows2 and len(rows1) > 0
