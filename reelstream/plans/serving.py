@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstream.operators import titles as T
+from reelstream.operators.ordering import previous_in_order
 from reelstream.operators.quality import orphan_key_repairs as _orphan_key_repairs
 from reelstream.operators.quality import orphan_updates as _orphan_updates
 from reelstream.operators.updates import (
@@ -210,30 +211,11 @@ def top_updated_titles(spark: SparkSession, folder: str, k: int = 20) -> DataFra
                       (F.col("n_records") / total).alias("share"))
 
 
-def previous_in_order(df: DataFrame, key: str, order, value: str, chunk: "F.Column") -> DataFrame:
-    """Adds ``prev``: ``value`` of the row just before in ``order`` within ``key``.
-
-    Rows are cut into chunks (for example hours); ``lag`` inside a chunk covers all but
-    each chunk's first row, which takes the last value of the key's previous non-empty
-    chunk from a small per-chunk table. No task holds more than one chunk of one key.
-    """
-    c = df.withColumn("_chunk", chunk)
-    order_struct = F.struct(*order, F.col(value).alias("_val"))
-    last = c.groupBy(key, "_chunk").agg(F.max(order_struct).alias("_last"))
-    last = last.select(key, "_chunk", F.lag("_last._val").over(Window.partitionBy(key).orderBy("_chunk")).alias(
-        "_carry"))
-    w = Window.partitionBy(key, "_chunk").orderBy(*order)
-    inner = c.withColumn("_lag", F.lag(value).over(w)).withColumn("_first", F.row_number().over(w) == 1)
-    return inner.join(last, [key, "_chunk"]).withColumn(
-        "prev", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
-        "_chunk", "_lag", "_first", "_carry")
-
-
 def rating_change_events(spark: SparkSession, folder: str) -> DataFrame:
     recs = _decode(read_messages(spark, folder, UPDATES)).where(
         F.col("tconst").isNotNull() & F.col("averageRating").isNotNull())
     order = ["timestamp", "partition", "offset", "position"]
-    p = previous_in_order(recs, "tconst", order, "averageRating", F.date_trunc("hour", "timestamp"))
+    p = previous_in_order(recs, "tconst", order, "averageRating", F.date_trunc("second", "timestamp"))
     return p.select("partition", "offset", "position", "tconst", "timestamp", "averageRating",
                     F.col("prev").alias("prev_rating"), (F.col("averageRating") - F.col("prev")).alias("delta"))
 

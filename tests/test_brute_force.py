@@ -111,3 +111,18 @@ def test_scan_tsv_dir_maps(spark, scale):
         want[(p, n)] = rec
     got = {(r.source_file, r.line_no): dict(r.record) for r in files.scan_tsv_dir(spark, folder).collect()}
     assert got == want
+
+
+def test_previous_in_order_across_small_chunks(spark):
+    from pyspark.sql import functions as F
+
+    from reelstream.operators.ordering import previous_in_order
+
+    # Made-up events: one hot key with many rows, a small key, ties broken by sequence.
+    rows = [("hot", i // 3, i, float(i)) for i in range(200)] + [("cold", 5, 0, 1.0), ("cold", 1, 1, 2.0)]
+    df = spark.createDataFrame(rows, "k string, t long, seq long, v double")
+    got = previous_in_order(df, "k", ["t", "seq"], "v", F.col("t"), max_rows=7).collect()
+    prev = {(r.k, r.seq): r.prev for r in got}
+    want = {("hot", i): (float(i - 1) if i else None) for i in range(200)}
+    want.update({("cold", 1): None, ("cold", 0): 2.0})
+    assert prev == want
