@@ -73,12 +73,19 @@ def replay_files(messages: DataFrame, folder: str, n_files: int, order_col: str
     """Stage a topic table as ``n_files`` Parquet files cut by ``order_col`` ranges.
 
     A file stream with ``maxFilesPerTrigger=1`` then replays the topic in several
-    micro-batches, the way a live topic would arrive. A file stream takes files in order
+    micro-batches, the way a live topic would arrive. Files cover equal spans of
+    ``order_col``; two numbers (its least and greatest value) come back to the driver. A file stream takes files in order
     of modification time, and files written by one job can share a time stamp, so the
     staged files get increasing times in the order of their ranges.
     """
-    messages.repartitionByRange(n_files, order_col).sortWithinPartitions(order_col).write.mode(
-        "overwrite").parquet(folder)
+    # Equal spans of the order column give each row a fixed file, so replays repeat.
+    us = F.unix_micros(F.col(order_col))
+    lo, hi = messages.agg(F.min(us), F.max(us)).first()
+    if lo is None:
+        lo, hi = 0, 0
+    span = F.floor((us - F.lit(lo)) * n_files / F.lit(hi - lo + 1))
+    messages.withColumn("_file", F.least(F.lit(n_files - 1), F.coalesce(span, F.lit(0)))).repartitionByRange(
+        n_files, "_file").sortWithinPartitions(order_col).drop("_file").write.mode("overwrite").parquet(folder)
     spark = messages.sparkSession
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
