@@ -27,10 +27,16 @@ from reelstream.plans.reference_fragments import (
 )
 from reelstream.schemas import CATALOG_COLUMNS, SERVING_COLUMNS
 from reelstream.session import fresh_path
-from reelstream.sources.tables import read_messages, read_table, read_table_stream
+from reelstream.sources.tables import read_messages, read_table, read_table_stream, spread
 from reelstream.streaming import stats
 from reelstream.streaming.refresh import SnapshotWriter, start_refresh
-from reelstream.streaming.runner import merged_table, replay_files, run_until_drained, run_with_stops
+from reelstream.streaming.runner import (
+    VersionedTable,
+    merged_table,
+    replay_files,
+    run_until_drained,
+    run_with_stops,
+)
 
 CATALOG, BASELINE, UPDATES = "title_basics", "title_ratings", "update_messages"
 
@@ -160,17 +166,48 @@ def upsert_latest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     return stats.latest_ratings_view(_latest_table(spark, folder, "upsert_latest_ratings"))
 
 
-def latest_serving_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Every distinct catalog row with its latest update values, else baseline values."""
-    latest = stats.latest_ratings_view(_latest_table(spark, folder, "latest_serving_table"))
-    catalog, baseline, _ = _tables(spark, folder)
-    base = T.title_ratings(baseline)
-    rows = catalog.select(*CATALOG_COLUMNS).distinct()
+def _serving_rows(rows: DataFrame, latest: DataFrame, rated: DataFrame) -> DataFrame:
+    """Catalog rows with the latest update values, else the baseline values."""
     j = rows.join(latest.select("tconst", F.col("averageRating").alias("_u_r"), F.col("numVotes").alias("_u_v")),
-                  "tconst", "left").join(base, "tconst", "left")
+                  "tconst", "left").join(rated, "tconst", "left")
     return j.select(
-        "tconst", "primaryTitle", "originalTitle", "titleType", "genres", "startYear", "runtimeMinutes",
-        F.coalesce("_u_r", "rating").alias("averageRating"), F.coalesce("_u_v", "votes").alias("numVotes"))
+        *CATALOG_COLUMNS, F.coalesce("_u_r", "rating").alias("averageRating"),
+        F.coalesce("_u_v", "votes").alias("numVotes"))
+
+
+def latest_serving_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct catalog row with its latest update values, else baseline values,
+    kept as a running merge.
+
+    The serving table starts from the baseline. Each micro-batch folds its updates into
+    the latest-ratings table and then rewrites only the serving rows of the titles it
+    touched; both tables are versioned by batch id, so a replayed batch applies once.
+    """
+    base = fresh_path(spark, "latest_serving_table")
+    catalog, baseline = read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE)
+    rows = catalog.select(*CATALOG_COLUMNS).distinct()
+    rated = T.title_ratings(baseline).select("tconst", "rating", "votes")
+    empty = spark.createDataFrame([], _latest_batch(read_table(spark, folder, UPDATES)).schema)
+    latest = VersionedTable(spark, os.path.join(base, "latest"), empty)
+    serving = VersionedTable(spark, os.path.join(base, "serving"),
+                             _serving_rows(rows, stats.latest_ratings_view(empty), rated))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        updates = _latest_batch(spread(batch)).persist()
+        try:
+            latest.put(stats.merge_latest_ratings(latest.current(batch_id), updates), batch_id)
+            changed = updates.select("tconst")
+            now = stats.latest_ratings_view(latest.current(batch_id + 1).join(changed, "tconst", "left_semi"))
+            fresh = _serving_rows(rows.join(changed, "tconst", "left_semi"), now, rated)
+            kept = serving.current(batch_id).join(changed, "tconst", "left_anti")
+            serving.put(kept.unionByName(fresh), batch_id)
+        finally:
+            updates.unpersist()
+
+    q = read_table_stream(spark, folder, UPDATES).writeStream.foreachBatch(write).option(
+        "checkpointLocation", os.path.join(base, "checkpoint")).trigger(availableNow=True).start()
+    run_until_drained(q)
+    return serving.current().select(*SERVING_COLUMNS)
 
 
 def rating_drift(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,32 +41,56 @@ def result_table(spark: SparkSession, stream: DataFrame, name: str, output_mode:
     return spark.read.parquet(table)
 
 
+class VersionedTable:
+    """A table kept as ``version=<batch id>`` folders; readers take the newest version.
+
+    A micro-batch replayed after a failure rewrites its own version, so a batch is never
+    applied twice; only versions with a success marker are read, so readers never see a
+    half-written one.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
+        self.spark = spark
+        self.path = path
+        initial.write.mode("overwrite").parquet(os.path.join(path, "version=-1"))
+
+    def versions(self):
+        """Committed versions, from a listing of the table folder (no job is run)."""
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = []
+        for st in fs.listStatus(root):
+            name = st.getPath().getName()
+            success = jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
+            if st.isDirectory() and name.startswith("version=") and fs.exists(success):
+                found.append(int(name.split("=", 1)[1]))
+        return sorted(found)
+
+    def current(self, before: int = 1 << 62) -> DataFrame:
+        latest = max(v for v in self.versions() if v < before)
+        return self.spark.read.parquet(os.path.join(self.path, f"version={latest}"))
+
+    def put(self, df: DataFrame, version: int) -> None:
+        df.write.mode("overwrite").parquet(os.path.join(self.path, f"version={version}"))
+
+
 def merged_table(spark: SparkSession, stream: DataFrame, name: str, batch_fn, merge_fn, schema,
                  checkpoint: str = None, table: str = None) -> DataFrame:
     """Fold each micro-batch into a running table: ``merge_fn(old, batch_fn(batch))``.
 
     The batch is spread over all task slots before ``batch_fn`` runs, so decoding inside
     ``batch_fn`` is parallel even when the source delivers few partitions.
-
-    Versions are written as ``version=<batch id>`` folders and the newest one is read, so
-    a batch replayed after a failure rewrites its own version and applies nothing twice.
     """
     base = fresh_path(spark, name)
-    table = table or os.path.join(base, "table")
+    table = VersionedTable(spark, table or os.path.join(base, "table"), spark.createDataFrame([], schema))
     checkpoint = checkpoint or os.path.join(base, "checkpoint")
-    spark.createDataFrame([], schema).write.mode("overwrite").parquet(os.path.join(table, "version=-1"))
-
-    def current(before: int) -> DataFrame:
-        versions = spark.read.parquet(table).where(F.col("version") < before)
-        latest = versions.agg(F.max("version")).first()[0]
-        return versions.where(F.col("version") == latest).drop("version")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        new = merge_fn(current(batch_id), batch_fn(spread(batch)))
-        new.write.mode("overwrite").parquet(os.path.join(table, f"version={batch_id}"))
+        table.put(merge_fn(table.current(batch_id), batch_fn(spread(batch))), batch_id)
 
     run_until_drained(_start(stream, write, checkpoint, "append", {"availableNow": True}))
-    return current(1 << 62)
+    return table.current()
 
 
 def replay_files(messages: DataFrame, folder: str, n_files: int, order_col: str = "timestamp") -> str:
