@@ -22,10 +22,15 @@ DEFAULT_TRIGGER = {"processingTime": "5 seconds"}
 class SnapshotWriter:
     """The ``foreachBatch`` function of the refresh, with the row count of every write."""
 
-    def __init__(self, catalog: DataFrame, baseline: DataFrame, sink: str, fmt: str = "parquet",
+    def __init__(self, catalog, baseline, sink: str, fmt: str = "parquet",
                  options=None, per_batch_versions: bool = False):
-        self.catalog = catalog.persist(StorageLevel.MEMORY_AND_DISK)
-        self.baseline = typed_baseline(baseline).persist(StorageLevel.MEMORY_AND_DISK)
+        """``catalog`` and ``baseline`` are DataFrames, read once and kept persisted, or
+        functions returning DataFrames, called again for every micro-batch so that files
+        landed after the start are seen."""
+        self._loaders = (catalog, baseline) if callable(catalog) and callable(baseline) else None
+        if self._loaders is None:
+            self.catalog = catalog.persist(StorageLevel.MEMORY_AND_DISK)
+            self.baseline = typed_baseline(baseline).persist(StorageLevel.MEMORY_AND_DISK)
         self.sink = sink
         self.fmt = fmt
         self.options = options or {}
@@ -41,7 +46,11 @@ class SnapshotWriter:
             self.update_counts[batch_id] = updates.count()
             if self.update_counts[batch_id] == 0:
                 return
-            snapshot = serving_snapshot(self.catalog, resolve_updates(updates, self.baseline))
+            if self._loaders is not None:
+                catalog, baseline = self._loaders[0](), typed_baseline(self._loaders[1]())
+            else:
+                catalog, baseline = self.catalog, self.baseline
+            snapshot = serving_snapshot(catalog, resolve_updates(updates, baseline))
             obs = Observation(f"snapshot_{batch_id}_{uuid.uuid4().hex}")
             snapshot = snapshot.observe(obs, F.count(F.lit(1)).alias("rows"))
             target = f"{self.sink}/batch_id={batch_id}" if self.per_batch_versions else self.sink
@@ -51,8 +60,9 @@ class SnapshotWriter:
             updates.unpersist()
 
     def close(self) -> None:
-        self.catalog.unpersist()
-        self.baseline.unpersist()
+        if self._loaders is None:
+            self.catalog.unpersist()
+            self.baseline.unpersist()
 
 
 def start_refresh(messages_stream: DataFrame, writer: SnapshotWriter, checkpoint: str, trigger=None):

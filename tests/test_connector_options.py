@@ -61,3 +61,28 @@ def test_table_stream_reads_a_folder_table(spark, tmp_path):
     stream = read_table_stream(spark, str(tmp_path), "update_messages")
     counts = result_table(spark, stream.groupBy("partition").count(), "folder_table")
     assert sorted((r.partition, r["count"]) for r in counts.collect()) == [(0, 4), (1, 4), (2, 4)]
+
+
+def test_snapshot_writer_rereads_loaders_each_batch(spark, tmp_path):
+    from reelstream.streaming.refresh import SnapshotWriter
+    from reelstream.schemas import MESSAGE_SCHEMA
+    import datetime
+
+    # Made-up catalog folder that gains a title between two micro-batches.
+    cat_schema = ("tconst string, titleType string, primaryTitle string, originalTitle string, isAdult string, "
+                  "startYear string, endYear string, runtimeMinutes string, genres string, source_file string")
+    folder = str(tmp_path / "catalog")
+    spark.createDataFrame([("tt0000001", "movie", "A", "A", "0", "1999", "\\N", "90", "Drama", "/x")],
+                          cat_schema).write.parquet(folder)
+    baseline = spark.createDataFrame([], "tconst string, averageRating string, numVotes string, source_file string")
+    writer = SnapshotWriter(lambda: spark.read.parquet(folder), lambda: baseline, str(tmp_path / "serving"))
+    msg = b'{"records": [{"tconst": "tt0000002", "averageRating": "6.0", "numVotes": "7"}]}'
+    batch = spark.createDataFrame([(None, msg, "t", 0, 0, datetime.datetime(2026, 12, 1), 0)], MESSAGE_SCHEMA)
+    writer(batch, 0)
+    assert writer.row_counts[0] == 1
+    spark.createDataFrame([("tt0000002", "movie", "B", "B", "0", "2001", "\\N", "80", "Crime", "/y")],
+                          cat_schema).write.mode("append").parquet(folder)
+    writer(batch, 1)
+    rows = spark.read.parquet(str(tmp_path / "serving")).collect()
+    assert sorted((r.tconst, r.averageRating) for r in rows) == [("tt0000001", None), ("tt0000002", 6.0)]
+    writer.close()
