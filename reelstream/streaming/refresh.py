@@ -37,9 +37,12 @@ class SnapshotWriter:
         self.per_batch_versions = per_batch_versions
         self.row_counts = {}
         self.update_counts = {}
+        self._baseline_rows = None
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        updates = decode_updates(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        # Only the key and the two values reach the serving table.
+        updates = decode_updates(spread(batch), keep=()).select("tconst", "averageRating", "numVotes").persist(
+            StorageLevel.MEMORY_AND_DISK)
         try:
             # One parallel pass decodes and caches the whole batch; its count doubles as
             # the emptiness test and the logged batch size.
@@ -48,9 +51,15 @@ class SnapshotWriter:
                 return
             if self._loaders is not None:
                 catalog, baseline = self._loaders[0](), typed_baseline(self._loaders[1]())
+                prefilter = True
             else:
                 catalog, baseline = self.catalog, self.baseline
-            snapshot = serving_snapshot(catalog, resolve_updates(updates, baseline))
+                if self._baseline_rows is None:
+                    self._baseline_rows = baseline.count()
+                # Cutting the baseline down to the batch's keys pays off for small batches.
+                prefilter = self.update_counts[batch_id] * 4 < self._baseline_rows
+            resolved = resolve_updates(updates, baseline, keep=(), prefilter=prefilter)
+            snapshot = serving_snapshot(catalog, resolved)
             obs = Observation(f"snapshot_{batch_id}_{uuid.uuid4().hex}")
             snapshot = snapshot.observe(obs, F.count(F.lit(1)).alias("rows"))
             target = f"{self.sink}/batch_id={batch_id}" if self.per_batch_versions else self.sink
