@@ -26,70 +26,87 @@ def _b(spark, folder):
 
 
 def ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Per genre: titles, rated titles, mean rating and vote-weighted mean rating."""
     return T.ratings_by_genre(_c(spark, folder), _b(spark, folder))
 
 
 def top_titles_per_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Per title type, the ten titles with the most baseline votes."""
     return T.top_titles_per_type(_c(spark, folder), _b(spark, folder))
 
 
 def weighted_rating_top(spark: SparkSession, folder: str) -> DataFrame:
+    """The 250 movies with the highest vote-weighted rating (few votes pull toward the mean)."""
     return T.weighted_rating_top(_c(spark, folder), _b(spark, folder))
 
 
 def titles_per_decade_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct titles per title type and decade of first release."""
     return T.titles_per_decade_type(_c(spark, folder))
 
 
 def type_decade_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles and mean rating per type and decade, with per-type subtotals and a grand total."""
     return T.type_decade_rollup(_c(spark, folder), _b(spark, folder))
 
 
 def rating_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Rated titles per whole-number rating bucket."""
     return T.rating_histogram(_c(spark, folder), _b(spark, folder))
 
 
 def genre_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Titles per pair of genres that occur together."""
     return T.genre_pairs(_c(spark, folder))
 
 
 def top_genres_per_decade(spark: SparkSession, folder: str) -> DataFrame:
+    """Per decade, the three genres with the most titles."""
     return T.top_genres_per_decade(_c(spark, folder))
 
 
 def title_rank_in_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Top twenty well-voted titles by rating within each genre, ties included."""
     return T.title_rank_in_genre(_c(spark, folder), _b(spark, folder))
 
 
 def votes_by_start_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per start year: titles, rated titles, mean rating and total votes."""
     return T.votes_by_start_year(_c(spark, folder), _b(spark, folder))
 
 
 def runtime_percentiles_by_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact median and 90th percentile runtime per title type."""
     return T.runtime_percentiles_by_type(_c(spark, folder))
 
 
 def approx_runtime_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based median, 90th and 99th percentile runtime per title type."""
     return T.approx_runtime_quantiles(_c(spark, folder))
 
 
 def approx_rating_quantiles_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based rating quartiles per genre."""
     return T.approx_rating_quantiles_by_genre(_c(spark, folder), _b(spark, folder))
 
 
 def orphan_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline rows whose title is not in the catalog."""
     return Q.orphan_ratings(_b(spark, folder), _c(spark, folder))
 
 
 def duplicate_catalog_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog keys on several rows, with their versions and source files."""
     return Q.duplicate_catalog_keys(_c(spark, folder))
 
 
 def catalog_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog column: NULLs, null markers, blanks, distinct values and longest value."""
     return Q.catalog_profile(_c(spark, folder))
 
 
 def catalog_version_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """For keys delivered in several versions, the fields that differ."""
     return Q.catalog_version_diff(_c(spark, folder))
 
 
@@ -110,10 +127,12 @@ def _checked(spark, name, checked):
 
 
 def validate_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows that break format rules, with every broken rule; passing rows go to a clean table."""
     return _checked(spark, "validate_catalog", Q.catalog_rule_breaks(_c(spark, folder)))
 
 
 def validate_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline rows that break format rules or name no catalog title; passing rows go to a clean table."""
     return _checked(spark, "validate_baseline", Q.baseline_rule_breaks(_b(spark, folder), _c(spark, folder)))
 
 

@@ -17,26 +17,32 @@ def _lines(spark, folder):
 
 
 def scan_tsv(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records of the drop folders' title files, named by each file's header."""
     return D.scan_tsv(_lines(spark, folder))
 
 
 def scan_tsv_dir(spark: SparkSession, folder: str) -> DataFrame:
+    """Every record of the producer-selected files as a map from header name to text."""
     return D.scan_tsv_dir(_lines(spark, folder))
 
 
 def union_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of files with different headers merged by column name."""
     return D.union_feeds(_lines(spark, folder))
 
 
 def tsv_header_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Producer-selected files grouped by exact header text."""
     return D.header_groups(_lines(spark, folder))
 
 
 def tsv_line_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Per delimited file: blank, short, long and quoted lines."""
     return D.line_audit(_lines(spark, folder))
 
 
 def pack_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Ratings records packed in file order into envelopes of ten."""
     lines = D.select_files(_lines(spark, folder), names=[D.RATINGS_FILE])
     return D.pack_envelopes(lines, size=10)
 
@@ -75,19 +81,23 @@ def publish_rating_updates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def load_incoming_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed rating records from drop files, whatever their column order."""
     return D.load_incoming_ratings(_lines(spark, folder))
 
 
 def incoming_new_titles(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop-file catalog records for titles the catalog does not have yet."""
     return D.incoming_new_titles(_lines(spark, folder), read_table(spark, folder, CATALOG))
 
 
 def merge_incoming_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The catalog with the newest drop-file record of each title upserted."""
     return D.merge_incoming_catalog(read_table(spark, folder, CATALOG), _lines(spark, folder),
                                     read_table(spark, folder, LISTING))
 
 
 def missing_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Local drop files whose name is missing from the matching landing folder."""
     return D.missing_files(read_table(spark, folder, LISTING))
 
 

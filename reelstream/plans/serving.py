@@ -47,15 +47,18 @@ def _tables(spark, folder):
 
 
 def decode_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed update rows, one per record of each realtime message."""
     d = _decode(read_messages(spark, folder, UPDATES))
     return d.select("topic", "partition", "offset", "position", "tconst", "averageRating", "numVotes", "source_file")
 
 
 def typed_baseline(spark: SparkSession, folder: str) -> DataFrame:
+    """Baseline rows with ratings and votes parsed like the updates."""
     return _typed(read_table(spark, folder, BASELINE))
 
 
 def resolve_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every update joined to its title's baseline rows, gaps filled per column."""
     _, baseline, updates = _tables(spark, folder)
     return _resolve(_decode(updates), _typed(baseline), prefilter=False)
 
@@ -123,6 +126,7 @@ def refresh_snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of catalog, baseline, decoded updates and the refreshed serving table."""
     catalog, baseline, updates = _tables(spark, folder)
     decoded = _decode(updates)
     parts = [
@@ -138,10 +142,12 @@ def row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def preview_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """The first five serving rows in a fixed order."""
     return preview(snapshot_after_backlog(spark, folder))
 
 
 def snapshot_ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """The refreshed serving table summarised by genre."""
     snap = snapshot_after_backlog(spark, folder)
     g = snap.select(F.explode(genre_list("genres")).alias("genre"), "averageRating", "numVotes")
     return g.groupBy("genre").agg(
@@ -234,11 +240,13 @@ def rating_drift(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_updates(spark: SparkSession, folder: str) -> DataFrame:
+    """Update keys that match no catalog title, with counts and arrival times."""
     catalog, _, updates = _tables(spark, folder)
     return _orphan_updates(_decode(updates), catalog)
 
 
 def top_updated_titles(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The twenty titles with the most update records and their share."""
     recs = _decode(read_messages(spark, folder, UPDATES)).where(F.col("tconst").isNotNull())
     counts = recs.groupBy("tconst").agg(F.count(F.lit(1)).alias("n_records"))
     total = recs.agg(F.count(F.lit(1))).scalar()
@@ -249,6 +257,7 @@ def top_updated_titles(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 
 
 def rating_change_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Each rating update with the title's previous updated rating and the change."""
     recs = _decode(read_messages(spark, folder, UPDATES)).where(
         F.col("tconst").isNotNull() & F.col("averageRating").isNotNull())
     order = ["timestamp", "partition", "offset", "position"]

@@ -25,34 +25,42 @@ def _bulk(spark, folder):
 
 
 def route_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Landing route of each bulk message, NULL when it cannot be routed."""
     return M.route_key(_bulk(spark, folder))
 
 
 def landed_route_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes and records that landing puts under each route."""
     return M.landed_route_counts(_bulk(spark, folder))
 
 
 def route_collisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes fed by envelopes from more than one source folder."""
     return M.route_collisions(_bulk(spark, folder))
 
 
 def scan_catalog_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog records of the envelopes routed to the basics route."""
     return M.scan_catalog_envelopes(_bulk(spark, folder))
 
 
 def scan_rating_envelopes(spark: SparkSession, folder: str) -> DataFrame:
+    """Rating records of the envelopes routed to the ratings route."""
     return M.scan_rating_envelopes(_bulk(spark, folder))
 
 
 def envelope_size_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Envelopes whose declared batch size is missing or wrong."""
     return M.envelope_size_audit(_u(spark, folder).unionByName(_bulk(spark, folder)))
 
 
 def partition_offsets(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: offsets, times and late producer timestamps."""
     return M.partition_offsets(_u(spark, folder).unionByName(_bulk(spark, folder)))
 
 
 def late_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages more than ten minutes behind their partition's high-water mark."""
     return M.late_messages(_u(spark, folder))
 
 
@@ -85,11 +93,13 @@ def land_topic_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedup_update_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per distinct update message body: its first copy and copy count."""
     s = M.first_copies(read_table_stream(spark, folder, UPDATES))
     return result_table(spark, s, "dedup_update_messages")
 
 
 def update_rate_per_minute(spark: SparkSession, folder: str) -> DataFrame:
+    """Update messages and decoded records per one-minute window."""
     t = result_table(spark, stats.messages_per_window(read_table_stream(spark, folder, UPDATES), "1 minute"),
                      "update_rate_per_minute")
     return t.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_messages",
@@ -102,16 +112,19 @@ def _titles_per_window(spark, folder, name, duration, slide=None):
 
 
 def distinct_titles_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded records and exact distinct titles per hour."""
     t = _titles_per_window(spark, folder, "distinct_titles_per_hour", "1 hour")
     return t.select(F.col("w.start").alias("window_start"), "n_records", "n_titles")
 
 
 def sliding_update_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and distinct titles in one-hour windows sliding every fifteen minutes."""
     t = _titles_per_window(spark, folder, "sliding_update_counts", "1 hour", "15 minutes")
     return t.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "n_records", "n_titles")
 
 
 def approx_distinct_titles_per_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Records and a sketch estimate of distinct titles per hour."""
     t = result_table(spark, stats.approx_titles_per_window(read_table_stream(spark, folder, UPDATES)),
                      "approx_distinct_titles_per_hour")
     return t.select(F.col("w.start").alias("window_start"), "n_records", "n_titles_approx")
@@ -128,6 +141,7 @@ def update_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_updated_titles(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The most updated titles from one frequent-items sketch over the stream."""
     t = result_table(spark, stats.frequent_titles_sketch(read_table_stream(spark, folder, UPDATES)),
                      "approx_top_updated_titles")
     est = t.select(F.posexplode(F.expr(f"approx_top_k_estimate(sketch, {int(k)})")).alias("i", "e"))
@@ -149,6 +163,7 @@ def hourly_type_ratings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def update_counts_per_title(spark: SparkSession, folder: str) -> DataFrame:
+    """Running per-title totals of records, messages and arrival times."""
     from reelstream.operators.updates import decode_updates
     from reelstream.streaming.runner import merged_table
 
