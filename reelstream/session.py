@@ -7,23 +7,28 @@ import uuid
 from pyspark.sql import SparkSession
 
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folders chosen for local sessions that run without the setting, by application id.
+_LOCAL_FALLBACK = {}
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a fresh folder of its own; a cluster
-    session without it is an error, since a machine-local folder would not be shared.
+    A local session without the setting gets a fresh folder of its own for the life of
+    the application; a cluster session without it is an error, since a machine-local
+    folder would not be shared. The RDD checkpoint folder is set to match if unset.
     """
+    sc = spark.sparkContext
     path = spark.conf.get(_CHECKPOINT_KEY, None)
     if not path:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(f"{_CHECKPOINT_KEY} must name a shared folder on a cluster")
-        path = tempfile.mkdtemp(prefix="reelstream-")
-        spark.conf.set(_CHECKPOINT_KEY, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd"))
+        path = _LOCAL_FALLBACK.get(sc.applicationId)
+        if path is None:
+            path = tempfile.mkdtemp(prefix="reelstream-")
+            _LOCAL_FALLBACK[sc.applicationId] = path
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(os.path.join(path, "rdd"))
     return path
 
 

@@ -18,7 +18,9 @@ def spark(tmp_path_factory):
     )
     session = builder.getOrCreate()
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints")))
+        # The setting cannot change on a running session: start again with a folder of our own.
+        session.stop()
+        session = builder.config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("checkpoints"))).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
