@@ -50,15 +50,18 @@ class VersionedTable:
     """
 
     def __init__(self, spark: SparkSession, path: str, initial: DataFrame):
+        """``initial`` is the content before the first version; it is not written."""
         self.spark = spark
         self.path = path
-        initial.write.mode("overwrite").parquet(os.path.join(path, "version=-1"))
+        self.initial = initial
 
     def versions(self):
         """Committed versions, from a listing of the table folder (no job is run)."""
         jvm = self.spark.sparkContext._jvm
         root = jvm.org.apache.hadoop.fs.Path(self.path)
         fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
         found = []
         for st in fs.listStatus(root):
             name = st.getPath().getName()
@@ -68,8 +71,10 @@ class VersionedTable:
         return sorted(found)
 
     def current(self, before: int = 1 << 62) -> DataFrame:
-        latest = max(v for v in self.versions() if v < before)
-        return self.spark.read.parquet(os.path.join(self.path, f"version={latest}"))
+        earlier = [v for v in self.versions() if v < before]
+        if not earlier:
+            return self.initial
+        return self.spark.read.parquet(os.path.join(self.path, f"version={max(earlier)}"))
 
     def put(self, df: DataFrame, version: int) -> None:
         df.write.mode("overwrite").parquet(os.path.join(self.path, f"version={version}"))
