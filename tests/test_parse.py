@@ -61,3 +61,33 @@ def test_message_values_that_are_not_utf8_json(spark):
     bad, good = quarantine_split(df)
     assert {r.offset: r.reason for r in bad.collect()} == {0: "not_json", 2: "not_json"}
     assert [r.offset for r in good.collect()] == [1]
+
+
+def test_routes_of_odd_envelopes(spark):
+    import datetime
+
+    from reelstream.operators.messages import envelope_size_audit, route_key, with_route
+    from reelstream.schemas import MESSAGE_SCHEMA
+
+    # Made-up bulk messages covering each routing case.
+    values = [
+        '{"batch_size": 2, "records": [{"source_file": "/x/a/title.basics.tsv"}, {"source_file": "/y/b.tsv"}]}',
+        '{"batch_size": 1, "records": [{"tconst": "tt0000001"}]}',
+        '{"batch_size": 1, "records": [{"source_file": null}]}',
+        '{"batch_size": 1, "records": [{"source_file": 7}]}',
+        '{"batch_size": 1, "records": [null]}',
+        '{"batch_size": 0, "records": []}',
+        '{"batch_size": "x", "records": [{"source_file": "plain.tsv"}]}',
+        '{"tconst": "tt0000001", "source_file": "/x/a.tsv"}',
+        '{"records": [',
+    ]
+    ts = datetime.datetime(2026, 11, 30)
+    df = spark.createDataFrame([(None, v.encode(), "batch_data", 0, i, ts, 0) for i, v in enumerate(values)],
+                               MESSAGE_SCHEMA)
+    routes = {r.offset: r.route for r in route_key(df).collect()}
+    assert routes == {0: "title.basics.tsv.json", 1: "unknown_file.json", 2: None, 3: None, 4: None, 5: None,
+                      6: "plain.tsv.json", 7: None, 8: None}
+    landed = {r.offset: (r.route, r.n_records) for r in with_route(df).collect()}
+    assert landed[2] == ("rejected", 1) and landed[5] == ("rejected", 0) and landed[7] == ("rejected", None)
+    audit = {r.offset: (r.declared, r.actual) for r in envelope_size_audit(df).collect()}
+    assert audit == {6: (None, 1)}
