@@ -92,3 +92,23 @@ def test_source_file_header_is_replaced_by_the_path(spark):
     env = publish_files(lines).collect()
     assert len(env) == 1
     assert json.loads(env[0].value)["records"] == [{"tconst": "tt0000001", "source_file": "/data/incoming/b1/d01/x.tsv"}]
+
+
+def test_tsv_record_rules_on_made_up_lines(spark):
+    from reelstream.operators.delimited import scan_tsv_dir
+
+    # Made-up lines of one drop file: marker, empty, short, long, blank and quoted fields.
+    path = "/data/incoming/b1/d01/title.ratings.tsv"
+    lines = ["tconst\taverageRating\tnumVotes", "tt0000001\t\\N\t5", "tt0000002\t\t7", "tt0000003\t7.0",
+             "tt0000004\t7.0\t9\textra", "", '"tt0000005" x\t"7.1\t3', "tt0000006\t6.0\t1"]
+    df = spark.createDataFrame([(path, i + 1, line) for i, line in enumerate(lines)],
+                               "path string, line_no long, line string")
+    got = {r.line_no: dict(r.record) for r in scan_tsv_dir(df).collect()}
+    assert got == {
+        2: {"tconst": "tt0000001", "averageRating": "\\N", "numVotes": "5"},
+        3: {"tconst": "tt0000002", "averageRating": None, "numVotes": "7"},
+        4: {"tconst": "tt0000003", "averageRating": "7.0", "numVotes": None},
+        5: {"tconst": "tt0000004", "averageRating": "7.0", "numVotes": "9"},
+        7: {"tconst": '"tt0000005" x', "averageRating": '"7.1', "numVotes": "3"},
+        8: {"tconst": "tt0000006", "averageRating": "6.0", "numVotes": "1"},
+    }
