@@ -8,7 +8,8 @@ from reelstream.functions.text import normalise, normalised_text
 RATINGS = [(" 7.1 ", 7.1), ("1e1", 10.0), ("7,4", None), ("n/a", None), ("-1", -1.0), ("\\N", None), ("", None),
            (None, None), ("10.0", 10.0), ("abc", None), ("NaN", None), ("1.5d", None)]
 VOTES = [("12.9", 12), (" 42 ", 42), ("1e3", None), ("3000000000", None), ("abc", None), ("\\N", None),
-         ("", None), (None, None), ("-5", -5), ("2147483647", 2147483647), ("12.", None)]
+         ("", None), (None, None), ("-5", -5), ("2147483647", 2147483647), ("12.", None), ("2147483648", None),
+         ("+7", 7), ("-0.5", 0), ("007", 7)]
 
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
