@@ -32,15 +32,14 @@ def _fingerprint(e: DataFrame):
     return e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
 
 
-def linked_components(edges: DataFrame, node: str, link: str, max_rounds: int = 64) -> DataFrame:
-    """Label every node with the smallest node reachable through shared links.
+def components(edges: DataFrame) -> DataFrame:
+    """(node, component): the smallest node reachable along edges (a, b), for every other node.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) contract each
-    component into a star around its smallest vertex in a logarithmic number of rounds.
-    Every step is a grouping by vertex plus a join, with no pair ever emitted inside a
-    group, so a link shared by a huge number of nodes costs time linear in its degree.
-    Edges are checkpointed to the shared folder each round, keeping lineage short and
-    making a lost executor cost at most one round.
+    component into a star around its smallest node, in a logarithmic number of rounds; they
+    go on until nothing changes. Every step is a grouping by node plus a join, with no pair
+    ever emitted inside a group. Edges are checkpointed to the shared folder each round,
+    keeping lineage short and making a lost executor cost at most one round.
     """
     shared_dir(edges.sparkSession)
 
@@ -51,20 +50,23 @@ def linked_components(edges: DataFrame, node: str, link: str, max_rounds: int =
         cached.unpersist()
         return out
 
-    e = cut(edges.select(
-        F.concat(F.lit(_LINK), F.col(link)).alias("a"), F.concat(F.lit(_NODE), F.col(node)).alias("b")
-    ).distinct())
-    before = _fingerprint(e)
-    for _ in range(max_rounds):
+    e = cut(edges.select("a", "b").where("a != b").distinct())
+    before, after = None, _fingerprint(e)
+    while before != after:
         e = cut(_small_star(_large_star(e)))
-        after = _fingerprint(e)
-        if after == before:
-            break
-        before = after
-    # Now every vertex except the smallest of its component has one edge, to that vertex.
-    nodes = edges.select(F.concat(F.lit(_NODE), F.col(node)).alias("v")).distinct()
-    roots = e.where(F.col("a").startswith(_NODE)).select(F.col("a").alias("v"), F.col("b").alias("root"))
-    labelled = nodes.join(roots, "v", "left").select(
-        F.substring("v", 2, 1 << 30).alias(node),
-        F.substring(F.coalesce("root", "v"), 2, 1 << 30).alias("component"))
-    return labelled
+        before, after = after, _fingerprint(e)
+    return e.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def linked_components(edges: DataFrame, node: str, link: str) -> DataFrame:
+    """Label every node with the smallest node reachable through shared links.
+
+    A link shared by a huge number of nodes costs time linear in its degree.
+    """
+    stars = components(edges.select(
+        F.concat(F.lit(_LINK), F.col(link)).alias("a"), F.concat(F.lit(_NODE), F.col(node)).alias("b")))
+    # Every vertex except the smallest of its component has one edge, to that vertex.
+    nodes = edges.select(F.concat(F.lit(_NODE), F.col(node)).alias("node")).distinct()
+    return nodes.join(stars, "node", "left").select(
+        F.substring("node", 2, 1 << 30).alias(node),
+        F.substring(F.coalesce("component", "node"), 2, 1 << 30).alias("component"))
