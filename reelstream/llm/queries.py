@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.llm.decontaminate import contamination
+from reelstream.llm.jaccard import near_duplicates
 from reelstream.llm.licences import known_licences, licence_scan
 from reelstream.llm.packing import pack
 from reelstream.llm.shards import shuffled_shards
@@ -44,6 +45,11 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumn("score", F.col("score").cast("long"))
 
 
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the smallest document that chains of near copies lead to."""
+    return near_duplicates(read_table(spark, folder, "documents"))
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every document lies in training sequences of 2048 tokens."""
     packed = pack(read_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"))
