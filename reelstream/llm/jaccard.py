@@ -49,10 +49,10 @@ def sketch_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.nd
     A segment has 2**32 bits. Its content is digested as the XOR of one random word for each set bit,
     which is the XOR over its shingles, as a bit flipped twice cancels out.
 
-    Segments that hold no or one shingle say little and would match unrelated sets, so there are
-    more segments than the bound needs. Small sets use all pairs or triples of segments, one of which
-    still matches. Larger sets drop their light segments if these are no more than the surplus: sets
-    that link agree in more segments than that, and so in a heavier one too.
+    Segments that hold few shingles say little and would match unrelated sets, so there are more
+    segments than the bound needs. Small sets use all pairs or triples of segments, one of which
+    still matches. Larger sets drop their lightest segments, up to the surplus: sets that link agree
+    in more segments than that, and so in a heavier one too.
     """
     size, keys = len(shingles), []
     band = int(np.searchsorted(starts, size, side="right")) - 1
@@ -78,10 +78,8 @@ def sketch_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.nd
             chosen = np.array(list(itertools.combinations(range(n), together)))
             content = mix(content[chosen].sum(axis=1, dtype=np.uint64))
         else:
-            for least in (2, 1):
-                if (held < least).sum() <= spare:
-                    content = content[held >= least]
-                    break
+            # Weights below the one at place ``spare``: at most that many segments have them.
+            content = content[held >= np.sort(held)[spare]]
         keys.append(content)
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 

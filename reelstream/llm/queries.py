@@ -5,6 +5,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelstream.llm import language, toxicity
 from reelstream.llm.decontaminate import contamination
 from reelstream.llm.jaccard import near_duplicates
 from reelstream.llm.licences import known_licences, licence_scan
@@ -20,6 +21,11 @@ def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def _held_out():
+    """A fixed quarter of the documents, which models never learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+
+
 def clean_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without sentences that belong to a passage found earlier."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
@@ -71,3 +77,19 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document lies in windows of 13 words of benchmark items."""
     found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
     return found.select("document.doc_id", *found.columns[1:])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from those that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    model = language.train(docs.where(~_held_out()))
+    return language.identify(docs, model).select("document.doc_id", "language", "score", "accepted").select(
+        "doc_id", _held_out().alias("held_out"), F.col("language").alias("lang_pred"), "score", "accepted")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learnt from labels of those that aren't held out."""
+    docs = read_table(spark, folder, "documents")
+    model = toxicity.train(docs.where(~_held_out()), read_table(spark, folder, "labels").where(~_held_out()))
+    return toxicity.toxicity_scores(docs, model).select("document.doc_id", "score").select(
+        "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
