@@ -20,6 +20,8 @@ from reelstream.operators.graph import components
 
 # Sizes of a band: from one bound up to the next. Sets that reach near the next bound join that band too.
 _BAND = 1.5
+# Bits of the sketch that stands for a whole set.
+_WHOLE = 1024
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -84,6 +86,12 @@ def sketch_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.nd
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
 
 
+def _whole_sketch(shingles: np.ndarray) -> np.ndarray:
+    """The parity sketch of a whole set, in so many bits that most unlike pairs differ too much."""
+    parity = np.bincount((shingles & np.uint64(_WHOLE - 1)).astype(np.int64), minlength=_WHOLE) & 1
+    return np.packbits(parity.astype(np.uint8)).view(np.int64)
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of set hashes whose shingle sets are similar enough."""
     def verify(batches):
@@ -112,9 +120,9 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     no set and link with nothing. Rows with equal ids are separate rows.
 
     Equal sets count as one node from the start. Nodes that share a segment of their sketches are
-    compared in two rounds: first each with the smallest node of the segment, which joins large
+    compared in two rounds: first each with the most central node of the segment, which joins large
     groups of near copies without listing their pairs; then, wherever a segment still has nodes of
-    different components, all pairs across those.
+    different components, all pairs across those whose whole sketches are close enough.
     """
     starts = band_starts()
 
@@ -135,8 +143,11 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
     def shingled(batches):
         for batch in batches:
-            found = [shingle_set(v, words).tobytes() for v in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"node": batch.column("node"), "shingles": pa.array(found, pa.binary())})
+            found = [shingle_set(v, words) for v in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "node": batch.column("node"), "shingles": pa.array([s.tobytes() for s in found], pa.binary()),
+                "size": pa.array([len(s) for s in found], pa.int64()),
+                "bits": pa.array([_whole_sketch(s) for s in found], pa.list_(pa.int64()))})
 
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("row"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
@@ -145,22 +156,33 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     segment = Window.partitionBy("key")
     shared = kept(
         sketched.select("node", F.explode("keys").alias("key"))
-        .select("key", "node", F.min("node").over(segment).alias("hub"), F.max("node").over(segment).alias("last"))
-        .where("hub != last").drop("last"), "segments")
+        .select("key", "node", F.min("node").over(segment).alias("low"), F.max("node").over(segment).alias("high"),
+                F.count("*").over(segment).alias("together"))
+        .where("low != high").drop("low", "high"), "segments")
     # One text for each node that has to be compared.
     chosen = sketched.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
     sets = kept(rows.join(chosen, "row").dropDuplicates(["node"]).select("node", "text").mapInArrow(
-        shingled, "node long, shingles binary"), "shingles")
+        shingled, "node long, shingles binary, size long, bits array<long>"), "shingles")
 
-    links = kept(_linked(shared.where("node != hub").select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(),
-                         sets, percent), "links")
+    # The hub of a segment is its most central node: the one that meets others most often.
+    central = shared.groupBy("node").agg(F.sum("together").alias("meetings"))
+    hubs = kept(shared.join(central, "node").select(
+        "key", "node", F.max(F.struct("meetings", "node")).over(segment)["node"].alias("hub")).where("node != hub"), "hubs")
+    links = kept(_linked(hubs.select(F.col("hub").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "links")
     joined = components(links)
-    labelled = shared.where("node != hub").join(joined, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    open_ = labelled.select("*", F.min("component").over(segment).alias("low"), F.max("component").over(segment).alias("high")
-                            ).where("low != high").select("key", "node", "component")
-    left, right = open_.toDF("key", "a", "of_a"), open_.toDF("key", "b", "of_b")
-    across = left.join(right, "key").where("a < b and of_a != of_b").select("a", "b").distinct()
+
+    # Whole sketches are compared inside the join, so only pairs that may link leave it.
+    left = hubs.join(joined, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
+    left = left.select("*", F.min("component").over(segment).alias("low"), F.max("component").over(segment).alias("high")
+                       ).where("low != high").select("key", "node", "component")
+    left = left.join(sets.select("node", "size", *[F.col("bits")[i].alias(f"bits{i}") for i in range(_WHOLE // 64)]), "node")
+    right = left.select([F.col(c).alias(c if c == "key" else f"other_{c}") for c in left.columns])
+    differing = sum((F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"other_bits{i}"))) for i in range(_WHOLE // 64)), F.lit(0))
+    across = left.join(right, "key").where(
+        F.expr("node < other_node and component != other_component")
+        & (100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size"))
+        & ((100 + percent) * differing <= (100 - percent) * (F.col("size") + F.col("other_size")))
+    ).select(F.col("node").alias("a"), F.col("other_node").alias("b")).distinct()
     joined = components(links.unionByName(_linked(across, sets, percent)))
 
     members = sketched.join(joined, "node", "left").select(
