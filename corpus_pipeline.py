@@ -30,8 +30,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """All documents, without passages that stand in an earlier one; n_chars follows the text."""
     cleaned = remove_repeated_spans(docs)
-    return cleaned.select("document.*", F.col("clean_text").alias("text")).withColumn(
-        "n_chars", F.when(cleaned.n_removed > 0, F.length("text")).otherwise(F.col("n_chars"))).select(docs.columns)
+    length = F.when(F.col("n_removed") > 0, F.length("clean_text")).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("clean_text"), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
+    return cleaned.select([changed.get(c, F.col(f"document.`{c}`")).alias(c) for c in docs.columns])
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

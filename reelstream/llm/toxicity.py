@@ -36,7 +36,7 @@ class ToxicityModel:
     def responses(self, buckets: np.ndarray):
         """(highest response of each filter, the word position of each, word embeddings)."""
         # Padding lets short texts meet the wide filters.
-        words = np.zeros((len(buckets) + max(WIDTHS) - 1, self.embedding.shape[1]), np.float32)
+        words = np.zeros((len(buckets) + max(WIDTHS), self.embedding.shape[1]), np.float32)
         for column in buckets.T:
             words[:len(buckets)] += self.embedding[column]
         best, places = [], []
