@@ -84,7 +84,7 @@ def fit(counts: np.ndarray, labels: np.ndarray, dims: int = 16, epochs: int = 12
 
 
 def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", language: str = "lang",
-          sample_rows: int = 4000) -> LanguageModel | None:
+          sample_rows: int = 2500) -> LanguageModel | None:
     """A model fitted to about ``sample_rows`` of the rows that have a text and a language.
 
     The rows are chosen by a hash of the id; tasks turn their whole texts into bucket counts, so

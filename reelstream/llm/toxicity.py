@@ -133,7 +133,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     """A model fitted to about ``sample_rows`` labelled rows, chosen by a hash of the id.
 
     The chosen labels are few by construction and are broadcast to the texts, which aren't shuffled.
-    Languages come from a language model fitted to the same texts, both here and when scoring.
+    Languages come from a language model fitted to up to 1000 of these texts, both here and when scoring.
     Rows without a label or text are left out; without any labelled row, every score is low.
     """
     def encode(batches):
@@ -154,7 +154,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     if not found:
         return ToxicityModel(8, 4, 1)
     toxic, names, texts, subwords = zip(*found)
-    named = [i for i, n in enumerate(names) if n is not None]
+    named = [i for i, n in enumerate(names) if n is not None][:1000]
     languages = language.fit(np.stack([subwords[i] for i in named]).astype(np.float32),
                              np.array([names[i] for i in named])) if named else None
     guessed = np.array([languages.languages[int(((s @ languages.weights) / max(1, s.sum()) + languages.bias).argmax())]
