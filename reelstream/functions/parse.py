@@ -14,8 +14,8 @@ NULL_MARKER = "\\N"
 RATING_PATTERN = r"^\s*([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # A count: optional sign, digits, an optional fraction that is dropped, white space around.
 VOTES_PATTERN = r"^\s*([+-]?[0-9]+)(?:\.[0-9]+)?\s*$"
-YEAR_PATTERN = r"^[0-9]{4}$"
-POSITIVE_INT_PATTERN = r"^[0-9]+$"
+YEAR_PATTERN = r"^[0-9]{4}\z"
+POSITIVE_INT_PATTERN = r"^[0-9]+\z"
 
 
 def _col(c) -> Column:

@@ -40,12 +40,19 @@ def title_features(catalog: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def title_clusters(catalog: DataFrame, ratings: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 20) -> DataFrame:
-    """k-means over rating, log votes, runtime and start year of fully described titles."""
-    t = title_features(catalog, ratings).where(
-        F.col("rating").isNotNull() & F.col("votes").isNotNull() & F.col("runtime").isNotNull()
-        & F.col("start_year").isNotNull()).withColumn("log_votes", F.log1p(F.greatest(F.col("votes"), F.lit(0))))
+    """k-means over rating, log votes, runtime and start year of all rated titles.
+
+    An unknown value counts as the mean of the known ones, and a feature says that it is unknown.
+    """
+    t = title_features(catalog, ratings).where(F.col("rating").isNotNull()).withColumn(
+        "log_votes", F.log1p(F.greatest(F.col("votes"), F.lit(0))))
+    gaps = {"log_votes": "votes_f", "runtime": "runtime_f", "start_year": "year_f"}
+    means = t.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in gaps]).first()
+    for column, filled in gaps.items():
+        t = t.withColumn(filled, F.coalesce(F.col(column).cast("double"), F.lit(means[column]))).withColumn(
+            f"has_{filled}", F.col(column).isNotNull().cast("double"))
     pipe = Pipeline(stages=[
-        VectorAssembler(inputCols=["rating", "log_votes", "runtime", "start_year"], outputCol="raw"),
+        VectorAssembler(inputCols=["rating", *gaps.values(), *[f"has_{f}" for f in gaps.values()]], outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
         KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster"),
     ])
@@ -106,7 +113,7 @@ def genre_classifier(catalog: DataFrame, seed: int = 42, test_fraction: float =
     labelled = t.where(F.col("label_genre").isNotNull())
     indexer = StringIndexer(inputCol="label_genre", outputCol="label", handleInvalid="skip").fit(labelled)
     pipe = Pipeline(stages=[
-        RegexTokenizer(inputCol="words", outputCol="tokens", pattern=r"\W+", toLowercase=True),
+        RegexTokenizer(inputCol="words", outputCol="tokens", pattern=r"[^\p{L}\p{M}\p{N}]+", toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
         StringIndexer(inputCol="type_key", outputCol="type_idx", handleInvalid="keep"),
         OneHotEncoder(inputCols=["type_idx"], outputCols=["type_vec"], handleInvalid="keep"),

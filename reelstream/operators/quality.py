@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from reelstream.functions.parse import NULL_MARKER
 from reelstream.schemas import CATALOG_COLUMNS, CATALOG_FIELDS
 
-KEY_PATTERN = r"^tt[0-9]{7,}$"
-_YEAR_OR_MARKER = r"^([0-9]{4}|\\N)$"
+KEY_PATTERN = r"^tt[0-9]{7,}\z"
+_YEAR_OR_MARKER = r"^([0-9]{4}|\\N)\z"
 
 
 def _rules(checks) -> "F.Column":
@@ -16,18 +16,18 @@ def _rules(checks) -> "F.Column":
 
 
 def _four_digits(x):
-    return x.rlike(r"^[0-9]{4}$")
+    return x.rlike(r"^[0-9]{4}\z")
 
 
 def catalog_rule_breaks(catalog: DataFrame) -> DataFrame:
     """Every catalog row with ``reasons``: the format rules it breaks (may be empty)."""
     c = F.col
     runtime_ok = (c("runtimeMinutes") == NULL_MARKER) | (
-        c("runtimeMinutes").rlike(r"^[0-9]+$") & (F.regexp_replace(c("runtimeMinutes"), r"^0+", "") != ""))
+        c("runtimeMinutes").rlike(r"^[0-9]+\z") & (F.regexp_replace(c("runtimeMinutes"), r"^0+", "") != ""))
     checks = [
         ("bad_key", c("tconst").rlike(KEY_PATTERN)),
         ("no_type", c("titleType").isNotNull() & (c("titleType") != "")),
-        ("no_title", c("primaryTitle").isNotNull() & ~c("primaryTitle").rlike(r"^\s*$")),
+        ("no_title", c("primaryTitle").isNotNull() & ~c("primaryTitle").rlike(r"(?U)^\s*$")),
         ("bad_adult", c("isAdult").isin("0", "1")),
         ("bad_start", c("startYear").rlike(_YEAR_OR_MARKER)),
         ("bad_end", c("endYear").rlike(_YEAR_OR_MARKER)),
@@ -43,10 +43,10 @@ def baseline_rule_breaks(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     c = F.col
     keys = catalog.where(c("tconst").isNotNull()).select(c("tconst").alias("_k"), F.lit(True).alias("_in")).distinct()
     rating_ok = (c("averageRating") == NULL_MARKER) | (
-        c("averageRating").rlike(r"^[0-9]{1,2}\.[0-9]$")
+        c("averageRating").rlike(r"^[0-9]{1,2}\.[0-9]\z")
         & c("averageRating").try_cast("double").between(1.0, 10.0))
     votes_ok = (c("numVotes") == NULL_MARKER) | (
-        c("numVotes").rlike(r"^[0-9]+$") & (F.length(F.regexp_replace(c("numVotes"), r"^0+", "")) <= 10)
+        c("numVotes").rlike(r"^[0-9]+\z") & (F.length(F.regexp_replace(c("numVotes"), r"^0+", "")) <= 10)
         & (F.lpad(F.regexp_replace(c("numVotes"), r"^0+", ""), 10, "0") <= F.lit("2147483647")))
     with_key = ratings.join(keys, ratings["tconst"] == keys["_k"], "left")
     checks = [
@@ -157,7 +157,8 @@ def canonical_key(c) -> "F.Column":
     t = F.lower(F.trim(c))
     digits = F.regexp_extract(t, r"^tt0*([0-9]+)$", 1)
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    return F.when(t.rlike(r"^tt[0-9]+$"), F.concat(F.lit("tt"), F.lpad(digits, 7, "0")))
+    padded = F.when(F.length(digits) < 7, F.lpad(digits, 7, "0")).otherwise(digits)
+    return F.when(t.rlike(r"^tt[0-9]+$"), F.concat(F.lit("tt"), padded))
 
 
 def orphan_key_repairs(update_keys: DataFrame, rating_keys: DataFrame, catalog: DataFrame) -> DataFrame:

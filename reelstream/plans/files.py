@@ -101,6 +101,14 @@ def missing_files(spark: SparkSession, folder: str) -> DataFrame:
     return D.missing_files(read_table(spark, folder, LISTING))
 
 
+def read_landing(spark: SparkSession, target: str) -> DataFrame:
+    """The landing table; empty if nothing was ever loaded. File names stay text, digits or not."""
+    schema = "target_dir string, file_name string, line_no long, line string"
+    if not path_status(spark, target)[0]:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(target).select("target_dir", "file_name", "line_no", "line")
+
+
 def ingest_into(spark: SparkSession, listing: DataFrame, lines: DataFrame, target: str) -> int:
     """Append the lines of files not yet in ``target`` (by folder and name); returns files added.
 
@@ -109,7 +117,7 @@ def ingest_into(spark: SparkSession, listing: DataFrame, lines: DataFrame, targe
     """
     todo = D.new_file_lines(listing, lines)
     if path_status(spark, target)[0]:
-        done = spark.read.parquet(target).select("target_dir", "file_name").distinct()
+        done = read_landing(spark, target).select("target_dir", "file_name").distinct()
         todo = todo.join(done, ["target_dir", "file_name"], "left_anti")
     todo = todo.persist()
     try:
@@ -127,7 +135,7 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
     listing, lines = read_table(spark, folder, LISTING), _lines(spark, folder)
     ingest_into(spark, listing, lines, target)
     ingest_into(spark, listing, lines, target)
-    return spark.read.parquet(target).select("target_dir", "file_name", "line_no", "line")
+    return read_landing(spark, target)
 
 
 _DROP_FILE = r"regexp_full_match(path, '/data/incoming/[^/]+/[^/]+/{name}')"

@@ -74,6 +74,9 @@ def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     base = fresh_path(spark, "refresh_snapshot")
     sink = os.path.join(base, "serving")
     writer = SnapshotWriter(read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE), sink)
+    # Without any decoded update the refresh writes nothing, and this table stays.
+    empty = serving_snapshot(read_table(spark, folder, CATALOG).limit(0), _decode(read_table(spark, folder, UPDATES).limit(0)))
+    spark.createDataFrame([], empty.schema).write.parquet(sink)
     try:
         q = start_refresh(read_table_stream(spark, folder, UPDATES), writer, os.path.join(base, "checkpoint"),
                           trigger={"availableNow": True})
@@ -149,7 +152,7 @@ def preview_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 def snapshot_ratings_by_genre(spark: SparkSession, folder: str) -> DataFrame:
     """The refreshed serving table summarised by genre."""
     snap = snapshot_after_backlog(spark, folder)
-    g = snap.select(F.explode(genre_list("genres")).alias("genre"), "averageRating", "numVotes")
+    g = snap.select(F.explode(F.array_distinct(genre_list("genres"))).alias("genre"), "averageRating", "numVotes")
     return g.groupBy("genre").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count("averageRating").alias("n_rated"),
@@ -311,7 +314,7 @@ UNION ALL SELECT 'snapshot', count(*) FROM snapshot"""
 
 SNAPSHOT_RATINGS_BY_GENRE_SQL = "WITH " + _RESOLVED_CTE + r""",
 g AS (
-    SELECT unnest(string_split(genres, ',')) AS genre, averageRating, numVotes FROM snapshot
+    SELECT unnest(list_distinct(string_split(genres, ','))) AS genre, averageRating, numVotes FROM snapshot
 )
 SELECT genre, count(*) AS n_rows, count(averageRating) AS n_rated, avg(averageRating) AS avg_rating,
        coalesce(sum(numVotes), 0) AS total_votes
@@ -401,9 +404,10 @@ def orphan_key_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return _orphan_key_repairs(_decode(updates).select("tconst"), baseline.select("tconst"), catalog)
 
 
-_CANON_SQL = ("CASE WHEN regexp_full_match(lower(trim({x})), 'tt[0-9]+') THEN 'tt' || lpad(CASE WHEN "
-              "regexp_extract(lower(trim({x})), '^tt0*([0-9]+)$', 1) = '' THEN '0' ELSE "
-              "regexp_extract(lower(trim({x})), '^tt0*([0-9]+)$', 1) END, 7, '0') END")
+_DIGITS_SQL = ("CASE WHEN regexp_extract(lower(trim({x})), '^tt0*([0-9]+)$', 1) = '' THEN '0' ELSE "
+               "regexp_extract(lower(trim({x})), '^tt0*([0-9]+)$', 1) END")
+_CANON_SQL = ("CASE WHEN regexp_full_match(lower(trim({x})), 'tt[0-9]+') THEN 'tt' || repeat('0', CAST(greatest(0, 7 - length("
+              + _DIGITS_SQL + ")) AS INTEGER)) || " + _DIGITS_SQL + " END")
 
 ORPHAN_KEY_REPAIRS_SQL = "WITH " + DECODED_UPDATES_CTE + f""",
 keys AS (SELECT DISTINCT tconst FROM title_basics WHERE tconst IS NOT NULL),

@@ -150,6 +150,9 @@ def run_with_stops(start_fn, stops, interval: str = "1 second", poll_seconds: fl
             if (len(done) >= stop_after or drained) and not q.status.get("isTriggerActive", True):
                 break
             time.sleep(poll_seconds)
+        else:
+            q.stop()
+            raise TimeoutError(f"the query did not reach {stop_after} batches within {timeout_seconds:.0f} s")
         q.stop()
     q = start_fn({"availableNow": True})
     runs += 1
