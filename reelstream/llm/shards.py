@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
 from reelstream.session import fresh_path
 
@@ -45,6 +46,6 @@ def shuffled_shards(docs: DataFrame, n_shards: int, id: str = "doc_id", text: st
     document = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
     rows = docs.select(document.alias("document"), bucket.alias("bucket"),
                        F.xxhash64(F.lit(~seed), *[docs[f"`{c}`"] for c in docs.columns]).alias("order"))
-    kind = rows.schema["document"].dataType.simpleString()
-    rows.groupBy("bucket").applyInArrow(shuffle, f"document {kind}, shard int, slot long").write.partitionBy("shard").parquet(path)
+    schema = rows.select("document").schema.add("shard", IntegerType()).add("slot", LongType())
+    rows.groupBy("bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
     return path

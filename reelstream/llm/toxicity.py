@@ -95,7 +95,7 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(np.clip((scores[order[best]] + below) / 2, 0.01, 0.99))
 
 
-def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 4, epochs: int = 4,
+def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 4, epochs: int = 8,
         seed: int = 1) -> ToxicityModel:
     """Trains on bucket arrays, then sets a threshold for each language on a held-back fifth.
 
@@ -129,7 +129,7 @@ def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int
 
 
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
-          lang: str = "lang", sample_rows: int = 4000) -> ToxicityModel:
+          lang: str = "lang", sample_rows: int = 6000) -> ToxicityModel:
     """A model fitted to about ``sample_rows`` labelled rows, chosen by a hash of the id.
 
     The chosen labels are few by construction and are broadcast to the texts, which aren't shuffled.
