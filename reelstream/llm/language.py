@@ -38,6 +38,9 @@ class LanguageModel:
         odds = np.exp(logits - logits.max())
         return odds / odds.sum()
 
+    def likeliest(self, text: bytes) -> str:
+        return self.languages[int(self.probabilities(text).argmax())]
+
 
 def _softmax(logits):
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.llm import language
-from reelstream.llm.texts import ALPHANUMERIC, hash_sample, struct_of, word_hashes
+from reelstream.llm.texts import ALPHANUMERIC, hash_sample, kept, struct_of, word_hashes
 
 BITS = 16
 # A word's embedding is the sum of those of the word itself and of its first bytes, so that unseen
@@ -54,16 +54,12 @@ class ToxicityModel:
     def score(self, text: bytes) -> float:
         """The raw score, stretched so that the threshold of the text's language becomes THRESHOLD."""
         raw = self.raw_score(word_buckets(text))
-        bound = self.thresholds.get(self._language(text), self.thresholds.get(None, THRESHOLD))
+        own = self.languages and self.languages.likeliest(text)
+        bound = self.thresholds.get(own, self.thresholds.get(None, THRESHOLD))
         if raw < bound:
             return THRESHOLD * raw / bound
         return THRESHOLD + (1 - THRESHOLD) * (raw - bound) / (1 - bound)
 
-    def _language(self, text: bytes):
-        if self.languages is None:
-            return None
-        return self.languages.languages[int(self.languages.probabilities(text).argmax())]
-
     def learn(self, buckets: np.ndarray, label: int, rate: float) -> None:
         """One step of gradient descent on one text; only the words with the highest responses matter."""
         best, places, words = self.responses(buckets)
@@ -86,11 +82,14 @@ class ToxicityModel:
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The bound with the best F1, in the middle of the gap between scores where it lies."""
+    """The lowest bound whose F1 is within a hundredth of the best, in the middle of its gap between scores.
+
+    Between bounds that are about as good, missing a toxic text is worse than a false alarm.
+    """
     order = np.argsort(-scores)
     hits = np.cumsum(labels[order])
     f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
-    best = int(f1.argmax())
+    best = int(np.flatnonzero(f1 >= f1.max() - 0.01)[-1])
     below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
     return float(np.clip((scores[order[best]] + below) / 2, 0.01, 0.99))
 
@@ -133,33 +132,29 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
     """A model fitted to about ``sample_rows`` labelled rows, chosen by a hash of the id.
 
     The chosen labels are few by construction and are broadcast to the texts, which aren't shuffled.
-    Languages come from a language model fitted to up to 1000 of these texts, both here and when scoring.
+    Languages come from a language model fitted to about 1000 of these texts, both here and when scoring.
     Rows without a label or text are left out; without any labelled row, every score is low.
     """
     def encode(batches):
         for batch in batches:
             values = batch.column("text").to_pylist()
             yield pa.RecordBatch.from_pydict({
-                "label": batch.column("label"), "language": batch.column("language"),
-                "buckets": pa.array([word_buckets(v).tobytes() for v in values], pa.binary()),
-                "subwords": pa.array([language.subword_counts(v).astype(np.uint16).tobytes() for v in values], pa.binary())})
+                "label": batch.column("label"), "buckets": pa.array([word_buckets(v).tobytes() for v in values], pa.binary()),
+                "language": pa.array([languages and languages.likeliest(v) for v in values], pa.string())})
 
     known = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).select(id, F.col(label).cast("int").alias("label"))
     chosen = hash_sample(known.dropDuplicates([id]), id, sample_rows)
-    rows = docs.where(F.col(text).isNotNull()).select(
-        id, F.col(text).cast("binary").alias("text"), F.col(lang).alias("language")).join(F.broadcast(chosen), id)
-    found = [(r.label, r.language, np.frombuffer(r.buckets, np.uint16).reshape(-1, 1 + len(HEADS)), np.frombuffer(r.subwords, np.uint16))
-             for r in rows.select("label", "language", "text").mapInArrow(
-                 encode, "label int, language string, buckets binary, subwords binary").toLocalIterator()]
+    rows = kept(docs.where(F.col(text).isNotNull()).select(
+        F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("language")).join(
+            F.broadcast(chosen.withColumnRenamed(id, "id")), "id"), "labelled-texts")
+    languages = language.train(rows, "id", "text", "language", sample_rows=1000)
+    found = [(r.label, r.language, np.frombuffer(r.buckets, np.uint16).reshape(-1, 1 + len(HEADS)))
+             for r in rows.select("label", F.col("text").cast("binary").alias("text")).mapInArrow(
+                 encode, "label int, buckets binary, language string").toLocalIterator()]
     if not found:
         return ToxicityModel(8, 4, 1)
-    toxic, names, texts, subwords = zip(*found)
-    named = [i for i, n in enumerate(names) if n is not None][:1000]
-    languages = language.fit(np.stack([subwords[i] for i in named]).astype(np.float32),
-                             np.array([names[i] for i in named])) if named else None
-    guessed = np.array([languages.languages[int(((s @ languages.weights) / max(1, s.sum()) + languages.bias).argmax())]
-                        if languages else None for s in subwords], object)
-    model = fit(list(texts), np.array(toxic), guessed)
+    toxic, guessed, texts = zip(*found)
+    model = fit(list(texts), np.array(toxic), np.array(guessed, object))
     model.languages = languages
     return model
 
