@@ -94,7 +94,7 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(np.clip((scores[order[best]] + below) / 2, 0.01, 0.99))
 
 
-def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 4, epochs: int = 8,
+def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 12, epochs: int = 8,
         seed: int = 1) -> ToxicityModel:
     """Trains on bucket arrays, then sets a threshold for each language on a held-back fifth.
 
@@ -152,7 +152,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
              for r in rows.select("label", F.col("text").cast("binary").alias("text")).mapInArrow(
                  encode, "label int, buckets binary, language string").toLocalIterator()]
     if not found:
-        return ToxicityModel(8, 4, 1)
+        return ToxicityModel(8, 12, 1)
     toxic, guessed, texts = zip(*found)
     model = fit(list(texts), np.array(toxic), np.array(guessed, object))
     model.languages = languages
