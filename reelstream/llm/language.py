@@ -47,18 +47,22 @@ def _softmax(logits):
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def fit(counts: np.ndarray, labels: np.ndarray, dims: int = 16, epochs: int = 12, seed: int = 1,
+def shares(counts: np.ndarray) -> np.ndarray:
+    """The share of each bucket in a text's runs, as small numbers, since many texts are held at once."""
+    return (counts / max(1, counts.sum())).astype(np.float16)
+
+
+def fit(x: list, labels: np.ndarray, dims: int = 16, epochs: int = 12, seed: int = 1,
         wrong_accepted: float = 0.01) -> LanguageModel:
-    """Trains on bucket counts by stochastic gradient descent, and calibrates on a held-back fifth.
+    """Trains on bucket shares by stochastic gradient descent, and calibrates on a held-back fifth.
 
     The temperature that makes the held-back texts likeliest turns scores into probabilities.
     ``accept`` is the lowest probability at which at most a share of ``wrong_accepted`` of the
     predictions accepted there is wrong; those below it are better rejected.
     """
     languages, y = np.unique(labels, return_inverse=True)
-    x = (counts / np.maximum(1, counts.sum(axis=1, keepdims=True))).astype(np.float32)
     rng = np.random.default_rng(seed)
-    embedding = rng.normal(0, 1, (x.shape[1], dims)).astype(np.float32)
+    embedding = rng.normal(0, 1, (BUCKETS, dims)).astype(np.float32)
     out, bias = np.zeros((dims, len(languages)), np.float32), np.zeros(len(languages), np.float32)
     order = rng.permutation(len(x))
     held, train = order[:len(x) // 5], order[len(x) // 5:]
@@ -66,16 +70,17 @@ def fit(counts: np.ndarray, labels: np.ndarray, dims: int = 16, epochs: int = 12
     for epoch in range(epochs):
         rate = 20.0 * (1 - epoch / epochs)
         for batch in np.array_split(rng.permutation(train), max(1, len(train) // 32)):
-            hidden = x[batch] @ embedding
+            texts = np.stack([x[i] for i in batch]).astype(np.float32)
+            hidden = texts @ embedding
             error = (_softmax(hidden @ out + bias) - target[batch]) / max(1, len(batch))
-            to_embedding = x[batch].T @ (error @ out.T)
+            to_embedding = texts.T @ (error @ out.T)
             out -= rate * 0.05 * hidden.T @ error
             bias -= rate * 0.01 * error.sum(axis=0)
             embedding -= rate * 10 * to_embedding
     weights = embedding @ out
     if not len(held):
         return LanguageModel(languages.tolist(), weights, bias, 1.0, 0.0)
-    logits = x[held] @ weights + bias
+    logits = np.stack([x[i].astype(np.float32) @ weights for i in held]) + bias
     right = np.arange(len(held)), y[held]
     temperature = min(np.geomspace(0.05, 5, 40), key=lambda t: -np.log(_softmax(logits / t)[right] + 1e-9).mean())
     p = _softmax(logits / temperature)
@@ -90,21 +95,21 @@ def train(labelled: DataFrame, id: str = "doc_id", text: str = "text", language:
           sample_rows: int = 2500) -> LanguageModel | None:
     """A model fitted to about ``sample_rows`` of the rows that have a text and a language.
 
-    The rows are chosen by a hash of the id; tasks turn their whole texts into bucket counts, so
+    The rows are chosen by a hash of the id; tasks turn their whole texts into bucket shares, so
     what reaches the training process has a fixed size. Without any labelled row there is no model.
     """
     def count(batches):
         for batch in batches:
-            counts = [subword_counts(v).astype(np.uint32).tobytes() for v in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"language": batch.column("language"), "counts": pa.array(counts, pa.binary())})
+            found = [shares(subword_counts(v)).tobytes() for v in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({"language": batch.column("language"), "shares": pa.array(found, pa.binary())})
 
     usable = labelled.where(F.col(text).isNotNull() & F.col(language).isNotNull())
     sample = hash_sample(usable, id, sample_rows).select(F.col(language).alias("language"), F.col(text).cast("binary").alias("text"))
-    labels, counts = [], []
-    for row in sample.mapInArrow(count, "language string, counts binary").toLocalIterator():
+    labels, found = [], []
+    for row in sample.mapInArrow(count, "language string, shares binary").toLocalIterator():
         labels.append(row.language)
-        counts.append(np.frombuffer(row.counts, np.uint32).astype(np.float32))
-    return fit(np.stack(counts), np.array(labels)) if labels else None
+        found.append(np.frombuffer(row.shares, np.float16))
+    return fit(found, np.array(labels)) if labels else None
 
 
 def identify(docs: DataFrame, model: LanguageModel | None, carry=("doc_id",), text: str = "text",

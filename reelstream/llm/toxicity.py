@@ -15,6 +15,8 @@ HEADS = (4, 5, 6)
 WIDTHS = (1, 2, 3)
 # The score at which a text counts as toxic; scores are calibrated so that it fits every language.
 THRESHOLD = 0.3
+# Words of a text that are looked at together.
+_BLOCK = 1 << 14
 
 
 def word_buckets(text: bytes) -> np.ndarray:
@@ -33,19 +35,29 @@ class ToxicityModel:
         self.bias = np.float32(-2.0)
         self.languages, self.thresholds = None, {}
 
-    def responses(self, buckets: np.ndarray):
-        """(highest response of each filter, the word position of each, word embeddings)."""
-        # Padding lets short texts meet the wide filters.
+    def _words(self, buckets: np.ndarray) -> np.ndarray:
+        """The embedding of each word, followed by padding, which lets short texts meet the wide filters."""
         words = np.zeros((len(buckets) + max(WIDTHS), self.embedding.shape[1]), np.float32)
         for column in buckets.T:
             words[:len(buckets)] += self.embedding[column]
-        best, places = [], []
-        for f in self.filters:
-            n = len(words) - len(f) + 1
-            response = sum(words[j:n + j] @ f[j] for j in range(len(f)))
-            places.append(response.argmax(axis=0))
-            best.append(response.max(axis=0))
-        return np.concatenate(best), places, words
+        return words
+
+    def responses(self, buckets: np.ndarray):
+        """The highest response of each filter, and the word at which it starts; long texts go block by block."""
+        best = np.full(self.out.size, -np.inf, np.float32)
+        places = np.zeros(self.out.size, np.int64)
+        for start in range(0, max(1, len(buckets)), _BLOCK):
+            words = self._words(buckets[start:start + _BLOCK + max(WIDTHS) - 1])
+            found = []
+            for f in self.filters:
+                n = len(words) - len(f) + 1
+                response = sum(words[j:n + j] @ f[j] for j in range(len(f)))
+                place = response.argmax(axis=0)
+                found.append((response[place, np.arange(len(place))], place))
+            highest, place = (np.concatenate(x) for x in zip(*found))
+            places = np.where(highest > best, place + start, places)
+            best = np.maximum(best, highest)
+        return best, places
 
     def raw_score(self, buckets: np.ndarray) -> float:
         best = self.responses(buckets)[0]
@@ -62,7 +74,7 @@ class ToxicityModel:
 
     def learn(self, buckets: np.ndarray, label: int, rate: float) -> None:
         """One step of gradient descent on one text; only the words with the highest responses matter."""
-        best, places, words = self.responses(buckets)
+        best, places = self.responses(buckets)
         active = np.maximum(best, 0)
         error = 1 / (1 + np.exp(-np.clip(active @ self.out + self.bias, -30, 30))) - label
         if abs(error) < 0.01:
@@ -71,30 +83,26 @@ class ToxicityModel:
         self.out -= rate * 0.1 * error * active
         self.bias -= np.float32(rate * 0.1 * error)
         n = self.out.size // len(WIDTHS)
-        for i, (f, place) in enumerate(zip(self.filters, places)):
+        for i, f in enumerate(self.filters):
             for k in np.flatnonzero(back[i * n:(i + 1) * n]):
-                step = rate * back[i * n + k]
-                for j in range(len(f)):
-                    at = place[k] + j
-                    if at < len(buckets):
-                        self.embedding[buckets[at]] -= step * f[j, :, k]
-                        f[j, :, k] -= 0.1 * step * words[at]
+                step, place = rate * back[i * n + k], places[i * n + k]
+                for j, at in enumerate(buckets[place:place + len(f)]):
+                    word = self.embedding[at].sum(axis=0)
+                    self.embedding[at] -= step * f[j, :, k]
+                    f[j, :, k] -= 0.1 * step * word
 
 
 def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The lowest bound whose F1 is within a hundredth of the best, in the middle of its gap between scores.
-
-    Between bounds that are about as good, missing a toxic text is worse than a false alarm.
-    """
+    """The middle of the bounds whose F1 is within a hundredth of the best, which few single texts can shift."""
     order = np.argsort(-scores)
     hits = np.cumsum(labels[order])
     f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
-    best = int(np.flatnonzero(f1 >= f1.max() - 0.01)[-1])
-    below = scores[order[best + 1]] if best + 1 < len(order) else 0.0
-    return float(np.clip((scores[order[best]] + below) / 2, 0.01, 0.99))
+    good = np.flatnonzero(f1 >= f1.max() - 0.01)
+    below = scores[order[good[-1] + 1]] if good[-1] + 1 < len(order) else 0.0
+    return float(np.clip((scores[order[good[0]]] + below) / 2, 0.01, 0.99))
 
 
-def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 12, epochs: int = 8,
+def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 4, epochs: int = 8,
         seed: int = 1) -> ToxicityModel:
     """Trains on bucket arrays, then sets a threshold for each language on a held-back fifth.
 
@@ -152,7 +160,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
              for r in rows.select("label", F.col("text").cast("binary").alias("text")).mapInArrow(
                  encode, "label int, buckets binary, language string").toLocalIterator()]
     if not found:
-        return ToxicityModel(8, 12, 1)
+        return ToxicityModel(8, 4, 1)
     toxic, guessed, texts = zip(*found)
     model = fit(list(texts), np.array(toxic), np.array(guessed, object))
     model.languages = languages
