@@ -11,7 +11,7 @@ cannot tell an absent key from a null one.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reelstream.schemas import envelope_records_schema
+from reelstream.schemas import record_struct
 
 # Route given to messages that cannot be landed under a source file's name.
 REJECTED_ROUTE = "rejected"
@@ -25,20 +25,33 @@ def value_text(value: Column = None) -> Column:
     return (value if value is not None else F.col("value")).cast("string")
 
 
+# Follows each value inside an array, so that text behind a value's end breaks the array.
+_END = "end_of_message"
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def _whole_value(text: Column, fields: str = "") -> Column:
+    """The fields of a value that is one UTF-8 JSON object and nothing else; NULL for any other value."""
+    around = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(around, f"array<struct<{fields}{_END}: boolean>>", _STRICT)
+    whole = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END]
+    return F.when(whole, F.get(parsed, F.lit(0)))
+
+
 def decoded_records(fields, value: Column = None) -> Column:
-    """The ``records`` array of an envelope as structs of text fields.
+    """The ``records`` array of an envelope as structs of text fields, one for each element.
 
-    NULL when the value is not a JSON object, is truncated, or has no usable array.
+    Elements that are not objects give NULL fields. NULL when the value is not a JSON object, is
+    truncated or followed by other text, or has no array.
     """
-    text = value_text(value)
-    parsed = F.from_json(text, envelope_records_schema(fields)).getField("records")
-    return F.when(F.is_valid_utf8(text), parsed)
+    records = _whole_value(value_text(value), "records: array<string>, ")["records"]
+    return F.transform(records, lambda r: F.from_json(r, record_struct(fields), _STRICT))
 
 
 def as_variant(value: Column = None) -> Column:
-    """The value parsed to VARIANT; NULL for bytes that are not UTF-8 JSON."""
+    """The value parsed to VARIANT; NULL unless it is one UTF-8 JSON object and nothing else."""
     text = value_text(value)
-    return F.when(F.is_valid_utf8(text), F.try_parse_json(text))
+    return F.when(_whole_value(text).isNotNull(), F.try_parse_json(text))
 
 
 def is_json_object(v: Column, value: Column = None) -> Column:

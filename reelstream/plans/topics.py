@@ -65,11 +65,17 @@ def late_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_messages(spark: SparkSession, folder: str) -> DataFrame:
-    """Write failing update messages with their reason to a quarantine table."""
-    bad, _good = M.quarantine_split(_u(spark, folder))
-    out = os.path.join(fresh_path(spark, "quarantine_bad_messages"), "quarantine")
-    bad.write.parquet(out)
-    return spark.read.parquet(out).select(*M.MESSAGE_KEY, "reason")
+    """Write failing update messages with their reason to a quarantine table, and all others to a clean one."""
+    quarantine, _clean = split_messages(spark, _u(spark, folder), fresh_path(spark, "quarantine_bad_messages"))
+    return spark.read.parquet(quarantine).select(*M.MESSAGE_KEY, "reason")
+
+
+def split_messages(spark: SparkSession, messages: DataFrame, root: str) -> tuple[str, str]:
+    """Writes failing messages and, unchanged, all others; returns the folders of both tables."""
+    folders = os.path.join(root, "quarantine"), os.path.join(root, "clean")
+    for part, path in zip(M.quarantine_split(messages), folders):
+        part.write.parquet(path)
+    return folders
 
 
 def land_topic(spark: SparkSession, folder: str) -> DataFrame:

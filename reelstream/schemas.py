@@ -1,7 +1,6 @@
 """Column lists and schemas shared by the jobs."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     IntegerType,
     LongType,
@@ -50,8 +49,3 @@ LINES_SCHEMA = StructType([
 def record_struct(fields):
     """A struct of text fields, as records arrive inside an envelope."""
     return StructType([StructField(f, StringType()) for f in fields])
-
-
-def envelope_records_schema(fields):
-    """Schema that decodes only the ``records`` array of an envelope."""
-    return StructType([StructField("records", ArrayType(record_struct(fields)))])
