@@ -22,8 +22,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id. Others all stay."""
-    copies = near_duplicates(docs.select("doc_id", "text")).where("component_id != doc_id").select("doc_id")
+    """One document of each group of near copies: the one with the smallest id. Others all stay.
+
+    Near copies share at least four fifths of their runs of 5 words.
+    """
+    found = near_duplicates(docs.select("doc_id", "text"), words=5, percent=80)
+    copies = found.where("component_id != doc_id").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
