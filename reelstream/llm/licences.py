@@ -1,12 +1,20 @@
-"""Finds known licences by the digest of their canonical text."""
+"""Finds known licences, as full texts or one-line statements, by comparing canonical words."""
 
+import re
+from pathlib import Path
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.llm.texts import struct_of
 
+GNU_NOTICE = """This program is free software: you can redistribute it and/or modify it under the terms of the
+GNU {} as published by the Free Software Foundation, either version {} of the License,
+or (at your option) any later version."""
+
 # (licence, may the work be used commercially, may it be relicensed, texts that state it).
-# Texts are written as they usually appear; canonical_text makes their variants equal.
+# Texts are written as they usually appear; canonical_words makes their variants equal.
 KNOWN = [
     ("MIT", True, True, [
         "Released under the MIT License.", "Licensed under the MIT License.",
@@ -45,10 +53,40 @@ LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OT
 ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""]),
     ("Apache-2.0", True, True, [
         "Licensed under the Apache License, Version 2.0.",
-        'Licensed under the Apache License, Version 2.0 (the "License").']),
+        'Licensed under the Apache License, Version 2.0 (the "License").',
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License."""]),
+    ("BSD-2-Clause", True, True, ["Licensed under the BSD 2-Clause License."]),
+    ("BSD-3-Clause", True, True, ["Licensed under the BSD 3-Clause License."]),
+    ("MPL-1.1", True, False, ["Licensed under the Mozilla Public License, version 1.1."]),
+    ("MPL-2.0", True, False, [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."]),
+    ("Artistic-1.0", True, False, ["Licensed under the Artistic License."]),
+    ("GPL-1.0", True, False, ["Licensed under the GNU General Public License, version 1."]),
+    ("GPL-2.0", True, False, [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "Licensed under the GNU GPL v2.",
+        GNU_NOTICE.format("General Public License", "2")]),
     ("GPL-3.0", True, False, [
         "This work is licensed under the GNU General Public License, version 3.",
-        "Licensed under the GNU GPL v3."]),
+        "Licensed under the GNU GPL v3.",
+        GNU_NOTICE.format("General Public License", "3")]),
+    ("LGPL-2.0", True, False, ["Licensed under the GNU Library General Public License, version 2."]),
+    ("LGPL-2.1", True, False, [
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "Licensed under the GNU LGPL v2.1.",
+        GNU_NOTICE.format("Lesser General Public License", "2.1")]),
+    ("LGPL-3.0", True, False, [
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "Licensed under the GNU LGPL v3.",
+        GNU_NOTICE.format("Lesser General Public License", "3")]),
+    ("AGPL-3.0", True, False, [
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "Licensed under the GNU AGPL v3.",
+        GNU_NOTICE.format("Affero General Public License", "3")]),
+    ("GFDL-1.2", True, False, ["Licensed under the GNU Free Documentation License, Version 1.2."]),
+    ("GFDL-1.3", True, False, ["Licensed under the GNU Free Documentation License, Version 1.3."]),
     ("CC-BY-4.0", True, True, [
         "Licensed under CC BY 4.0.",
         "This work is licensed under a Creative Commons Attribution 4.0 International License."]),
@@ -59,6 +97,7 @@ ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."]),
     ("CC0-1.0", True, True, ["Licensed under CC0 1.0.", "Released under CC0 1.0 Universal."]),
+    ("All rights reserved", False, False, ["All rights reserved."]),
 ]
 
 # Spellings that mean the same in a licence text, as whole words after other normalisation.
@@ -70,41 +109,144 @@ EQUIVALENT = {
 }
 
 
+# Full texts by licence, in files beside this module.
+FULL_TEXTS = {
+    "Apache-2.0": "Apache-2.0", "Artistic-1.0": "Artistic", "BSD-2-Clause": "BSD-2-Clause", "BSD-3-Clause": "BSD-3-Clause",
+    "CC0-1.0": "CC0-1.0", "GFDL-1.2": "GFDL-1.2", "GFDL-1.3": "GFDL-1.3", "GPL-1.0": "GPL-1", "GPL-2.0": "GPL-2",
+    "GPL-3.0": "GPL-3", "LGPL-2.0": "LGPL-2", "LGPL-2.1": "LGPL-2.1", "LGPL-3.0": "LGPL-3", "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+# Titles that stand above the terms of licences whose texts don't fix one.
+TITLES = {
+    "MIT": ["The MIT License", "The MIT License (MIT)"], "ISC": ["The ISC License"],
+    "BSD-2-Clause": ["BSD 2-Clause License"], "BSD-3-Clause": ["BSD 3-Clause License", "New BSD License"],
+}
+
 # Every known text holds one of these; other texts needn't be normalised.
-CUE = r"(?i)licen[cs]e|permission|released"
+CUE = r"(?i)licen[cs]e|permission|released|distributed|redistribut|free\s+software|public\s+domain|rights\s+reserved"
+
+_RESERVED = "all rights reserved"
+_COPYRIGHT = re.compile(r"[\W_]*(copyright\s*(\(c\)|©|\d|<|\[|by\b)|©|all rights reserved)")
+_NOTICE = re.compile(r"[\W_]*((copyright\b|©|\(c\)).*\W)?all rights reserved\W*$")
+_WORD = re.compile(r"[^\W_]+")
+_LIST_MARK = re.compile(r"(?m)^[ \t]*(\d+[.)]|\(?[a-z]\))[ \t]+")
+# Places where a licence's text names the holder.
+_HOLDERS = [(re.compile(rf"(?s)\b{before}\s.{{1,200}}?\s{after}".replace(" ", r"\s+")), f"{before} {after}".replace(r"\W*", ""))
+            for before, after in (("neither the name of", "nor the names of"), ("provided by", r"\W*as is"),
+                                  ("in no event shall", "be liable"))]
+# Words by which a known text is looked up, and the least words of a full text.
+_OPENING, _FULL = 3, 60
+
+
+def canonical_words(text: str):
+    """(words, line bounds, reserved): lower-case words without copyright lines, list marks, holders or spelling variants.
+
+    Line bounds are the numbers of words before each line and at the end; ``reserved`` has those
+    before each line that only reserves all rights.
+    """
+    text = text.lower()
+    for pattern, usual in _HOLDERS:
+        text = pattern.sub(usual, text)
+    words, bounds, reserved = [], [0], []
+    for line in _LIST_MARK.sub("", text).split("\n"):
+        if _COPYRIGHT.match(line):
+            if _NOTICE.match(line):
+                reserved.append(len(words))
+            continue
+        for word in _WORD.findall(line):
+            words += EQUIVALENT[word].split() if word in EQUIVALENT else [word]
+        if len(words) > bounds[-1]:
+            bounds.append(len(words))
+    return words, bounds, reserved
+
+
+def _after_subject(words: list, start: int) -> int:
+    """Where a statement goes on after "this work is" or "this is"."""
+    for subject in (["this", "work", "is"], ["this", "is"]):
+        if words[start:start + len(subject)] == subject:
+            return start + len(subject)
+    return start
+
+
+def _variants(name: str, texts: list):
+    """The texts by which a licence is known: with and without its title, and without its appendix."""
+    yield from texts
+    full = [t for t in texts if "\n\n" in t]
+    if name in FULL_TEXTS:
+        full.append((Path(__file__).parent / "licence_texts" / f"{FULL_TEXTS[name]}.txt").read_text("utf-8"))
+        yield full[-1]
+        terms, end, _ = full[-1].partition("END OF TERMS AND CONDITIONS")
+        if end:
+            yield terms
+            yield terms + end
+    if name in TITLES:
+        for text in full:
+            terms = text[text.lower().index("copyright"):]
+            yield terms
+            yield from (f"{title}\n\n{terms}" for title in TITLES[name])
 
 
-def canonical_text(text):
-    """Lower case without copyright lines, punctuation or spelling variants, as a column."""
-    out = F.regexp_replace(F.lower(text), r"(?m)^\W*(copyright\s*(\(c\)|©|\d|<|by\b)|©|all rights reserved).*$", " ")
-    out = F.trim(F.regexp_replace(out, r"[^\p{L}\p{N}]+", " "))
-    for spelling, usual in EQUIVALENT.items():
-        out = F.regexp_replace(out, rf"\b{spelling}\b", usual)
-    return F.regexp_replace(out, r"^(this work is|this is) ", "")
+def known_licences(spark: SparkSession) -> DataFrame:
+    """(canonical, licence, commercial_use, relicensing) of every known text."""
+    rows = set()
+    for name, commercial, free, texts in KNOWN:
+        for text in _variants(name, texts):
+            words, _, reserved = canonical_words(text)
+            canonical = " ".join(words[_after_subject(words, 0):]) or (_RESERVED if reserved else "")
+            rows.add((canonical, name, commercial, free))
+    return spark.createDataFrame(sorted(rows), "canonical string, licence string, commercial_use boolean, relicensing boolean")
 
 
-def known_licences(spark: SparkSession) -> DataFrame:
-    """(digest, licence, commercial_use, relicensing) of every known text."""
-    rows = [(text, name, commercial, free) for name, commercial, free, texts in KNOWN for text in texts]
-    known = spark.createDataFrame(rows, "text string, licence string, commercial_use boolean, relicensing boolean")
-    return known.select(F.sha2(canonical_text("text"), 256).alias("digest"),
-                        "licence", "commercial_use", "relicensing").distinct()
+def statements(text: str, known: dict):
+    """(terms, whole text or not) of each known text that fills some of the text's lines.
+
+    ``known`` has lists of (words, terms) by their first words.
+    """
+    words, bounds, reserved = canonical_words(text)
+    ends, full = set(bounds), []
+    for line in bounds[:-1]:
+        for start in {line, _after_subject(words, line)}:
+            for wanted, terms in known.get(tuple(words[start:start + _OPENING]), ()):
+                end = start + len(wanted)
+                if end in ends and words[start:end] == wanted:
+                    yield terms, line == 0 and end == len(words)
+                    if len(wanted) >= _FULL:
+                        full.append((start, end))
+    # The copyright notice above or inside a licence's full text reserves only what that doesn't grant.
+    if any(not any(start <= place < end for start, end in full) for place in reserved):
+        for _, terms in known.get(tuple(_RESERVED.split()), ()):
+            yield terms, not words
 
 
 def licence_scan(docs: DataFrame, known: DataFrame, carry=("doc_id",), text: str = "text") -> DataFrame:
     """The known licences that documents consist of or state.
 
-    Candidates are a document's whole text, its paragraphs and its lines. The canonical text of a
-    candidate has to equal a known one entirely, so a mention within other prose is no statement.
+    A known text has to fill one or more whole lines, wherever these are broken, so a licence above
+    other text is found, and a mention within other prose is no statement.
     Returns one row per document and licence: ``document`` (a struct of the carried columns),
     licence, commercial_use, relicensing, and whole_text (the document is nothing but the licence).
     Documents without a licence, and null or empty texts, give no row; rows with equal carried
     columns count once. ``known`` has the columns of ``known_licences``; its texts hold a ``CUE``.
     """
+    by_opening = {}
+    for r in known.collect():
+        words = r.canonical.split()
+        by_opening.setdefault(tuple(words[:_OPENING]), []).append((words, (r.licence, r.commercial_use, r.relicensing)))
+    sent = docs.sparkSession.sparkContext.broadcast(by_opening)
+
+    def scan(batches):
+        for batch in batches:
+            found = [(i, *terms, whole) for i, value in enumerate(batch.column("text").to_pylist())
+                     for terms, whole in statements(value, sent.value)]
+            if found:
+                row, licence, commercial, free, whole = zip(*found)
+                yield pa.RecordBatch.from_pydict({
+                    "document": batch.column("document").take(pa.array(row)), "licence": pa.array(licence, pa.string()),
+                    "commercial_use": pa.array(commercial, pa.bool_()), "relicensing": pa.array(free, pa.bool_()),
+                    "whole_text": pa.array(whole, pa.bool_())})
+
     rows = docs.where(F.col(text).rlike(CUE)).select(struct_of(docs, carry).alias("document"), F.col(text).alias("text"))
-    parts = F.array_distinct(F.concat(F.array("text"), F.split("text", r"\n\s*\n"), F.split("text", r"\n")))
-    candidates = rows.select("document", "text", F.explode(F.filter(parts, lambda p: p.rlike(CUE))).alias("candidate"))
-    digests = candidates.select("document", (F.col("candidate") == F.col("text")).alias("whole_text"),
-                                F.sha2(canonical_text("candidate"), 256).alias("digest"))
-    return digests.join(known, "digest").groupBy("document", "licence", "commercial_use", "relicensing").agg(
-        F.max("whole_text").alias("whole_text"))
+    kind = rows.schema["document"].dataType.simpleString()
+    return rows.mapInArrow(
+        scan, f"document {kind}, licence string, commercial_use boolean, relicensing boolean, whole_text boolean"
+    ).groupBy("document", "licence", "commercial_use", "relicensing").agg(F.max("whole_text").alias("whole_text"))

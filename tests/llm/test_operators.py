@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstream.llm import language, queries, toxicity
+from reelstream.llm import language, licences, queries, toxicity
 from reelstream.llm.cutting_stock import packing_plan
 from reelstream.llm.decontaminate import contamination, words_of
 from reelstream.llm.jaccard import near_duplicates
@@ -183,6 +183,21 @@ def test_licences_are_found_in_their_variants(spark):
     assert sorted((r.document.doc_id, r.licence, r.whole_text) for r in found) == [(1, "MIT", True), (2, "GPL-3.0", False)]
 
 
+def test_full_licences_are_found_alone_and_above_other_text(spark):
+    # Made-up documents around licence texts.
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    full = {name: open(os.path.join(folder, f"{file}.txt"), encoding="utf-8").read() for name, file in licences.FULL_TEXTS.items()}
+    mit = KNOWN[0][3][3].replace("<year> <holder>", "2020 A. Uthor. All rights reserved.")
+    bsd = full["BSD-3-Clause"].replace("the University", "Some\nCompany").replace("THE REGENTS", "SOME COMPANY")
+    rows = [*full.items(), ("mit", f"{mit}\n\nimport os\n"), ("bsd", f"A title\n\n{bsd}\n\nMore text."),
+            ("reserved", "Some prose.\nAll rights reserved.\nMore."), ("prose", "He said all rights reserved to him were gone.")]
+    found = licence_scan(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()
+    assert sorted((r.document.doc_id, r.licence, r.whole_text) for r in found) == sorted([
+        *((name, name, True) for name in full), ("mit", "MIT", False), ("bsd", "BSD-3-Clause", False),
+        ("reserved", "All rights reserved", False)])
+    assert all(re.search(licences.CUE, r.canonical) for r in known_licences(spark).collect())
+
+
 def test_models_hold_on_held_out_rows(spark, docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
