@@ -12,26 +12,41 @@ from reelstream.llm.texts import mix, struct_of
 
 # A sentence ends after closing punctuation or a line break, with the white space that follows.
 _SENTENCE = re.compile(r"[^.!?\n]*+[.!?\n]+\s*|[^.!?\n]+")
+# A sentence of more words than _LONG is cut after every _PIECE words.
+_LONG, _PIECE = 50, 25
+_WORDS = re.compile(rf"\s*+(?:\S++\s*+){{1,{_PIECE}}}+")
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def sentences(text: str) -> list:
-    """The text cut into sentences; joined, they give the text back."""
-    return [m.group() for m in _SENTENCE.finditer(text) if m.group()]
+    """The text cut into sentences, and very long ones into pieces; joined, they give the text back."""
+    out = []
+    for m in _SENTENCE.finditer(text):
+        sentence = m.group()
+        # So few characters can't hold more words.
+        if len(sentence) > 2 * _LONG and len(sentence.split()) > _LONG:
+            out += _WORDS.findall(sentence)
+        else:
+            out.append(sentence)
+    return out
 
 
 def sentence_runs(text: str, least_sentences: int, least_words: int):
-    """(hashes, first, end) of the run that starts at each sentence.
+    """(hashes, first, end) of the runs that start at each sentence and that end with each.
 
     A run is as short as it can be with ``least_sentences`` sentences and ``least_words`` words, so
-    the same passage gives the same runs wherever it stands. White space around sentences is ignored.
+    the same passage gives the same runs wherever it stands. Runs from both sides reach each of its
+    sentences without text before or behind it. White space around sentences is ignored.
     """
     parts = sentences(text)
-    words = np.cumsum([0, *(p.count(" ") + 1 for p in parts)])
+    words = np.cumsum([0, *(len(p.split()) for p in parts)])
     hashes = np.array([xxhash.xxh3_64_intdigest(p.strip()) for p in parts], np.uint64)
-    first = np.arange(len(parts))
-    end = np.maximum(np.searchsorted(words, words[:-1] + least_words), first + least_sentences)
-    first, end = first[end <= len(parts)], end[end <= len(parts)]
+    place = np.arange(len(parts))
+    end = np.maximum(np.searchsorted(words, words[:-1] + least_words), place + least_sentences)
+    first = np.minimum(np.searchsorted(words, words[1:] - least_words, side="right") - 1, place + 1 - least_sentences)
+    forward, backward = end <= len(parts), first >= 0
+    spans = np.unique(np.concatenate([(place[forward] << 32) | end[forward], (first[backward] << 32) | (place[backward] + 1)]))
+    first, end = spans >> 32, spans & 0xFFFFFFFF
     if not len(first):
         return np.zeros(0, np.uint64), first, end
     # A run's hash is a polynomial over its sentences: a difference of suffix sums.

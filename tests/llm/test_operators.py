@@ -174,6 +174,15 @@ def test_repeated_passages_stay_once(spark):
     assert remove_repeated_spans(df.where("false")).count() == 0
 
 
+def test_repeated_passages_go_to_their_last_sentence(spark):
+    # Made-up passages: one that ends in short sentences, and one that is a single sentence of 60 words.
+    short = "The old mill stood by the river for very many years before anyone came. It burned down. Nobody cared."
+    long = " ".join(f"word{i}" for i in range(60)) + "."
+    rows = [(i, f"Start {i} is here. {passage} End {i} of all this.") for i, passage in enumerate((short, short, long, long))]
+    got = {r.document.doc_id: r.clean_text for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {0: rows[0][1], 1: "Start 1 is here. End 1 of all this.", 2: rows[2][1], 3: "Start 3 is here. End 3 of all this."}
+
+
 def test_licences_are_found_in_their_variants(spark):
     # Made-up documents around licence texts.
     mit = KNOWN[0][3][3].replace("<year> <holder>", "2020 A. Uthor").replace("Permission is", "PERMISSION  is")
