@@ -15,6 +15,8 @@ HEADS = (4, 5, 6)
 WIDTHS = (1, 2, 3)
 # The score at which a text counts as toxic; scores are calibrated so that it fits every language.
 THRESHOLD = 0.3
+# Equal steps of the raw score in which labelled texts are counted.
+_BINS = 1000
 # Words of a text that are looked at together.
 _BLOCK = 1 << 14
 
@@ -92,27 +94,36 @@ class ToxicityModel:
                     f[j, :, k] -= 0.1 * step * word
 
 
-def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
-    """The middle of the bounds whose F1 is within a hundredth of the best, which few single texts can shift."""
-    order = np.argsort(-scores)
-    hits = np.cumsum(labels[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + max(1, labels.sum()))
+def _threshold(counts: np.ndarray) -> float:
+    """The middle of the bounds whose F1 is within a hundredth of the best, which few single texts can shift.
+
+    ``counts`` has the number of other and of toxic texts in each bin of the raw score.
+    """
+    others, hits = np.cumsum(counts[:, ::-1], axis=1)
+    f1 = 2 * hits / np.maximum(1, others + hits + hits[-1])
     good = np.flatnonzero(f1 >= f1.max() - 0.01)
-    below = scores[order[good[-1] + 1]] if good[-1] + 1 < len(order) else 0.0
-    return float(np.clip((scores[order[good[0]]] + below) / 2, 0.01, 0.99))
+    return float(np.clip(1 - (good[0] + good[-1] + 2) / 2 / _BINS, 0.01, 0.99))
+
 
+def thresholds(counts: dict) -> dict:
+    """A threshold for all texts (None) and for each language, from its counts by label and bin."""
+    every = sum(counts.values(), np.zeros((2, _BINS), np.int64))
+    if not every[1].any():
+        return {}
+    # A language with few toxic texts keeps the common threshold.
+    return {None: _threshold(every)} | {
+        name: _threshold(own) for name, own in counts.items() if name is not None and own[1].sum() >= 10}
 
-def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int = 4, epochs: int = 8,
-        seed: int = 1) -> ToxicityModel:
-    """Trains on bucket arrays, then sets a threshold for each language on a held-back fifth.
+
+def fit(texts: list, labels: np.ndarray, dims: int = 8, filters: int = 4, epochs: int = 8, seed: int = 1):
+    """A model trained on four fifths of the bucket arrays, and the places of these; it has no thresholds yet.
 
     The first embedding component starts as the bucket's evidence for toxicity: the log odds of
     toxic and other texts that hold it. Training then starts from words that matter.
     """
     model = ToxicityModel(dims, filters, seed)
     rng = np.random.default_rng(seed)
-    order = rng.permutation(len(texts))
-    held, train = order[:len(texts) // 5], order[len(texts) // 5:]
+    train = rng.permutation(len(texts))[len(texts) // 5:]
     seen = np.zeros((2, 1 << BITS), np.float32)
     for i in train:
         seen[labels[i], np.unique(texts[i])] += 1
@@ -124,21 +135,15 @@ def fit(texts: list, labels: np.ndarray, languages, dims: int = 8, filters: int
     for epoch in range(epochs):
         for i in rng.permutation(train):
             model.learn(texts[i], int(labels[i]), 0.2 * (1 - epoch / epochs))
-    scores = np.array([model.raw_score(texts[i]) for i in held])
-    if len(held) and labels[held].any():
-        model.thresholds[None] = _threshold(scores, labels[held])
-        for name in set(languages[held]) - {None}:
-            own = languages[held] == name
-            # A language with few toxic texts keeps the common threshold.
-            if labels[held][own].sum() >= 10:
-                model.thresholds[name] = _threshold(scores[own], labels[held][own])
-    return model
+    return model, train
 
 
 def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic",
           lang: str = "lang", sample_rows: int = 6000) -> ToxicityModel:
-    """A model fitted to about ``sample_rows`` labelled rows, chosen by a hash of the id.
+    """A model fitted to four fifths of about ``sample_rows`` labelled rows, chosen by a hash of the id.
 
+    The thresholds come from all other labelled rows, however many there are: these are scored in
+    place and counted by language, label and score.
     The chosen labels are few by construction and are broadcast to the texts, which aren't shuffled.
     Languages come from a language model fitted to about 1000 of these texts, both here and when scoring.
     Rows without a label or text are left out; without any labelled row, every score is low.
@@ -147,23 +152,42 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
         for batch in batches:
             values = batch.column("text").to_pylist()
             yield pa.RecordBatch.from_pydict({
-                "label": batch.column("label"), "buckets": pa.array([word_buckets(v).tobytes() for v in values], pa.binary()),
-                "language": pa.array([languages and languages.likeliest(v) for v in values], pa.string())})
+                "id": batch.column("id"), "label": batch.column("label"), "buckets": pa.array([word_buckets(v).tobytes() for v in values], pa.binary())})
+
+    def score(batches):
+        for batch in batches:
+            values = batch.column("text").to_pylist()
+            bins = [min(_BINS - 1, int(sent.value.raw_score(word_buckets(v)) * _BINS)) for v in values]
+            own = [sent.value.languages and sent.value.languages.likeliest(v) for v in values]
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id"), "bin": pa.array(bins, pa.int32()), "language": pa.array(own, pa.string())})
 
     known = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).select(id, F.col(label).cast("int").alias("label"))
-    chosen = hash_sample(known.dropDuplicates([id]), id, sample_rows)
+    known = known.dropDuplicates([id]).withColumnRenamed(id, "id")
+    chosen = hash_sample(known, "id", sample_rows)
     rows = kept(docs.where(F.col(text).isNotNull()).select(
         F.col(id).alias("id"), F.col(text).alias("text"), F.col(lang).alias("language")).join(
-            F.broadcast(chosen.withColumnRenamed(id, "id")), "id"), "labelled-texts")
+            F.broadcast(chosen), "id"), "labelled-texts")
+    kind = rows.schema["id"].dataType.simpleString()
     languages = language.train(rows, "id", "text", "language", sample_rows=1000)
-    found = [(r.label, r.language, np.frombuffer(r.buckets, np.uint16).reshape(-1, 1 + len(HEADS)))
-             for r in rows.select("label", F.col("text").cast("binary").alias("text")).mapInArrow(
-                 encode, "label int, buckets binary, language string").toLocalIterator()]
+    found = [(r.id, r.label, np.frombuffer(r.buckets, np.uint16).reshape(-1, 1 + len(HEADS)))
+             for r in rows.select("id", "label", F.col("text").cast("binary").alias("text")).mapInArrow(
+                 encode, f"id {kind}, label int, buckets binary").toLocalIterator()]
     if not found:
         return ToxicityModel(8, 4, 1)
-    toxic, guessed, texts = zip(*found)
-    model = fit(list(texts), np.array(toxic), np.array(guessed, object))
+    ids, toxic, texts = zip(*found)
+    model, fitted = fit(list(texts), np.array(toxic))
     model.languages = languages
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+    # Texts are scored where they lie; only scores meet the labels.
+    scored = docs.where(F.col(text).isNotNull()).select(F.col(id).alias("id"), F.col(text).cast("binary").alias("text")).mapInArrow(
+        score, f"id {kind}, bin int, language string")
+    seen = docs.sparkSession.createDataFrame([(ids[i],) for i in fitted], f"id {kind}")
+    unseen = known.join(F.broadcast(seen), "id", "left_anti")
+    counts = {}
+    for r in scored.join(unseen, "id").groupBy("language", "label", "bin").count().toLocalIterator():
+        counts.setdefault(r.language, np.zeros((2, _BINS), np.int64))[r.label, r.bin] += r["count"]
+    model.thresholds = thresholds(counts)
     return model
 
 

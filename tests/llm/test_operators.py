@@ -207,6 +207,16 @@ def test_full_licences_are_found_alone_and_above_other_text(spark):
     assert all(re.search(licences.CUE, r.canonical) for r in known_licences(spark).collect())
 
 
+def test_every_language_with_labels_has_a_toxicity_threshold(spark):
+    # Made-up texts in two languages; one in five is toxic. Few of them are fitted on.
+    words = {"en": "the house and the garden of my friend were green", "es": "la casa y el jardín de mi amigo eran verdes"}
+    rows = [(i, f"{words[lang]} {i} {'badword' if i % 5 == 0 else 'flower'}", lang, int(i % 5 == 0))
+            for i in range(400) for lang in [("en", "es")[i // 5 % 2]]]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string, toxic int")
+    model = toxicity.train(df.drop("toxic"), df.select("doc_id", "toxic"), sample_rows=100)
+    assert set(model.thresholds) == {None, "en", "es"}
+
+
 def test_models_hold_on_held_out_rows(spark, docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     truth = spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang")
