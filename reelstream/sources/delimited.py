@@ -13,6 +13,8 @@ all tasks.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelstream.session import fresh_path
+
 DEFAULT_DROP_ROOT = "/data/incoming"
 
 
@@ -139,12 +141,30 @@ def read_drop_folder(spark: SparkSession, directory: str) -> DataFrame:
     """Numbered lines of a folder's ``*.tsv`` files, the way a producer selects them.
 
     Only files directly in the folder are read (no recursion) and the suffix match is
-    case-sensitive. Spark's file listing skips names starting with '_' or '.'. A file that
-    cannot be read is skipped, and Spark logs it, instead of failing the whole load.
+    case-sensitive. Spark's readers hide most names that start with '_' or '.'; such files are
+    copied to the shared folder under plain names and keep their own path in the result.
+    A file that cannot be read to its end fails the load.
     """
-    raw = spark.read.option("pathGlobFilter", "*.tsv").option("recursiveFileLookup", "false").option(
-        "ignoreCorruptFiles", "true")
-    return _numbered(raw.text(directory))
+    reader = spark.read.option("pathGlobFilter", "*.tsv").option("recursiveFileLookup", "false").option(
+        "ignoreCorruptFiles", "false")
+    lines = _numbered(reader.text(directory))
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(directory)
+    fs = root.getFileSystem(conf)
+    hides = jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
+    hidden = [st.getPath() for st in fs.listStatus(root)
+              if st.isFile() and st.getPath().getName().endswith(".tsv") and hides(st.getPath().getName())]
+    if not hidden:
+        return lines
+    folder = jvm.org.apache.hadoop.fs.Path(fresh_path(spark, "hidden-files"))
+    shared = folder.getFileSystem(conf)
+    for i, path in enumerate(hidden):
+        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, path, shared, jvm.org.apache.hadoop.fs.Path(folder, f"{i}.tsv"), False, conf)
+    # Written like the paths that Spark gives for other files.
+    own = [jvm.org.apache.hadoop.fs.Path(path.toString()).toUri().toString() for path in hidden]
+    names = spark.createDataFrame([(f"{i}.tsv", path) for i, path in enumerate(own)], "name string, own string")
+    copies = _numbered(reader.text(folder.toString())).withColumn("name", file_name(F.col("path")))
+    return lines.unionByName(copies.join(names, "name").select(F.col("own").alias("path"), "line_no", "line"))
 
 
 def read_tsv(spark: SparkSession, paths, schema=None) -> DataFrame:

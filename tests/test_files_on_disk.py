@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from reelstream.operators.delimited import pack_envelopes
 from reelstream.sources.delimited import read_drop_folder, read_lines, read_tsv
 
@@ -55,6 +57,27 @@ def test_drop_folder_selection_and_landed_records(spark, tmp_path):
     assert {os.path.basename(r.path) for r in lines.collect()} == {"a.tsv"}
 
 
+def test_drop_folder_reads_names_that_spark_hides(spark, tmp_path):
+    # Made-up files, of which Spark's own listing shows only a.tsv and _c=1.tsv.
+    names = ["a.tsv", "_b.tsv", "_c=1.tsv", ".d.tsv"]
+    folder = tmp_path / "drop 1"
+    folder.mkdir()
+    for name in names:
+        (folder / name).write_text(f"tconst\n{name}\n")
+    rows = read_drop_folder(spark, str(folder)).collect()
+    assert sorted((os.path.basename(r.path), r.line_no, r.line) for r in rows) == sorted(
+        row for name in names for row in ((name, 1, "tconst"), (name, 2, name)))
+    assert len({os.path.dirname(r.path) for r in rows}) == 1
+
+
+def test_broken_drop_file_fails_the_load(spark, tmp_path):
+    # A made-up file whose content no longer fits its checksum.
+    (tmp_path / "a.tsv").write_text("tconst\ntt0000001\n")
+    (tmp_path / ".a.tsv.crc").write_bytes(b"crc\0\0\0\x02\0" + b"\0" * 4)
+    with pytest.raises(Exception, match="(?i)checksum"):
+        read_drop_folder(spark, str(tmp_path)).collect()
+
+
 def test_landing_round_trip(spark, tmp_path):
     from reelstream.schemas import MESSAGE_SCHEMA, RATING_COLUMNS
     from reelstream.streaming.landing import landed_index, read_landed_records, start_landing
