@@ -2,6 +2,11 @@
 
 import numpy as np
 
+# An exchange of patterns divides by its pivot; smaller ones would blow up rounding errors.
+PIVOT = 1e-4
+# Exchanges between two fresh inversions, so that rounding errors can't build up.
+REFRESH = 50
+
 
 def _knapsack(values: np.ndarray, lengths: np.ndarray, capacity: int) -> np.ndarray:
     """best[c]: the highest total value of pieces, each used any number of times, within length c."""
@@ -38,10 +43,12 @@ def linear_program(lengths: np.ndarray, demand: np.ndarray, capacity: int, toler
     knapsack program then finds patterns that the present prices undervalue. Prices are drawn towards the lengths' shares of a
     sequence, their values when nothing is wasted, which keeps the search from swinging; the pull
     weakens whenever a round gains little. The search ends when less than ``tolerance`` is wasted, or
-    when rounds at the true prices gain little too.
+    when rounds at the true prices gain little too. It also ends when rounding errors have spoilt the
+    latest patterns; it then returns the ones before them, which serve all demand as well.
     """
     patterns, use = _first_patterns(lengths, demand, capacity)
     inverse = np.linalg.inv(patterns)
+    sound, exchanges = (patterns.copy(), use), 0
     share = lengths / capacity
     pull = 0.9
     while use.sum() > (1 + tolerance) * (share @ demand):
@@ -56,21 +63,46 @@ def linear_program(lengths: np.ndarray, demand: np.ndarray, capacity: int, toler
             direction = inverse @ column
             if direction.sum() <= 1 + 1e-7:  # it costs as much as the patterns it would replace
                 continue
-            open_ = direction > 1e-7
+            open_ = direction > PIVOT
+            if not open_.any():
+                continue
             ratio = np.where(open_, use / np.where(open_, direction, 1), np.inf)
-            out = int(ratio.argmin())
+            # Of the patterns that run out first, the one with the largest pivot leaves.
+            out = int(np.where(ratio <= ratio.min() + 1e-9, direction, -np.inf).argmax())
             use = np.maximum(use - ratio[out] * direction, 0)
             use[out] = ratio[out]
             row = inverse[out] / direction[out]
             inverse -= np.outer(direction, row)
             inverse[out] = row
             patterns[:, out] = column
+            exchanges += 1
+            if exchanges % REFRESH == 0:
+                fresh = _inverted(patterns, demand)
+                if fresh is None:
+                    return sound
+                inverse, use = fresh
+                sound = patterns.copy(), use
+        fresh = _inverted(patterns, demand)
+        if fresh is None:
+            return sound
+        inverse, use = fresh
+        sound = patterns.copy(), use
         if use.sum() > (1 - tolerance / 10) * before:
             if pull < 0.01:
                 break
             pull /= 3
+    return sound
+
+
+def _inverted(patterns: np.ndarray, demand: np.ndarray):
+    """The inverse of the patterns and the use of each that meets the demand; None if rounding prevents it."""
+    try:
         inverse = np.linalg.inv(patterns)
-    return patterns, use
+    except np.linalg.LinAlgError:
+        return None
+    use = inverse @ demand
+    served = np.allclose(patterns @ use, demand, rtol=1e-6, atol=1e-6 * max(1, demand.max()))
+    return (inverse, np.maximum(use, 0)) if served and use.min() > -1e-3 * max(1, use.max()) else None
 
 
 def _fullest(lengths: np.ndarray, left: np.ndarray, capacity: int) -> np.ndarray:

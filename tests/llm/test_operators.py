@@ -16,7 +16,7 @@ from reelstream.llm.cutting_stock import packing_plan
 from reelstream.llm.decontaminate import contamination, words_of
 from reelstream.llm.jaccard import near_duplicates
 from reelstream.llm.licences import KNOWN, known_licences, licence_scan
-from reelstream.llm.packing import pack
+from reelstream.llm.packing import length_classes, pack
 from reelstream.llm.shards import shuffled_shards
 from reelstream.llm.spans import remove_repeated_spans, sentences
 from reelstream.llm.token_counts import token_counts
@@ -82,6 +82,20 @@ def test_packing_plan_meets_the_demand():
     assert packing_plan([], [], 10) == []
 
 
+@pytest.mark.parametrize("pieces", [200, 800, 3000, 20_000])
+def test_packing_plan_holds_for_any_histogram(pieces):
+    classes = length_classes(2048)
+    for seed in range(40):
+        rng = np.random.default_rng(seed)
+        # Made-up lengths: even, skewed, and with many equal ones.
+        lengths = [rng.integers(1, 2049, pieces), np.clip(rng.lognormal(5, 1.2, pieces), 1, 2048).astype(int),
+                   np.where(rng.random(pieces) < 0.3, 1024, rng.integers(1, 1500, pieces))][seed % 3]
+        demand = np.bincount(np.searchsorted(classes, lengths), minlength=len(classes))
+        held = np.flatnonzero(demand)
+        plan = packing_plan(classes[held], demand[held], 2048)
+        assert (sum(c * n for c, n in plan) == demand[held]).all() and all(c @ classes[held] <= 2048 for c, _ in plan)
+
+
 def test_contamination_equals_brute_force(spark, docs, texts, odd_dir, empty):
     benchmark = spark.read.parquet(os.path.join(odd_dir, "benchmark.parquet"))
     # Made-up items: a short one, one without words, one without an id.
