@@ -2,10 +2,9 @@
 
 A message value is UTF-8 JSON. A well-formed one is an envelope
 ``{"batch_size": n, "records": [record, ...]}``; producers with batching off send the bare
-record instead. Two decoders are used: ``from_json`` with a fixed record schema for the
-hot path (one row per record), and Spark's VARIANT type where the JSON type of a field
-matters (routing, auditing, quarantine), since ``from_json`` turns numbers into text and
-cannot tell an absent key from a null one.
+record instead. One rule says what counts as a message for decoding, routing and checks
+alike: the value is one JSON object and nothing else, and of repeated keys the last one
+counts. Values are parsed straight to the few fields that a job needs.
 """
 
 from pyspark.sql import Column
@@ -19,23 +18,27 @@ REJECTED_ROUTE = "rejected"
 UNKNOWN_ROUTE = "unknown_file.json"
 _INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
 
+# Follows each value inside an array, so that text behind a value's end breaks the array.
+_END = "end_of_message"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def value_text(value: Column = None) -> Column:
     """The message value as text."""
     return (value if value is not None else F.col("value")).cast("string")
 
 
-# Follows each value inside an array, so that text behind a value's end breaks the array.
-_END = "end_of_message"
-_STRICT = {"allowSingleQuotes": "false"}
-
-
-def _whole_value(text: Column, fields: str = "") -> Column:
+def _whole_value(text: Column, fields: str) -> Column:
     """The fields of a value that is one UTF-8 JSON object and nothing else; NULL for any other value."""
     around = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
-    parsed = F.from_json(around, f"array<struct<{fields}{_END}: boolean>>", _STRICT)
-    whole = F.is_valid_utf8(text) & text.rlike(r"^\s*\{") & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END]
-    return F.when(whole, F.get(parsed, F.lit(0)))
+    parsed = F.from_json(around, f"array<struct<{fields}, {_END}: boolean>>", _STRICT)
+    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END],
+                  F.get(parsed, F.lit(0)))
+
+
+def _elements(text: Column) -> Column:
+    """The elements of ``records`` as text, whatever their JSON types."""
+    return _whole_value(text, "records: array<string>")["records"]
 
 
 def decoded_records(fields, value: Column = None) -> Column:
@@ -44,67 +47,67 @@ def decoded_records(fields, value: Column = None) -> Column:
     Elements that are not objects give NULL fields. NULL when the value is not a JSON object, is
     truncated or followed by other text, or has no array.
     """
-    records = _whole_value(value_text(value), "records: array<string>, ")["records"]
-    return F.transform(records, lambda r: F.from_json(r, record_struct(fields), _STRICT))
+    text, record = value_text(value), record_struct(fields)
+    typed = _whole_value(text, f"records: array<{record.simpleString()}>")["records"]
+    # Only an array with an element that isn't an object needs the slower way.
+    return F.coalesce(typed, F.transform(_elements(text), lambda r: F.from_json(r, record, _STRICT)))
 
 
-def as_variant(value: Column = None) -> Column:
-    """The value parsed to VARIANT; NULL unless it is one UTF-8 JSON object and nothing else."""
-    text = value_text(value)
-    return F.when(_whole_value(text).isNotNull(), F.try_parse_json(text))
-
-
-def is_json_object(v: Column, value: Column = None) -> Column:
-    """True for values that parse to a JSON object (not an array or scalar)."""
-    return v.isNotNull() & value_text(value).rlike(r"^\s*\{")
+def message_fields(value: Column = None) -> Column:
+    """What routing and checks need of a message: a struct, NULL unless the value is a JSON object.
 
-
-def records_array(v: Column) -> Column:
-    """The ``records`` field as an array of variants when it is a JSON array, else NULL."""
-    return F.try_variant_get(v, "$.records", "array<variant>")
+    ``records`` holds the key and source file of each record, with their JSON types: a field is
+    NULL if its key is absent and a variant null if the JSON holds null. It is NULL when the
+    message has no array ``records`` or one with other elements than objects and nulls; then
+    ``elements`` holds that array's elements as text and ``keys`` the message's own keys.
+    """
+    text = value_text(value)
+    known = _whole_value(
+        text, "batch_size: variant, records: array<struct<tconst: variant, source_file: variant>>")
+    odd = known["records"].isNull()
+    return F.when(known.isNotNull(), F.struct(
+        known["batch_size"].alias("batch_size"), known["records"].alias("records"),
+        F.when(odd, _elements(text)).alias("elements"), F.when(odd, F.json_object_keys(text)).alias("keys")))
 
 
-def variant_at(v: Column, path: str) -> Column:
-    """The JSON value at ``path`` as a VARIANT: SQL NULL when the key is absent, a variant
-    null when the JSON holds null."""
-    return F.variant_get(v, path, "variant")
+def record_count(message: Column) -> Column:
+    """Length of the ``records`` array, NULL when the message has none."""
+    n = F.when(message["records"].isNotNull(), F.size(message["records"])).when(
+        message["elements"].isNotNull(), F.size(message["elements"]))
+    return n.cast("int")
 
 
-def _json_type(v: Column, path: str) -> Column:
-    return F.schema_of_variant(variant_at(v, path))
+def first_source(message: Column) -> Column:
+    """The first record's ``source_file`` with its JSON type, inside a struct that is NULL unless
+    the first record is an object."""
+    element = F.get(message["elements"], F.lit(0))
+    odd = F.when(element.startswith("{"), F.from_json(element, "source_file variant", _STRICT)["source_file"])
+    first = F.get(message["records"], F.lit(0))
+    return F.when(first.isNotNull(), F.struct(first["source_file"].alias("source_file"))).when(
+        element.startswith("{"), F.struct(odd.alias("source_file")))
 
 
-def first_record_is_object(v: Column) -> Column:
-    return _json_type(v, "$.records[0]").startswith("OBJECT")
+def source_path(message: Column) -> Column:
+    """The first record's ``source_file`` when it is a string, else NULL."""
+    source = first_source(message)["source_file"]
+    return F.when(F.schema_of_variant(source) == "STRING", F.variant_get(source, "$", "string"))
 
 
-def route_of(v: Column, value: Column = None, unroutable=None) -> Column:
+def route_of(message: Column, unroutable=None) -> Column:
     """Landing route of an envelope, decided by its first record's ``source_file``.
 
     The base name after the last '/' plus '.json' when it is a string,
     ``unknown_file.json`` when the key is absent, and ``unroutable`` otherwise.
     """
-    sf = variant_at(v, "$.records[0].source_file")
-    sf_text = F.try_variant_get(v, "$.records[0].source_file", "string")
-    routable = is_json_object(v, value) & (F.size(records_array(v)) > 0) & first_record_is_object(v)
-    unroutable = F.lit(unroutable).cast("string")
+    first, path = first_source(message), source_path(message)
     return (
-        F.when(~F.coalesce(routable, F.lit(False)), unroutable)
-        .when(sf.isNull(), F.lit(UNKNOWN_ROUTE))
-        .when(F.schema_of_variant(sf) == "STRING", F.concat(F.substring_index(sf_text, "/", -1), F.lit(".json")))
-        .otherwise(unroutable)
+        F.when(path.isNotNull(), F.concat(F.substring_index(path, "/", -1), F.lit(".json")))
+        .when(first.isNotNull() & first["source_file"].isNull(), F.lit(UNKNOWN_ROUTE))
+        .otherwise(F.lit(unroutable).cast("string"))
     )
 
 
-def source_folder_of(v: Column) -> Column:
-    """Folder part of the first record's ``source_file``: the text before the last '/'."""
-    sf_text = F.try_variant_get(v, "$.records[0].source_file", "string")
-    return F.regexp_extract(sf_text, r"(?s)^(.*)/[^/]*$", 1)
-
-
-def declared_batch_size(v: Column) -> Column:
+def declared_batch_size(message: Column) -> Column:
     """``batch_size`` when it is a JSON integer within 32 bits, else NULL."""
-    return F.when(
-        _json_type(v, "$.batch_size").isin(_INTEGER_TYPES),
-        F.try_variant_get(v, "$.batch_size", "int"),
-    )
+    size = message["batch_size"]
+    return F.when(F.schema_of_variant(size).isin(_INTEGER_TYPES), F.try_variant_get(size, "$", "int"))

@@ -5,14 +5,12 @@ from pyspark.sql import functions as F
 
 from reelstream.functions.messages import (
     REJECTED_ROUTE,
-    as_variant,
     declared_batch_size,
     decoded_records,
-    is_json_object,
-    records_array,
+    message_fields,
+    record_count,
     route_of,
-    source_folder_of,
-    variant_at,
+    source_path,
 )
 from reelstream.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 
@@ -21,10 +19,9 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 def with_route(messages: DataFrame, unroutable=REJECTED_ROUTE) -> DataFrame:
     """Adds ``route`` and ``n_records`` (length of a records array, else NULL)."""
-    v = as_variant()
-    return messages.withColumn("_v", v).withColumn("route", route_of(F.col("_v"), unroutable=unroutable)).withColumn(
-        "n_records", F.when(is_json_object(F.col("_v")), F.size(records_array(F.col("_v")))).cast("int")
-    ).drop("_v")
+    m = F.col("_message")
+    return messages.withColumn("_message", message_fields()).withColumn(
+        "route", route_of(m, unroutable=unroutable)).withColumn("n_records", record_count(m)).drop("_message")
 
 
 def route_key(messages: DataFrame) -> DataFrame:
@@ -40,11 +37,11 @@ def landed_route_counts(messages: DataFrame) -> DataFrame:
 
 def route_collisions(messages: DataFrame) -> DataFrame:
     """Routes fed by envelopes from two or more folders (routing keeps only the base name)."""
-    routed = with_route(messages, unroutable=None).withColumn("_v", as_variant()).where(
-        F.col("route").isNotNull()
-        & (F.schema_of_variant(variant_at(F.col("_v"), "$.records[0].source_file")) == "STRING")
-    ).select("route", source_folder_of(F.col("_v")).alias("folder")).distinct()
-    return routed.groupBy("route").agg(
+    m = F.col("_message")
+    routed = messages.select(message_fields().alias("_message")).select(route_of(m).alias("route"), source_path(m).alias("path"))
+    folders = routed.where(F.col("path").isNotNull()).select(
+        "route", F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("folder")).distinct()
+    return folders.groupBy("route").agg(
         F.count(F.lit(1)).cast("int").alias("n_folders"),
         F.array_sort(F.collect_list("folder")).alias("folders"),
     ).where(F.col("n_folders") >= 2)
@@ -52,31 +49,29 @@ def route_collisions(messages: DataFrame) -> DataFrame:
 
 def envelope_size_audit(messages: DataFrame) -> DataFrame:
     """Envelopes whose declared ``batch_size`` is missing, not an int, or not the array length."""
-    v = F.col("_v")
-    audited = messages.withColumn("_v", as_variant()).where(is_json_object(v) & records_array(v).isNotNull()).select(
-        *MESSAGE_KEY, declared_batch_size(v).alias("declared"), F.size(records_array(v)).cast("int").alias("actual"))
-    return audited.where(F.col("declared").isNull() | (F.col("declared") != F.col("actual")))
+    m = F.col("_message")
+    audited = messages.select(*MESSAGE_KEY, message_fields().alias("_message")).select(
+        *MESSAGE_KEY, declared_batch_size(m).alias("declared"), record_count(m).alias("actual"))
+    return audited.where(F.col("actual").isNotNull() & (
+        F.col("declared").isNull() | (F.col("declared") != F.col("actual"))))
 
 
-def quarantine_reason(v: Column) -> Column:
+def quarantine_reason(message: Column) -> Column:
     """The first failed check of an update message, or NULL when it passes."""
-    recs = records_array(v)
-    has_records_key = variant_at(v, "$.records").isNotNull()
-    has_tconst_key = variant_at(v, "$.tconst").isNotNull()
-    bad_element = F.exists(recs, lambda r: ~F.coalesce(F.schema_of_variant(r).startswith("OBJECT"), F.lit(False)))
-    no_key = F.exists(recs, lambda r: variant_at(r, "$.tconst").isNull() | F.is_variant_null(variant_at(r, "$.tconst")))
+    records, keys = message["records"], message["keys"]
     return (
-        F.when(~F.coalesce(is_json_object(v), F.lit(False)), F.lit("not_json"))
-        .when(~has_records_key & has_tconst_key, F.lit("bare_record"))
-        .when(recs.isNull() | (F.size(recs) == 0), F.lit("no_records"))
-        .when(bad_element, F.lit("null_record"))
-        .when(no_key, F.lit("no_key"))
+        F.when(message.isNull(), F.lit("not_json"))
+        .when(records.isNull() & ~F.array_contains(keys, "records") & F.array_contains(keys, "tconst"), F.lit("bare_record"))
+        .when(F.coalesce(record_count(message), F.lit(0)) == 0, F.lit("no_records"))
+        .when(records.isNull() | F.exists(records, lambda r: r.isNull()), F.lit("null_record"))
+        .when(F.exists(records, lambda r: r["tconst"].isNull() | F.is_variant_null(r["tconst"])), F.lit("no_key"))
     )
 
 
 def quarantine_split(messages: DataFrame):
     """(failing messages with ``reason``, passing messages unchanged)."""
-    checked = messages.withColumn("_v", as_variant()).withColumn("reason", quarantine_reason(F.col("_v"))).drop("_v")
+    checked = messages.withColumn("_message", message_fields()).withColumn(
+        "reason", quarantine_reason(F.col("_message"))).drop("_message")
     return checked.where(F.col("reason").isNotNull()), checked.where(F.col("reason").isNull()).drop("reason")
 
 

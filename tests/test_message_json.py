@@ -23,6 +23,17 @@ CASES = [
     (RECORD, [], None, "bare_record"),
     ('{"records": []}', [], None, "no_records"),
     ('{"records": "x"}', [], None, "no_records"),
+    ('{"records": [%s], "x": NaN}' % RECORD, [], None, "not_json"),
+    ('{"records": [{"tconst": "b", "averageRating": Infinity}]}', [], None, "not_json"),
+    # Of repeated keys, the last counts everywhere.
+    ('{"records": [], "records": [%s]}' % RECORD, ["b"], "x.tsv.json", None),
+    ('{"records": [{"source_file": "/a", "tconst": "a", "tconst": "b", "source_file": "/d/x.tsv"}]}', ["b"], "x.tsv.json", None),
+    ('{"records": [{"tconst": "b", "k": {"a": 1, "a": 2}, "source_file": "x.tsv"}], "k": 1, "k": 2}', ["b"], "x.tsv.json", None),
+    ('{"records": [%s, 7]}' % RECORD, ["b", None], "x.tsv.json", "null_record"),
+    ('{"records": [{"tconst": "b"}]}', ["b"], "unknown_file.json", None),
+    ('{"records": [{"tconst": "b", "source_file": 5}]}', ["b"], None, None),
+    ('{"records": [{"tconst": "b", "source_file": null}]}', ["b"], None, None),
+    ('{"records": null, "tconst": "b"}', [], None, "no_records"),
     ('"text"', [], None, "not_json"),
     ("", [], None, "not_json"),
     (None, [], None, "not_json"),
