@@ -28,12 +28,17 @@ def value_text(value: Column = None) -> Column:
     return (value if value is not None else F.col("value")).cast("string")
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)`` with the value computed a single time, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def _whole_value(text: Column, fields: str) -> Column:
     """The fields of a value that is one UTF-8 JSON object and nothing else; NULL for any other value."""
     around = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":true}}]'))
     parsed = F.from_json(around, f"array<struct<{fields}, {_END}: boolean>>", _STRICT)
-    return F.when(F.is_valid_utf8(text) & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END],
-                  F.get(parsed, F.lit(0)))
+    return once(F.when(F.is_valid_utf8(text), parsed), lambda p: F.when(
+        (F.size(p) == 2) & F.get(p, F.lit(1))[_END], F.get(p, F.lit(0))))
 
 
 def _elements(text: Column) -> Column:
@@ -64,10 +69,10 @@ def message_fields(value: Column = None) -> Column:
     text = value_text(value)
     known = _whole_value(
         text, "batch_size: variant, records: array<struct<tconst: variant, source_file: variant>>")
-    odd = known["records"].isNull()
-    return F.when(known.isNotNull(), F.struct(
-        known["batch_size"].alias("batch_size"), known["records"].alias("records"),
-        F.when(odd, _elements(text)).alias("elements"), F.when(odd, F.json_object_keys(text)).alias("keys")))
+    return once(known, lambda m: F.when(m.isNotNull(), F.struct(
+        m["batch_size"].alias("batch_size"), m["records"].alias("records"),
+        F.when(m["records"].isNull(), _elements(text)).alias("elements"),
+        F.when(m["records"].isNull(), F.json_object_keys(text)).alias("keys"))))
 
 
 def record_count(message: Column) -> Column:

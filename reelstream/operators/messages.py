@@ -8,6 +8,7 @@ from reelstream.functions.messages import (
     declared_batch_size,
     decoded_records,
     message_fields,
+    once,
     record_count,
     route_of,
     source_path,
@@ -19,9 +20,10 @@ MESSAGE_KEY = ["topic", "partition", "offset"]
 
 def with_route(messages: DataFrame, unroutable=REJECTED_ROUTE) -> DataFrame:
     """Adds ``route`` and ``n_records`` (length of a records array, else NULL)."""
-    m = F.col("_message")
-    return messages.withColumn("_message", message_fields()).withColumn(
-        "route", route_of(m, unroutable=unroutable)).withColumn("n_records", record_count(m)).drop("_message")
+    found = once(message_fields(), lambda m: F.struct(
+        route_of(m, unroutable=unroutable).alias("route"), record_count(m).alias("n_records")))
+    # A generated row, unlike a computed column, isn't parsed again for each later filter.
+    return messages.select("*", F.inline(F.array(found)))
 
 
 def route_key(messages: DataFrame) -> DataFrame:
@@ -37,9 +39,8 @@ def landed_route_counts(messages: DataFrame) -> DataFrame:
 
 def route_collisions(messages: DataFrame) -> DataFrame:
     """Routes fed by envelopes from two or more folders (routing keeps only the base name)."""
-    m = F.col("_message")
-    routed = messages.select(message_fields().alias("_message")).select(route_of(m).alias("route"), source_path(m).alias("path"))
-    folders = routed.where(F.col("path").isNotNull()).select(
+    found = once(message_fields(), lambda m: F.struct(route_of(m).alias("route"), source_path(m).alias("path")))
+    folders = messages.select(F.inline(F.array(found))).where(F.col("path").isNotNull()).select(
         "route", F.regexp_extract("path", r"(?s)^(.*)/[^/]*$", 1).alias("folder")).distinct()
     return folders.groupBy("route").agg(
         F.count(F.lit(1)).cast("int").alias("n_folders"),
@@ -49,11 +50,10 @@ def route_collisions(messages: DataFrame) -> DataFrame:
 
 def envelope_size_audit(messages: DataFrame) -> DataFrame:
     """Envelopes whose declared ``batch_size`` is missing, not an int, or not the array length."""
-    m = F.col("_message")
-    audited = messages.select(*MESSAGE_KEY, message_fields().alias("_message")).select(
-        *MESSAGE_KEY, declared_batch_size(m).alias("declared"), record_count(m).alias("actual"))
-    return audited.where(F.col("actual").isNotNull() & (
-        F.col("declared").isNull() | (F.col("declared") != F.col("actual"))))
+    sizes = once(message_fields(), lambda m: F.struct(
+        declared_batch_size(m).alias("declared"), record_count(m).alias("actual")))
+    return messages.select(*MESSAGE_KEY, F.inline(F.array(sizes))).where(
+        F.col("actual").isNotNull() & (F.col("declared").isNull() | (F.col("declared") != F.col("actual"))))
 
 
 def quarantine_reason(message: Column) -> Column:
@@ -70,8 +70,7 @@ def quarantine_reason(message: Column) -> Column:
 
 def quarantine_split(messages: DataFrame):
     """(failing messages with ``reason``, passing messages unchanged)."""
-    checked = messages.withColumn("_message", message_fields()).withColumn(
-        "reason", quarantine_reason(F.col("_message"))).drop("_message")
+    checked = messages.select("*", F.explode(F.array(once(message_fields(), quarantine_reason))).alias("reason"))
     return checked.where(F.col("reason").isNotNull()), checked.where(F.col("reason").isNull()).drop("reason")
 
 
