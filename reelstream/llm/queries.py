@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from reelstream.llm import language, toxicity
 from reelstream.llm.decontaminate import contamination
+from reelstream.llm.html_text import extract_main_text
 from reelstream.llm.jaccard import near_duplicates
+from reelstream.llm.lexical import ranked_search
 from reelstream.llm.licences import known_licences, licence_scan
 from reelstream.llm.packing import pack
-from reelstream.llm.shards import shuffled_shards
+from reelstream.llm.shards import read_shards, shuffled_shards
 from reelstream.llm.spans import remove_repeated_spans
 from reelstream.llm.token_counts import token_counts
 from reelstream.llm.topk import exact_top_k
@@ -65,7 +67,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def shuffled_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document after a uniform shuffle into eight shards of equal row counts."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    shards = spark.read.parquet(shuffled_shards(docs, n_shards=8))
+    shards = read_shards(docs, shuffled_shards(docs, n_shards=8))
     text = F.coalesce("document.text", F.lit(""))
     return shards.select(
         "document.doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
@@ -93,3 +95,13 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.train(docs.where(~_held_out()), read_table(spark, folder, "labels").where(~_held_out()))
     return toxicity.toxicity_scores(docs, model).select("document.doc_id", "score").select(
         "doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, by words."""
+    return ranked_search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=10)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, with its length in characters."""
+    return extract_main_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType
 
+from reelstream.llm.texts import struct_of
 from reelstream.session import fresh_path
 
 
@@ -18,7 +19,8 @@ def shuffled_shards(docs: DataFrame, n_shards: int, id: str = "doc_id", text: st
     bucket) and writes it. The buckets, one after another, are one random order of all rows, which is
     cut into shards whose row counts differ by one at most. Files lie in ``shard=N`` folders; ``slot``
     is the row's place in its shard, without gaps. A run with the same rows and seed gives the same
-    shards. Null ids and texts are ordinary values. Input columns arrive inside the struct
+    shards. Null ids and texts are ordinary values, a text of any length stays in one row, repeated rows
+    are all kept, and an empty table gives a folder without files. Input columns arrive inside the struct
     ``document``, so any names are safe.
     """
     spark = docs.sparkSession
@@ -43,9 +45,18 @@ def shuffled_shards(docs: DataFrame, n_shards: int, id: str = "doc_id", text: st
         return pa.table({"document": table["document"].take(pa.array(order)), "shard": pa.array(shard, pa.int32()),
                          "slot": pa.array(places - starts[shard], pa.int64())})
 
-    document = F.struct(*[docs[f"`{c}`"] for c in docs.columns])
-    rows = docs.select(document.alias("document"), bucket.alias("bucket"),
+    rows = docs.select(struct_of(docs, docs.columns).alias("document"), bucket.alias("bucket"),
                        F.xxhash64(F.lit(~seed), *[docs[f"`{c}`"] for c in docs.columns]).alias("order"))
-    schema = rows.select("document").schema.add("shard", IntegerType()).add("slot", LongType())
-    rows.groupBy("bucket").applyInArrow(shuffle, schema).write.partitionBy("shard").parquet(path)
+    # As many tasks as buckets, so that a task's share doesn't grow with the table.
+    rows.repartition(n_buckets, "bucket").groupBy("bucket").applyInArrow(shuffle, _shard_schema(docs)).write.partitionBy(
+        "shard").parquet(path)
     return path
+
+
+def _shard_schema(docs: DataFrame):
+    return docs.select(struct_of(docs, docs.columns).alias("document")).schema.add("shard", IntegerType()).add("slot", LongType())
+
+
+def read_shards(docs: DataFrame, path: str) -> DataFrame:
+    """The shards of ``docs`` that ``shuffled_shards`` wrote; without rows if the table had none."""
+    return docs.sparkSession.read.schema(_shard_schema(docs)).parquet(path)
