@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from reelstream.llm.texts import kept
+
 # A comment, a declaration, or a tag with its name and attributes; quoted ">" don't end a tag.
 _MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*+(?:>|\Z))""", re.S)
 _LABELS = re.compile(r"""(?:^|\s)(class|id|role|itemprop)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
@@ -177,8 +179,8 @@ def host_templates(pages: DataFrame, flush: int = 200_000) -> DataFrame:
     A class of tokens with the same occurrence vector belongs to it if it has two tokens or more and
     stands on at least half of the host's pages.
     """
-    tokens = pages.select("host", "html").mapInArrow(_token_parts(flush), "host string, token long, vector long, pages long").groupBy(
-        "host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"))
+    parts = pages.select("host", "html").mapInArrow(_token_parts(flush), "host string, token long, vector long, pages long")
+    tokens = kept(parts.groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages")), "page-tokens")
     sizes = tokens.where("token = 0").select("host", F.col("pages").alias("host_pages"))
     # At most twice as many tokens as an average page of the host has can stand on half of its pages.
     frequent = tokens.join(sizes, "host").where(2 * F.col("pages") >= F.col("host_pages"))
@@ -230,4 +232,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     rows = pages.select("page_id", "url", "html").withColumn("host", host_of(F.col("url")))
     kind = pages.schema["page_id"].dataType.simpleString()
-    return rows.join(host_templates(rows), "host", "left").mapInArrow(extract, f"page_id {kind}, url string, text string")
+    # Written templates have a known size: if they are few, Spark sends them to the pages, which then stay where
+    # they are; else it moves pages to their host's template and splits hosts with very many.
+    templates = kept(host_templates(rows), "page-templates")
+    return rows.join(templates, "host", "left").mapInArrow(extract, f"page_id {kind}, url string, text string")
