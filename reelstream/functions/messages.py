@@ -58,6 +58,14 @@ def decoded_records(fields, value: Column = None) -> Column:
     return F.coalesce(typed, F.transform(_elements(text), lambda r: F.from_json(r, record, _STRICT)))
 
 
+def object_records(fields, value: Column = None) -> Column:
+    """Like ``decoded_records``, but only the elements that are JSON objects."""
+    text, record = value_text(value), record_struct(fields)
+    typed = F.filter(_whole_value(text, f"records: array<{record.simpleString()}>")["records"], lambda r: r.isNotNull())
+    objects = F.filter(_elements(text), lambda r: r.startswith("{"))
+    return F.coalesce(typed, F.transform(objects, lambda r: F.from_json(r, record, _STRICT)))
+
+
 def message_fields(value: Column = None) -> Column:
     """What routing and checks need of a message: a struct, NULL unless the value is a JSON object.
 

@@ -130,11 +130,10 @@ def single_record_envelopes(lines: DataFrame, names=(RATINGS_FILE,), drop_root=D
     return recs.select(F.col("path").alias("source_file"), "line_no", value.alias("value"))
 
 
-def bare_records(lines: DataFrame, drop_root=DEFAULT_DROP_ROOT) -> DataFrame:
+def bare_records(lines: DataFrame) -> DataFrame:
     """One message per record with no envelope, as a producer sends with batching off."""
-    recs = records(producer_files(lines, drop_root))
     value = F.to_json(envelope_record(), {"ignoreNullFields": "false"})
-    return recs.select(F.col("path").alias("source_file"), "line_no", value.alias("value"))
+    return records(lines).select(F.col("path").alias("source_file"), "line_no", value.alias("value"))
 
 
 def load_incoming_ratings(lines: DataFrame, names=(RATINGS_FILE, REORDERED_RATINGS_FILE),

@@ -8,12 +8,12 @@ from reelstream.functions.messages import (
     declared_batch_size,
     decoded_records,
     message_fields,
+    object_records,
     once,
     record_count,
     route_of,
     source_path,
 )
-from reelstream.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 
 MESSAGE_KEY = ["topic", "partition", "offset"]
 
@@ -121,16 +121,33 @@ def first_copies(messages: DataFrame) -> DataFrame:
     return agg.select("_first.topic", "_first.partition", "_first.offset", "_first.timestamp", "value", "n_copies")
 
 
-def routed_records(messages: DataFrame, route: str, fields) -> DataFrame:
-    """Records of the envelopes landed under ``route``, as text columns with a fixed schema."""
+def routed_records(messages: DataFrame, route: str, fields, keep=()) -> DataFrame:
+    """Records of the envelopes routed to ``route``, as text columns with a fixed schema.
+
+    ``keep`` names columns of the message to carry along; the record's ``position`` is then added too.
+    """
     routed = with_route(messages, unroutable=None).where(F.col("route") == route)
-    return routed.select(F.explode(decoded_records(fields)).alias("r")).select(
-        *[F.col(f"r.{f}").alias(f) for f in fields])
+    columns = [F.col(f"r.{f}").alias(f) for f in fields]
+    return routed.select(*keep, F.posexplode(decoded_records(fields)).alias("position", "r")).select(
+        *keep, *(["position"] if keep else []), *columns)
 
 
-def scan_catalog_envelopes(messages: DataFrame, route: str = "title.basics.tsv.json") -> DataFrame:
-    return routed_records(messages, route, CATALOG_COLUMNS)
+def bare_records(messages: DataFrame) -> DataFrame:
+    """Messages that are records without an envelope, with ``value`` repaired: an envelope around the whole record."""
+    keys = once(message_fields(), lambda m: m["keys"])
+    bare = F.array_contains("_keys", "tconst") & ~F.array_contains("_keys", "records")
+    value = F.concat(F.lit('{"batch_size": 1, "records": ['), F.col("value").cast("string"), F.lit("]}"))
+    return messages.select("*", F.explode(F.array(keys)).alias("_keys")).where(bare).drop("_keys").withColumn("value", value)
 
 
-def scan_rating_envelopes(messages: DataFrame, route: str = "title.ratings.tsv.json") -> DataFrame:
-    return routed_records(messages, route, RATING_COLUMNS)
+def delivery_differences(expected: DataFrame, messages: DataFrame) -> DataFrame:
+    """Pairs of source_file and tconst that occur on more or fewer delivered records than expected ones.
+
+    Both sides are counted before they meet, so a pair is one row a side however often it occurs.
+    """
+    pair = ["source_file", "tconst"]
+    delivered = messages.select(F.inline(object_records(pair)))
+    counts = expected.select(*pair, F.lit(1).alias("e"), F.lit(0).alias("d")).unionByName(
+        delivered.select(*pair, F.lit(0).alias("e"), F.lit(1).alias("d"))).groupBy(*pair).agg(
+        F.sum("e").alias("n_expected"), F.sum("d").alias("n_delivered"))
+    return counts.where("n_expected != n_delivered")

@@ -37,3 +37,24 @@ def previous_in_order(df: DataFrame, key: str, order, value: str, unit: "F.Colum
     return inner.join(last, [key, "_chunk"]).withColumn(
         "prev", F.when(F.col("_first"), F.col("_carry")).otherwise(F.col("_lag"))).drop(
         "_chunk", "_lag", "_first", "_carry")
+
+
+def carried_forward(df: DataFrame, key: str, order, values, unit: "F.Column", max_rows: int = 1 << 20) -> DataFrame:
+    """Adds ``<v>_now`` and ``<v>_before`` for each of ``values``: the last non-NULL value up to and
+    including a row, and up to the row before it, in ``order`` within ``key``.
+
+    Chunks are bounded like those of ``previous_in_order``; what holds at a chunk's start comes from a
+    small table with one row per chunk. Keeps the chunk's number as ``_chunk``. ``key`` and ``unit`` must not be NULL.
+    """
+    c = count_bounded_chunks(df, key, unit, max_rows)
+    lasts = c.groupBy(key, "_chunk").agg(*[
+        F.max(F.when(F.col(v).isNotNull(), F.struct(*order, F.col(v).alias("_val")))).alias(v) for v in values])
+    earlier = Window.partitionBy(key).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = lasts.select(key, "_chunk", *[F.last(f"{v}._val", True).over(earlier).alias(f"_{v}") for v in values])
+    w = Window.partitionBy(key, "_chunk").orderBy(*order)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    out = c.join(starts, [key, "_chunk"])
+    return out.select(*df.columns, "_chunk", *[
+        F.coalesce(F.last(v, True).over(span), F.col(f"_{v}")).alias(f"{v}_{name}")
+        for v in values for name, span in (("now", upto), ("before", before))])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from reelstream.operators import quality as Q
 from reelstream.operators import titles as T
 from reelstream.operators.graph import linked_components
+from reelstream.operators.title_text import search_index, typo_pairs
 from reelstream.functions.text import normalised_text
 from reelstream.plans.reference_fragments import DECADE_SQL, TITLE_GENRES_CTE, TITLE_RATINGS_CTE, YEAR_SQL
 from reelstream.schemas import CATALOG_COLUMNS
@@ -146,6 +147,16 @@ def same_title_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.col("n_titles") >= 2)
 
 
+def typo_title_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of normalised titles that differ by a single character other than a number."""
+    return typo_pairs(_c(spark, folder))
+
+
+def title_search_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every word of every title, with the word's weight in a search."""
+    return search_index(_c(spark, folder))
+
+
 def title_link_components(spark: SparkSession, folder: str) -> DataFrame:
     """Titles connected through shared normalised primary or original titles."""
     c = _c(spark, folder).where(F.col("tconst").isNotNull())

@@ -1,14 +1,20 @@
 """Drop-file jobs: scans, header groups, audits, packing, publishing and ingest."""
 
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelstream.operators import delimited as D
 from reelstream.plans.reference_fragments import RATING_SQL, VOTES_SQL
-from reelstream.session import fresh_path
+from reelstream.session import fresh_path, written
+from reelstream.sources.delimited import drop_folder_files, read_files
+from reelstream.sources.folders import copy_files, list_folders
+from reelstream.sources.topic import FileTopic
 from reelstream.sources.tables import path_status, read_table
 
+log = logging.getLogger(__name__)
 LINES, LISTING, CATALOG = "tsv_lines", "file_listing", "title_basics"
 
 
@@ -48,36 +54,62 @@ def pack_envelopes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Envelopes of 1000 records per drop file, as the bulk topic would receive them.
+    """Publishes every drop file's records to the bulk topic, in envelopes of 1000, and returns the envelopes."""
+    envelopes = written(D.publish_files(_lines(spark, folder), size=1000), "envelopes")
+    FileTopic(fresh_path(spark, "bulk-topic"), "batch_data").publish(envelopes)
+    return envelopes
 
-    On a cluster the frame goes to ``sources.topic.write_topic`` (topic ``batch_data``,
-    gzip, 100 ms linger); here the envelopes are returned.
-    """
-    return D.publish_files(_lines(spark, folder), size=1000)
 
+def publish_paths(spark: SparkSession, topic, files=(), folders=(), size: int | None = None, root: str = "") -> DataFrame:
+    """Publishes files named one by one, and the ``*.tsv`` files of whole folders, to a topic.
 
-def publish_drop_folder(spark: SparkSession, directory: str, bootstrap_servers: str, topic: str = "batch_data",
-                        size: int = 1000, batching: bool = True) -> None:
-    """Read a drop folder's ``*.tsv`` files and publish their records to a topic.
+    Each record is a message of its own, a bare JSON object; with ``size``, messages are envelopes of up
+    to so many records of one file. The selection is taken as it is: a file that is named and also lies
+    in a folder is published twice. A file that can't be read is logged and skipped. ``root`` is cut
+    from the start of the paths that records carry. ``topic`` is a ``KafkaTopic`` or ``FileTopic``.
 
-    With batching, each message is an envelope of up to ``size`` records of one file;
-    without it, each message is a bare record. Needs the Kafka connector.
+    Returns the messages: source_file, selected_by ('file' or 'folder'), value, and line_no, or for
+    envelopes the columns of ``operators.delimited.pack_envelopes``.
     """
-    from reelstream.sources.delimited import read_drop_folder
-    from reelstream.sources.topic import write_topic
-
-    lines = read_drop_folder(spark, directory)
-    root = directory.rstrip("/").rsplit("/", 2)[0]
-    if batching:
-        values = D.pack_envelopes(lines, size=size, with_value=True)
-    else:
-        values = D.bare_records(lines, drop_root=root)
-    write_topic(values, bootstrap_servers, topic)
+    named = spark.createDataFrame([(path,) for path in files], "path string").withColumn("selected_by", F.lit("file"))
+    in_folders = drop_folder_files(spark, folders).select("path", F.lit("folder").alias("selected_by"))
+    selection = written(named.unionByName(in_folders), "selection").select(
+        F.substring("path", len(root) + 1, 1 << 30).alias("source_file"), "path", "selected_by")
+    lines = read_files(spark, [r.path for r in selection.select("path").distinct().toLocalIterator()])
+    lines = lines.withColumn("path", F.substring("path", len(root) + 1, 1 << 30))
+    messages = D.pack_envelopes(lines, size=size, with_value=True) if size else D.bare_records(lines)
+    out = written(messages.join(selection.drop("path"), "source_file"), "messages")
+    topic.publish(out)
+    return out
 
 
 def publish_rating_updates(spark: SparkSession, folder: str) -> DataFrame:
-    """One single-record envelope per rating line, as sent to topic ``realtime_data``."""
-    return D.single_record_envelopes(_lines(spark, folder))
+    """Publishes each rating line as a single-record envelope to the realtime topic, and returns them."""
+    envelopes = written(D.single_record_envelopes(_lines(spark, folder)), "rating-envelopes")
+    FileTopic(fresh_path(spark, "realtime-topic"), "realtime_data").publish(envelopes)
+    return envelopes
+
+
+def upload_folders(spark: SparkSession, folders) -> DataFrame:
+    """Copies every file of the drop folders that the matching target folder lacks by name.
+
+    ``folders`` is a list of (drop folder, target folder). Only names are compared; subfolders are left
+    alone, and missing targets are made. A file counts as loaded only once it is whole: after a stop
+    midway, the next run loads what is missing. Returns one row per file in the targets: target_dir,
+    file_name, loaded (by this run) and n_lines (of a loaded file).
+    """
+    pairs = spark.createDataFrame([(d.rstrip("/"), t.rstrip("/")) for d, t in folders], "folder string, target_dir string")
+    targets = pairs.select(F.col("target_dir").alias("folder"))
+    present = list_folders(targets, create=True).where("is_file").select(F.col("folder").alias("target_dir"), "file_name")
+    lacking = list_folders(pairs).where("is_file").join(pairs, "folder").join(present, ["target_dir", "file_name"], "left_anti")
+    copies = written(copy_files(lacking.select(
+        F.concat_ws("/", "folder", "file_name").alias("source"), F.concat_ws("/", "target_dir", "file_name").alias("target"))), "uploads")
+    for failed in copies.where("error is not null").toLocalIterator():
+        log.warning("not loaded: %s: %s", failed.source, failed.error)
+    done = copies.where("error is null").select("target", "n_lines", F.lit(True).alias("loaded"))
+    after = list_folders(targets).where("is_file").select(
+        F.col("folder").alias("target_dir"), "file_name", F.concat_ws("/", "folder", "file_name").alias("target"))
+    return after.join(done, "target", "left").select("target_dir", "file_name", F.coalesce("loaded", F.lit(False)).alias("loaded"), "n_lines")
 
 
 def load_incoming_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,7 +173,7 @@ def ingest_new_files(spark: SparkSession, folder: str) -> DataFrame:
 _DROP_FILE = r"regexp_full_match(path, '/data/incoming/[^/]+/[^/]+/{name}')"
 
 
-def _records_sql(name_pattern: str) -> str:
+def records_sql(name_pattern: str) -> str:
     return f"""
 f AS (SELECT * FROM tsv_lines WHERE {_DROP_FILE.format(name=name_pattern)}),
 h AS (SELECT path, string_split(line, chr(9)) AS cols FROM f WHERE line_no = 1),
@@ -149,29 +181,29 @@ r AS (SELECT f.path, f.line_no, string_split(f.line, chr(9)) AS vals, h.cols
       FROM f JOIN h USING (path) WHERE f.line_no > 1 AND f.line <> '')"""
 
 
-def _field_sql(name: str) -> str:
+def field_sql(name: str) -> str:
     return f"nullif(vals[list_position(cols, '{name}')], '') AS {name}"
 
 
-_CATALOG_FIELD_LIST = ", ".join(_field_sql(c) for c in D.CATALOG_FIELDS)
+CATALOG_FIELD_LIST = ", ".join(field_sql(c) for c in D.CATALOG_FIELDS)
 
-SCAN_TSV_SQL = "WITH " + _records_sql(r"title\.basics\.tsv") + f"""
-SELECT {_CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r"""
+SCAN_TSV_SQL = "WITH " + records_sql(r"title\.basics\.tsv") + f"""
+SELECT {CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r"""
 
-UNION_FEEDS_SQL = "WITH " + _records_sql(r"[^/]*\.tsv") + f"""
-SELECT {", ".join(_field_sql(c) for c in D.UNION_COLUMNS)}, path AS source_file, line_no FROM r"""
+UNION_FEEDS_SQL = "WITH " + records_sql(r"[^/]*\.tsv") + f"""
+SELECT {", ".join(field_sql(c) for c in D.UNION_COLUMNS)}, path AS source_file, line_no FROM r"""
 
-LOAD_INCOMING_RATINGS_SQL = "WITH " + _records_sql(r"(title\.ratings|ratings\.reordered)\.tsv") + f""",
-t AS (SELECT {_field_sql("tconst")}, {_field_sql("averageRating")}, {_field_sql("numVotes")}, path, line_no FROM r)
+LOAD_INCOMING_RATINGS_SQL = "WITH " + records_sql(r"(title\.ratings|ratings\.reordered)\.tsv") + f""",
+t AS (SELECT {field_sql("tconst")}, {field_sql("averageRating")}, {field_sql("numVotes")}, path, line_no FROM r)
 SELECT tconst, {RATING_SQL.format(x="averageRating")} AS averageRating, {VOTES_SQL.format(x="numVotes")} AS numVotes,
        path AS source_file, line_no FROM t"""
 
-INCOMING_NEW_TITLES_SQL = "WITH " + _records_sql(r"title\.basics\.tsv") + f""",
-t AS (SELECT {_CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r)
+INCOMING_NEW_TITLES_SQL = "WITH " + records_sql(r"title\.basics\.tsv") + f""",
+t AS (SELECT {CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r)
 SELECT * FROM t WHERE tconst IS NOT NULL AND tconst NOT IN (SELECT tconst FROM title_basics WHERE tconst IS NOT NULL)"""
 
-MERGE_INCOMING_CATALOG_SQL = "WITH " + _records_sql(r"title\.basics\.tsv") + f""",
-t AS (SELECT {_CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r),
+MERGE_INCOMING_CATALOG_SQL = "WITH " + records_sql(r"title\.basics\.tsv") + f""",
+t AS (SELECT {CATALOG_FIELD_LIST}, path AS source_file, line_no FROM r),
 m AS (SELECT t.*, l.modified FROM t LEFT JOIN file_listing l ON l.path = t.source_file WHERE t.tconst IS NOT NULL),
 best AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (
              PARTITION BY tconst ORDER BY modified DESC NULLS LAST, source_file DESC, line_no DESC) AS rn FROM m)
@@ -198,7 +230,7 @@ n AS (SELECT path, count(*) FILTER (WHERE line_no > 1 AND line <> '') AS n FROM
 SELECT line AS header, string_split(line, chr(9)) AS columns, count(*) AS n_files, sum(n.n) AS n_records
 FROM f JOIN n USING (path) WHERE line_no = 1 GROUP BY line"""
 
-PACK_ENVELOPES_SQL = "WITH " + _records_sql(r"title\.ratings\.tsv") + """,
+PACK_ENVELOPES_SQL = "WITH " + records_sql(r"title\.ratings\.tsv") + """,
 o AS (SELECT path, line_no, row_number() OVER (PARTITION BY path ORDER BY line_no) AS ordinal FROM r)
 SELECT path AS source_file, CAST((ordinal - 1) // 10 AS INTEGER) AS envelope_no, CAST(count(*) AS INTEGER) AS batch_size,
        min(line_no) AS first_line, max(line_no) AS last_line

@@ -69,23 +69,27 @@ def snapshot_after_backlog(spark: SparkSession, folder: str) -> DataFrame:
     return serving_snapshot(catalog, _resolve(_decode(updates), _typed(baseline), prefilter=False))
 
 
-def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the refresh as a stream over the whole backlog and read the serving table back."""
-    base = fresh_path(spark, "refresh_snapshot")
+def refreshed_table(spark: SparkSession, catalog: DataFrame, baseline: DataFrame, messages_stream: DataFrame,
+                    base: str) -> DataFrame:
+    """Run the refresh over a stream's whole backlog, below the folder ``base``, and read the serving table back."""
     sink = os.path.join(base, "serving")
-    writer = SnapshotWriter(read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE), sink)
+    writer = SnapshotWriter(catalog, baseline, sink)
     # Without any decoded update the refresh writes nothing, and this table stays.
-    empty = serving_snapshot(read_table(spark, folder, CATALOG).limit(0), _decode(read_table(spark, folder, UPDATES).limit(0)))
-    spark.createDataFrame([], empty.schema).write.parquet(sink)
+    no_updates = spark.createDataFrame([], "tconst string, averageRating double, numVotes int")
+    spark.createDataFrame([], serving_snapshot(catalog.limit(0), no_updates).schema).write.parquet(sink)
     try:
-        q = start_refresh(read_table_stream(spark, folder, UPDATES), writer, os.path.join(base, "checkpoint"),
-                          trigger={"availableNow": True})
-        run_until_drained(q)
+        run_until_drained(start_refresh(messages_stream, writer, os.path.join(base, "checkpoint"), trigger={"availableNow": True}))
     finally:
         writer.close()
     return spark.read.parquet(sink).select(*SERVING_COLUMNS)
 
 
+def refresh_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the refresh as a stream over the whole backlog and read the serving table back."""
+    return refreshed_table(spark, read_table(spark, folder, CATALOG), read_table(spark, folder, BASELINE),
+                           read_table_stream(spark, folder, UPDATES), fresh_path(spark, "refresh_snapshot"))
+
+
 def replay_refresh(spark: SparkSession, catalog: DataFrame, baseline: DataFrame, messages: DataFrame, base: str,
                    n_files: int, stops=()):
     """Replay a topic table as ``n_files`` ordered files through the refresh stream.

@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 
 from reelstream.operators import messages as M
 from reelstream.plans.reference_fragments import DECODED_UPDATES_CTE
+from reelstream.schemas import CATALOG_COLUMNS, RATING_COLUMNS
 from reelstream.session import fresh_path
 from reelstream.sources.tables import read_messages, read_table, read_table_stream
 from reelstream.streaming import stats
-from reelstream.streaming.landing import landed_index, start_landing
+from reelstream.streaming.landing import landed_index, read_landed_records, start_landing
 from reelstream.streaming.runner import replay_files, result_table, run_until_drained, run_with_stops
 
 UPDATES, BULK = "update_messages", "bulk_messages"
+# Landing routes of the catalog's and the baseline's files.
+CATALOG_ROUTE, RATINGS_ROUTE = "title.basics.tsv.json", "title.ratings.tsv.json"
 
 
 def _u(spark, folder):
@@ -39,14 +42,23 @@ def route_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return M.route_collisions(_bulk(spark, folder))
 
 
+def land_all(stream: DataFrame, base: str) -> str:
+    """Land a stream of bulk messages until it is drained; returns the landing zone below ``base``."""
+    root = os.path.join(base, "landing")
+    run_until_drained(start_landing(stream, root, os.path.join(base, "checkpoint"), trigger={"availableNow": True}))
+    return root
+
+
 def scan_catalog_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog records of the envelopes routed to the basics route."""
-    return M.scan_catalog_envelopes(_bulk(spark, folder))
+    """Lands the bulk topic and reads the catalog records under the basics route."""
+    root = land_all(read_table_stream(spark, folder, BULK), fresh_path(spark, "scan_catalog_envelopes"))
+    return read_landed_records(spark, root, CATALOG_ROUTE, CATALOG_COLUMNS)
 
 
 def scan_rating_envelopes(spark: SparkSession, folder: str) -> DataFrame:
-    """Rating records of the envelopes routed to the ratings route."""
-    return M.scan_rating_envelopes(_bulk(spark, folder))
+    """Lands the bulk topic and reads the rating records under the ratings route."""
+    root = land_all(read_table_stream(spark, folder, BULK), fresh_path(spark, "scan_rating_envelopes"))
+    return read_landed_records(spark, root, RATINGS_ROUTE, RATING_COLUMNS)
 
 
 def envelope_size_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,11 +92,7 @@ def split_messages(spark: SparkSession, messages: DataFrame, root: str) -> tuple
 
 def land_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Land the bulk topic from the earliest offset, one folder per route, checkpointed."""
-    base = fresh_path(spark, "land_topic")
-    q = start_landing(read_table_stream(spark, folder, BULK), os.path.join(base, "landing"),
-                      os.path.join(base, "checkpoint"), trigger={"availableNow": True})
-    run_until_drained(q)
-    return landed_index(spark, os.path.join(base, "landing"))
+    return landed_index(spark, land_all(read_table_stream(spark, folder, BULK), fresh_path(spark, "land_topic")))
 
 
 def land_topic_restart(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +374,7 @@ SELECT route, CAST(count(*) AS INTEGER) AS n_folders, list_sort(list(folder)) AS
 FROM d GROUP BY route HAVING count(*) >= 2"""
 
 
-def _routed_records_sql(file_name: str, fields) -> str:
+def routed_records_sql(file_name: str, fields) -> str:
     cols = ", ".join(f"json_extract_string(j, '$.records[' || p || '].{f}') AS {f}" for f in fields)
     return f"""
 WITH m AS (
@@ -382,8 +390,8 @@ p AS (SELECT j, unnest(range(CAST(json_array_length(j, '$.records') AS BIGINT)))
 SELECT {cols} FROM p"""
 
 
-SCAN_CATALOG_ENVELOPES_SQL = _routed_records_sql("title.basics.tsv", M.CATALOG_COLUMNS)
-SCAN_RATING_ENVELOPES_SQL = _routed_records_sql("title.ratings.tsv", M.RATING_COLUMNS)
+SCAN_CATALOG_ENVELOPES_SQL = routed_records_sql("title.basics.tsv", CATALOG_COLUMNS)
+SCAN_RATING_ENVELOPES_SQL = routed_records_sql("title.ratings.tsv", RATING_COLUMNS)
 
 TOPIC_REFERENCE_SQL.update({
     "envelope_size_audit": ENVELOPE_SIZE_AUDIT_SQL,

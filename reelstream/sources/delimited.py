@@ -10,12 +10,17 @@ records have been reduced to one row per line, so a file of any size is spread o
 all tasks.
 """
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reelstream.session import fresh_path
+from reelstream.schemas import LINES_SCHEMA
+from reelstream.session import fresh_path, written
+from reelstream.sources.folders import copy_files, list_folders
 
 DEFAULT_DROP_ROOT = "/data/incoming"
+log = logging.getLogger(__name__)
 
 
 def file_name(path: Column) -> Column:
@@ -137,34 +142,35 @@ def _numbered(text: DataFrame) -> DataFrame:
     )
 
 
-def read_drop_folder(spark: SparkSession, directory: str) -> DataFrame:
-    """Numbered lines of a folder's ``*.tsv`` files, the way a producer selects them.
+def read_files(spark: SparkSession, paths) -> DataFrame:
+    """Numbered lines of files given by path, whatever their names.
 
-    Only files directly in the folder are read (no recursion) and the suffix match is
-    case-sensitive. Spark's readers hide most names that start with '_' or '.'; such files are
-    copied to the shared folder under plain names and keep their own path in the result.
-    A file that cannot be read to its end fails the load.
+    The files are first copied to the shared folder, under names that Spark's reader shows, so each is
+    read whole and as it was at the start. A file that can't be read is logged and left out.
     """
-    reader = spark.read.option("pathGlobFilter", "*.tsv").option("recursiveFileLookup", "false").option(
-        "ignoreCorruptFiles", "false")
-    lines = _numbered(reader.text(directory))
-    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(directory)
-    fs = root.getFileSystem(conf)
-    hides = jvm.org.apache.spark.util.HadoopFSUtils.shouldFilterOutPathName
-    hidden = [st.getPath() for st in fs.listStatus(root)
-              if st.isFile() and st.getPath().getName().endswith(".tsv") and hides(st.getPath().getName())]
-    if not hidden:
-        return lines
-    folder = jvm.org.apache.hadoop.fs.Path(fresh_path(spark, "hidden-files"))
-    shared = folder.getFileSystem(conf)
-    for i, path in enumerate(hidden):
-        jvm.org.apache.hadoop.fs.FileUtil.copy(fs, path, shared, jvm.org.apache.hadoop.fs.Path(folder, f"{i}.tsv"), False, conf)
-    # Written like the paths that Spark gives for other files.
-    own = [jvm.org.apache.hadoop.fs.Path(path.toString()).toUri().toString() for path in hidden]
-    names = spark.createDataFrame([(f"{i}.tsv", path) for i, path in enumerate(own)], "name string, own string")
-    copies = _numbered(reader.text(folder.toString())).withColumn("name", file_name(F.col("path")))
-    return lines.unionByName(copies.join(names, "name").select(F.col("own").alias("path"), "line_no", "line"))
+    staged = fresh_path(spark, "files")
+    pairs = spark.createDataFrame(
+        [(path, f"{staged}/files/{i}") for i, path in enumerate(dict.fromkeys(paths))], "source string, target string")
+    copies = written(copy_files(pairs), "file-copies")
+    for failed in copies.where("error is not null").toLocalIterator():
+        log.warning("skipped %s: %s", failed.source, failed.error)
+    good = copies.where("error is null").select(F.col("source").alias("path"), file_name(F.col("target")).alias("_copy"))
+    if good.isEmpty():
+        return spark.createDataFrame([], LINES_SCHEMA)
+    lines = _numbered(spark.read.text(f"{staged}/files")).withColumn("_copy", file_name(F.col("path"))).drop("path")
+    return lines.join(good, "_copy").select("path", "line_no", "line")
+
+
+def drop_folder_files(spark: SparkSession, folders) -> DataFrame:
+    """(folder, path) of the files that a producer selects: directly in a folder, with names ending in '.tsv'."""
+    found = list_folders(spark.createDataFrame([(f.rstrip("/"),) for f in folders], "folder string"))
+    return found.where(F.col("is_file") & F.col("file_name").endswith(".tsv")).select(
+        "folder", F.concat_ws("/", "folder", "file_name").alias("path"))
+
+
+def read_drop_folder(spark: SparkSession, directory: str) -> DataFrame:
+    """Numbered lines of a folder's ``*.tsv`` files, the way a producer selects them."""
+    return read_files(spark, [r.path for r in drop_folder_files(spark, [directory]).toLocalIterator()])
 
 
 def read_tsv(spark: SparkSession, paths, schema=None) -> DataFrame:

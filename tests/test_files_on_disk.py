@@ -1,11 +1,14 @@
 """Reading real delimited files: numbered lines across splits, and the header-named scan."""
 
+import json
 import os
 
-import pytest
-
 from reelstream.operators.delimited import pack_envelopes
+from reelstream.plans.files import publish_paths, upload_folders
+from reelstream.plans.topics import land_all
 from reelstream.sources.delimited import read_drop_folder, read_lines, read_tsv
+from reelstream.sources.topic import FileTopic
+from reelstream.streaming.landing import landed_messages, read_landed_records
 
 
 def test_line_numbers_survive_file_splits(spark, tmp_path):
@@ -70,20 +73,70 @@ def test_drop_folder_reads_names_that_spark_hides(spark, tmp_path):
     assert len({os.path.dirname(r.path) for r in rows}) == 1
 
 
-def test_broken_drop_file_fails_the_load(spark, tmp_path):
-    # A made-up file whose content no longer fits its checksum.
-    (tmp_path / "a.tsv").write_text("tconst\ntt0000001\n")
-    (tmp_path / ".a.tsv.crc").write_bytes(b"crc\0\0\0\x02\0" + b"\0" * 4)
-    with pytest.raises(Exception, match="(?i)checksum"):
-        read_drop_folder(spark, str(tmp_path)).collect()
+def test_unreadable_files_are_logged_and_the_others_published(spark, tmp_path, caplog):
+    # Made-up files: one is named and also in the folder, one is missing, one is a folder.
+    drop = tmp_path / "in" / "b1" / "d1"
+    (drop / "sub.tsv").mkdir(parents=True)
+    for name in ("a.tsv", "_b.tsv", "c.TXT", "d.txt"):
+        (drop / name).write_text(f"tconst\tsource_file\n{name}\t\n\nlast {name}")
+    (drop / "empty.tsv").write_text("tconst\n")
+    topic = FileTopic(str(tmp_path / "topic"), "batch_data")
+    files = [f"{drop}/{name}" for name in ("a.tsv", "c.TXT", "missing.tsv", "sub.tsv")]
+    sent = publish_paths(spark, topic, files, [str(drop)], root=str(tmp_path))
+    found = sorted((os.path.basename(r.source_file), r.line_no, r.selected_by, json.loads(r.value)["tconst"]) for r in sent.collect())
+    assert found == sorted((name, line, by, text) for name, by in (("a.tsv", "file"), ("a.tsv", "folder"), ("_b.tsv", "folder"), ("c.TXT", "file"))
+                           for line, text in ((2, name), (4, f"last {name}")))
+    assert all(json.loads(r.value)["source_file"] == r.source_file and r.source_file.startswith("/in/b1/d1/") for r in sent.collect())
+    assert {name for name in ("missing.tsv", "sub.tsv") if any(name in m for m in caplog.messages)} == {"missing.tsv", "sub.tsv"}
+    # What was published can be read back, and more can follow.
+    publish_paths(spark, topic, [], [str(drop)], size=10)
+    messages = topic.read(spark).collect()
+    assert len(messages) == 8 + 2 and len({(m.partition, m.offset) for m in messages}) == 10
+    assert all(m.key is None and m.topic == "batch_data" for m in messages)
+    assert sorted(len(json.loads(m.value)["records"]) for m in messages if b"records" in m.value) == [2, 2]
+
+
+def test_uploads_load_each_name_once(spark, tmp_path):
+    # Made-up drop folders with odd names; one name is in the target already, with other content.
+    drops, targets = [str(tmp_path / "in" / d) for d in "xy"], [str(tmp_path / "out" / d) for d in "xy"]
+    os.makedirs(f"{drops[0]}/sub")
+    for name, content in (("007", b"a\n\nb"), ("_hidden", b""), (".dot", b"\xff\r\n\n"), ("old", b"new content\n")):
+        with open(f"{drops[0]}/{name}", "wb") as f:
+            f.write(content)
+    os.makedirs(targets[0])
+    with open(f"{targets[0]}/old", "w") as f:
+        f.write("kept")
+    first = sorted(map(tuple, upload_folders(spark, zip(drops, targets)).collect()))
+    assert first == [(targets[0], ".dot", True, 2), (targets[0], "007", True, 3), (targets[0], "_hidden", True, 0), (targets[0], "old", False, None)]
+    assert open(f"{targets[0]}/.dot", "rb").read() == b"\xff\r\n\n" and open(f"{targets[0]}/old").read() == "kept"
+    assert os.path.isdir(targets[1])
+    assert [r.loaded for r in upload_folders(spark, zip(drops, targets)).collect()] == [False] * 4
+
+
+def test_values_with_line_breaks_land_as_one_line(spark, tmp_path):
+    # Made-up values: breaks between JSON tokens, text that looks escaped, bytes that aren't UTF-8, nothing.
+    record = '{"tconst": "tt1",\n"source_file": "/d/title.ratings.tsv"}'
+    values = [('{"records": [%s]}' % record).encode(), b"hex:00", b"a\r\nb\xff", b"", b"plain \xff"]
+    topic = FileTopic(str(tmp_path / "topic"), "batch_data")
+    topic.publish(spark.createDataFrame([(v,) for v in values], "value binary"))
+    root = land_all(topic.stream(spark), str(tmp_path))
+    assert sorted(bytes(r.value) for r in landed_messages(spark, root).collect()) == sorted(values)
+    assert [r.tconst for r in read_landed_records(spark, root, "title.ratings.tsv.json", ["tconst"]).collect()] == ["tt1"]
+    assert read_landed_records(spark, root, "nothing.json", ["tconst"]).count() == 0
+
+
+def test_plain_landed_files_are_read_too(spark, tmp_path):
+    # A made-up landing zone with one file of JSON lines for each source; one line is malformed.
+    (tmp_path / "title.ratings.tsv.json").write_text('{"records": [{"tconst": "tt1"}, null]}\n{"records": [\n{"records": [{"tconst": "tt2"}]}\n')
+    rows = read_landed_records(spark, str(tmp_path), "title.ratings.tsv.json", ["tconst"]).collect()
+    assert sorted(str(r.tconst) for r in rows) == ["None", "tt1", "tt2"]
 
 
 def test_landing_round_trip(spark, tmp_path):
     from reelstream.schemas import MESSAGE_SCHEMA, RATING_COLUMNS
-    from reelstream.streaming.landing import landed_index, read_landed_records, start_landing
+    from reelstream.streaming.landing import landed_index, start_landing
     from reelstream.streaming.runner import run_until_drained
     import datetime
-    import json
 
     # Made-up bulk messages: two files sharing a base name, a bare record and a broken value.
     env = [{"batch_size": 1, "records": [{"tconst": "tt0000001", "averageRating": "7.0", "numVotes": "3",
@@ -107,7 +160,6 @@ def test_landing_round_trip(spark, tmp_path):
 
 def test_source_file_header_is_replaced_by_the_path(spark):
     from reelstream.operators.delimited import publish_files
-    import json
 
     # Made-up lines of one drop file whose header already names a source_file column.
     rows = [("/data/incoming/b1/d01/x.tsv", 1, "tconst\tsource_file"), ("/data/incoming/b1/d01/x.tsv", 2, "tt0000001\told")]
