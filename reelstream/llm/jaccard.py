@@ -45,18 +45,18 @@ def band_starts() -> np.ndarray:
     return np.array(starts)
 
 
-def sketch_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.ndarray:
-    """A hash for each band, segment number and segment content of the set's parity sketches.
+def sketch_keys(shingles: np.ndarray, percent: int, starts: np.ndarray):
+    """A hash for each band, segment number and segment content of the set's parity sketches, and how
+    many keys of its band the set can spare.
 
     A segment has 2**32 bits. Its content is digested as the XOR of one random word for each set bit,
     which is the XOR over its shingles, as a bit flipped twice cancels out.
 
-    Segments that hold few shingles say little and would match unrelated sets, so there are more
-    segments than the bound needs. Small sets use all pairs or triples of segments, one of which
-    still matches. Larger sets drop their lightest segments, up to the surplus: sets that link agree
-    in more segments than that, and so in a heavier one too.
+    Segments that hold few shingles, or only those of a common template, would match unrelated sets, so
+    there are more segments than the bound needs. Small sets use all pairs or triples of segments, one
+    of which still matches. Larger sets can spare the surplus: sets that link agree in more keys than that.
     """
-    size, keys = len(shingles), []
+    size, keys, spares = len(shingles), [], []
     band = int(np.searchsorted(starts, size, side="right")) - 1
     for b in (band, band + 1):
         start, end = int(starts[b]), int(starts[b + 1])
@@ -79,11 +79,11 @@ def sketch_keys(shingles: np.ndarray, percent: int, starts: np.ndarray) -> np.nd
         if together > 1:
             chosen = np.array(list(itertools.combinations(range(n), together)))
             content = mix(content[chosen].sum(axis=1, dtype=np.uint64))
-        else:
-            # Weights below the one at place ``spare``: at most that many segments have them.
-            content = content[held >= np.sort(held)[spare]]
         keys.append(content)
-    return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
+        spares.append(np.full(len(content), spare if together == 1 else 0, np.int32))
+    if not keys:
+        return np.zeros(0, np.int64), np.zeros(0, np.int32)
+    return np.concatenate(keys).view(np.int64), np.concatenate(spares)
 
 
 def _whole_sketch(shingles: np.ndarray) -> np.ndarray:
@@ -119,7 +119,8 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     of the union. component_id is the smallest id that links lead to. Null, empty and blank texts have
     no set and link with nothing. Rows with equal ids are separate rows.
 
-    Equal sets count as one node from the start. Nodes that share a segment of their sketches are
+    Equal sets count as one node from the start. Each node gives up its most frequent keys, as many as it
+    can spare: of the keys that two linked nodes share, both keep the rarest. Nodes that still share a segment of their sketches are
     compared in two rounds: first each with the most central node of the segment, which joins large
     groups of near copies without listing their pairs; then, wherever a segment still has nodes of
     different components, all pairs across those whose whole sketches are close enough.
@@ -128,18 +129,20 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
     def sketch(batches):
         for batch in batches:
-            n, nodes, keys, seen = [], [], [], set()
+            n, nodes, keys, spares, seen = [], [], [], [], set()
             for value in batch.column("text").to_pylist():
                 shingles = shingle_set(value, words)
                 node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
                 n.append(len(shingles))
                 nodes.append(node)
-                keys.append(None if node is None or node in seen else
-                            sketch_keys(shingles, percent, starts).view(np.int64))
+                own = (None, None) if node is None or node in seen else sketch_keys(shingles, percent, starts)
+                keys.append(own[0])
+                spares.append(own[1])
                 seen.add(node)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "row": batch.column("row"), "n_shingles": pa.array(n, pa.int64()),
-                "node": pa.array(nodes, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64()))})
+                "node": pa.array(nodes, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64())),
+                "spares": pa.array(spares, pa.list_(pa.int32()))})
 
     def shingled(batches):
         for batch in batches:
@@ -151,14 +154,16 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("row"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketched = kept(rows.mapInArrow(sketch, f"id {kind}, row long, n_shingles long, node long, keys array<long>"), "sketches")
+    sketched = kept(rows.mapInArrow(sketch, f"id {kind}, row long, n_shingles long, node long, keys array<long>, spares array<int>"), "sketches")
 
     segment = Window.partitionBy("key")
+    frequent_first = Window.partitionBy("node", "spare").orderBy(F.desc("together"), "key")
     shared = kept(
-        sketched.select("node", F.explode("keys").alias("key"))
-        .select("key", "node", F.min("node").over(segment).alias("low"), F.max("node").over(segment).alias("high"),
+        sketched.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("spares").alias("spare"))))
+        .select("key", "node", "spare", F.min("node").over(segment).alias("low"), F.max("node").over(segment).alias("high"),
                 F.count("*").over(segment).alias("together"))
-        .where("low != high").drop("low", "high"), "segments")
+        .where("low != high").withColumn("place", F.row_number().over(frequent_first)).where("place > spare")
+        .select("key", "node", "together"), "segments")
     # One text for each node that has to be compared.
     chosen = sketched.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.min("row").alias("row"))
     sets = kept(rows.join(chosen, "row").dropDuplicates(["node"]).select("node", "text").mapInArrow(

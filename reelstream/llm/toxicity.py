@@ -15,6 +15,8 @@ HEADS = (4, 5, 6)
 WIDTHS = (1, 2, 3)
 # The score at which a text counts as toxic; scores are calibrated so that it fits every language.
 THRESHOLD = 0.3
+# The weight of all languages' texts in the threshold of each, in toxic texts.
+COMMON = 20
 # Equal steps of the raw score in which labelled texts are counted.
 _BINS = 1000
 # Words of a text that are looked at together.
@@ -95,27 +97,28 @@ class ToxicityModel:
 
 
 def _threshold(counts: np.ndarray) -> float:
-    """The middle of the bounds whose F1 is within a hundredth of the best, which few single texts can shift.
+    """The bound from which as many texts are flagged as are toxic, so that misses and false alarms balance.
 
     ``counts`` has the number of other and of toxic texts in each bin of the raw score.
     """
-    others, hits = np.cumsum(counts[:, ::-1], axis=1)
-    f1 = 2 * hits / np.maximum(1, others + hits + hits[-1])
-    good = np.flatnonzero(f1 >= f1.max() - 0.01)
-    return float(np.clip(1 - (good[0] + good[-1] + 2) / 2 / _BINS, 0.01, 0.99))
+    flagged = np.cumsum(counts.sum(axis=0)[::-1])
+    return float(np.clip(1 - (np.searchsorted(flagged, counts[1].sum()) + 1) / _BINS, 0.01, 0.99))
 
 
 def thresholds(counts: dict) -> dict:
-    """A threshold for all texts (None) and for each language, from its counts by label and bin."""
+    """A threshold for all texts (None) and for each language, from its counts by label and bin.
+
+    The counts of all texts take part in each language's, scaled to COMMON toxic texts, so the
+    fewer toxic texts a language has, the nearer its threshold is to the common one.
+    """
     every = sum(counts.values(), np.zeros((2, _BINS), np.int64))
     if not every[1].any():
         return {}
-    # A language with few toxic texts keeps the common threshold.
-    return {None: _threshold(every)} | {
-        name: _threshold(own) for name, own in counts.items() if name is not None and own[1].sum() >= 10}
+    common = every * (COMMON / every[1].sum())
+    return {None: _threshold(every)} | {name: _threshold(own + common) for name, own in counts.items() if name is not None}
 
 
-def fit(texts: list, labels: np.ndarray, dims: int = 8, filters: int = 4, epochs: int = 8, seed: int = 1):
+def fit(texts: list, labels: np.ndarray, dims: int = 8, filters: int = 4, epochs: int = 12, seed: int = 1):
     """A model trained on four fifths of the bucket arrays, and the places of these; it has no thresholds yet.
 
     The first embedding component starts as the bucket's evidence for toxicity: the log odds of

@@ -11,13 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelstream.llm import language, licences, queries, toxicity
+from reelstream.llm import jaccard, language, licences, queries, toxicity
 from reelstream.llm.cutting_stock import packing_plan
 from reelstream.llm.decontaminate import contamination, words_of
 from reelstream.llm.jaccard import near_duplicates
 from reelstream.llm.licences import KNOWN, known_licences, licence_scan
 from reelstream.llm.packing import length_classes, pack
-from reelstream.llm.shards import shuffled_shards
+from reelstream.llm.shards import read_shards, shuffled_shards
 from reelstream.llm.spans import remove_repeated_spans, sentences
 from reelstream.llm.token_counts import token_counts
 from reelstream.llm.topk import exact_top_k
@@ -145,6 +145,22 @@ def test_near_duplicates_equal_brute_force(docs, texts, empty):
     assert near_duplicates(empty).count() == 0
 
 
+def test_pages_of_one_template_are_not_all_compared(spark, monkeypatch):
+    # Made-up pages that share 70 % of their words, and near copies of some of them.
+    compared = []
+    linked = jaccard._linked
+    monkeypatch.setattr(jaccard, "_linked", lambda pairs, *rest: compared.append(pairs.count()) or linked(pairs, *rest))
+    pages = {}
+    for n in (200, 400):
+        rows = [(i, " ".join(f"w{k}" if k % 100 < 70 else f"own{i}x{k}" for k in range(600))) for i in range(n)]
+        rows += [(n + i, rows[i][1] + " more") for i in range(0, n, 10)]
+        compared.clear()
+        got = {r.doc_id: r.component_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+        assert got == {i: i if i < n else i - n for i, _ in rows}
+        pages[n] = sum(compared)
+    assert pages[400] < 3 * pages[200]
+
+
 def test_top_k_equals_brute_force(spark):
     rng = np.random.default_rng(3)
     rows = [(i, [float(x) for x in rng.normal(0, 0.1, 8)]) for i in range(300)]
@@ -173,6 +189,7 @@ def test_shards_hold_every_row_once(spark, docs, texts, empty):
     assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 1
     assert all(sorted(r[1] for r in rows if r[0] == s) == list(range(n)) for s, n in sizes.items())
     assert read(1) == rows and read(2) != rows
+    assert read_shards(empty, shuffled_shards(empty, 8)).count() == 0
 
 
 def test_repeated_passages_stay_once(spark):
