@@ -15,7 +15,10 @@ from reelstream.sources.tables import read_table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier, trained on the labelled ones among them, doesn't reject."""
+    """Documents that the classifier, trained on the labelled ones among them, doesn't reject.
+
+    Null and empty texts have no toxic words and stay, repeated rows stay or go together, and without any labels all stay.
+    """
     model = toxicity.train(docs, read_table(spark, folder, "labels"))
     scored = toxicity.toxicity_scores(docs, model, carry=docs.columns)
     return scored.where(F.col("score") < toxicity.THRESHOLD).select("document.*")
@@ -24,15 +27,23 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near copies: the one with the smallest id. Others all stay.
 
-    Near copies share at least four fifths of their runs of 5 words.
+    Near copies share at least four fifths of their runs of 5 words. Exact repeats of a row go too. Null and
+    empty texts are no copies of each other, and an empty table stays empty.
     """
     found = near_duplicates(docs.select("doc_id", "text"), words=5, percent=80)
     copies = found.where("component_id != doc_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    # Only rows whose id repeats can be exact repeats of the row that stays.
+    repeated = left.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    again = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").unionByName(again.select(left.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without passages that stand in an earlier one; n_chars follows the text."""
+    """All documents, without passages that stand in an earlier one; n_chars follows the text.
+
+    Null and empty texts stay as they are; a text that is cut whole becomes empty.
+    """
     cleaned = remove_repeated_spans(docs)
     length = F.when(F.col("n_removed") > 0, F.length("clean_text")).otherwise(F.col("document.n_chars"))
     changed = {"text": F.col("clean_text"), "n_chars": length.cast(docs.schema["n_chars"].dataType)}
@@ -40,13 +51,19 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that don't consist of benchmark text to a twentieth or more."""
+    """Documents that don't consist of benchmark text to a twentieth or more.
+
+    Null and empty texts stay; repeated rows are judged alike.
+    """
     found = contamination(docs, read_table(spark, folder, "benchmark"), carry=docs.columns)
     return found.where("not contaminated").select("document.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Where each piece of every document lies in training sequences of 2048 tokens."""
+    """Where each piece of every document lies in training sequences of 2048 tokens.
+
+    A null or empty text is its end token alone; repeated rows are packed as often as they occur.
+    """
     packed = pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     return packed.select("document.doc_id", *packed.columns[1:])
 
