@@ -202,11 +202,16 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, carry=("doc_id",), te
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
+    # Carried texts are scored where they are, instead of being sent to the task a second time.
+    carried = text in carry
+
     def score(batches):
         for batch in batches:
-            scores = [sent.value.score(v or b"") for v in batch.column("text").to_pylist()]
-            yield pa.RecordBatch.from_pydict({"document": batch.column("document"), "score": pa.array(scores, pa.float64())})
+            document = batch.column("document")
+            texts = document.field(text).cast(pa.binary()) if carried else batch.column("text")
+            scores = [sent.value.score(v.as_py() or b"") for v in texts]
+            yield pa.RecordBatch.from_pydict({"document": document, "score": pa.array(scores, pa.float64())})
 
-    rows = docs.select(struct_of(docs, carry).alias("document"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(struct_of(docs, carry).alias("document"), *([] if carried else [F.col(text).cast("binary").alias("text")]))
     kind = rows.schema["document"].dataType.simpleString()
     return rows.mapInArrow(score, f"document {kind}, score double")
