@@ -1,5 +1,6 @@
-"""Finds known licences, as full texts or one-line statements, by comparing canonical words."""
+"""Finds known licences, as full texts or one-line statements, by joining digests of canonical words."""
 
+import hashlib
 import re
 from pathlib import Path
 
@@ -130,14 +131,29 @@ _COPYRIGHT = re.compile(r"[\W_]*(copyright\s*(\(c\)|©|\d|<|\[|by\b)|©|all righ
 _NOTICE = re.compile(r"[\W_]*((copyright\b|©|\(c\)).*\W)?all rights reserved\W*$")
 _WORD = re.compile(r"[^\W_]+")
 _LIST_MARK = re.compile(r"(?m)^[ \t]*(\d+[.)]|\(?[a-z]\))[ \t]+")
-# Places where a licence's text names the holder.
-_HOLDERS = [(re.compile(rf"(?s)\b{before}\s.{{1,200}}?\s{after}".replace(" ", r"\s+")), f"{before} {after}".replace(r"\W*", ""))
-            for before, after in (("neither the name of", "nor the names of"), ("provided by", r"\W*as is"),
+_PARAGRAPH_END = r"\n\s*\n"
+# Places where a licence's text names the holder: the words before and after the name.
+_HOLDERS = [(re.compile(rf"(\b{before}\b)|(\b{after}\b)|{_PARAGRAPH_END}".replace(" ", r"\s+")), f"{before} {after}")
+            for before, after in (("neither the name of", "nor the names of"), ("provided by", "as is"),
                                   ("in no event shall", "be liable"))]
 # Words by which a known text is looked up, and the least words of a full text.
 _OPENING, _FULL = 3, 60
 
 
+def _without_holder(text: str, places, usual: str) -> str:
+    """The text without what stands between the words before and after a holder's name, within a paragraph."""
+    parts, copied, start = [], 0, None
+    for found in places.finditer(text):
+        if found[1]:
+            start = found.start()
+        elif found[2] and start is not None:
+            parts += [text[copied:start], usual]
+            copied, start = found.end(), None
+        elif not found[2]:
+            start = None
+    return "".join(parts) + text[copied:]
+
+
 def canonical_words(text: str):
     """(words, line bounds, reserved): lower-case words without copyright lines, list marks, holders or spelling variants.
 
@@ -145,8 +161,8 @@ def canonical_words(text: str):
     before each line that only reserves all rights.
     """
     text = text.lower()
-    for pattern, usual in _HOLDERS:
-        text = pattern.sub(usual, text)
+    for places, usual in _HOLDERS:
+        text = _without_holder(text, places, usual)
     words, bounds, reserved = [], [0], []
     for line in _LIST_MARK.sub("", text).split("\n"):
         if _COPYRIGHT.match(line):
@@ -197,56 +213,65 @@ def known_licences(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(sorted(rows), "canonical string, licence string, commercial_use boolean, relicensing boolean")
 
 
-def statements(text: str, known: dict):
-    """(terms, whole text or not) of each known text that fills some of the text's lines.
+def _digest(words: list) -> str:
+    return hashlib.sha256(" ".join(words).encode()).hexdigest()
+
+
+def candidates(text: str, lengths: dict):
+    """(digest, start, end, whole text or not) of each run of whole lines that may be a known text.
 
-    ``known`` has lists of (words, terms) by their first words.
+    ``lengths`` has the numbers of words of the known texts by their first words. A line that only reserves
+    all rights has no words of its own, and starts and ends at the same place.
     """
     words, bounds, reserved = canonical_words(text)
-    ends, full = set(bounds), []
+    ends = set(bounds)
     for line in bounds[:-1]:
         for start in {line, _after_subject(words, line)}:
-            for wanted, terms in known.get(tuple(words[start:start + _OPENING]), ()):
-                end = start + len(wanted)
-                if end in ends and words[start:end] == wanted:
-                    yield terms, line == 0 and end == len(words)
-                    if len(wanted) >= _FULL:
-                        full.append((start, end))
-    # The copyright notice above or inside a licence's full text reserves only what that doesn't grant.
-    if any(not any(start <= place < end for start, end in full) for place in reserved):
-        for _, terms in known.get(tuple(_RESERVED.split()), ()):
-            yield terms, not words
+            for length in lengths.get(tuple(words[start:start + _OPENING]), ()):
+                end = start + length
+                if end in ends:
+                    yield _digest(words[start:end]), start, end, line == 0 and end == len(words)
+    for place in reserved:
+        yield _digest(_RESERVED.split()), place, place, not words
 
 
 def licence_scan(docs: DataFrame, known: DataFrame, carry=("doc_id",), text: str = "text") -> DataFrame:
     """The known licences that documents consist of or state.
 
-    A known text has to fill one or more whole lines, wherever these are broken, so a licence above
-    other text is found, and a mention within other prose is no statement.
+    Digests of canonical lines are joined to those of the known texts. A known text has to fill one or more whole
+    lines, wherever these are broken, so a licence above other text is found, and a mention within other prose is no
+    statement. A notice that reserves all rights inside a full licence counts for nothing.
     Returns one row per document and licence: ``document`` (a struct of the carried columns),
     licence, commercial_use, relicensing, and whole_text (the document is nothing but the licence).
-    Documents without a licence, and null or empty texts, give no row; rows with equal carried
-    columns count once. ``known`` has the columns of ``known_licences``; its texts hold a ``CUE``.
+    Documents without a licence, and null or empty texts, give no row; an empty table gives none; rows with equal
+    carried columns count once; long texts are looked at whole. ``known`` has the columns of ``known_licences``; its
+    texts hold a ``CUE`` and are as few as licences are, so they are sent to every task.
     """
-    by_opening = {}
-    for r in known.collect():
-        words = r.canonical.split()
-        by_opening.setdefault(tuple(words[:_OPENING]), []).append((words, (r.licence, r.commercial_use, r.relicensing)))
-    sent = docs.sparkSession.sparkContext.broadcast(by_opening)
+    lengths = {}
+    split = F.split("canonical", " ")
+    for r in known.select(F.slice(split, 1, _OPENING).alias("opening"), F.size(split).alias("length")).distinct().collect():
+        lengths.setdefault(tuple(r.opening), []).append(r.length)
 
     def scan(batches):
         for batch in batches:
-            found = [(i, *terms, whole) for i, value in enumerate(batch.column("text").to_pylist())
-                     for terms, whole in statements(value, sent.value)]
+            found = [(i, hashlib.sha256(value.encode()).digest(), *candidate)
+                     for i, value in enumerate(batch.column("text").to_pylist()) for candidate in candidates(value, lengths)]
             if found:
-                row, licence, commercial, free, whole = zip(*found)
+                row, body, digest, start, end, whole = zip(*found)
                 yield pa.RecordBatch.from_pydict({
-                    "document": batch.column("document").take(pa.array(row)), "licence": pa.array(licence, pa.string()),
-                    "commercial_use": pa.array(commercial, pa.bool_()), "relicensing": pa.array(free, pa.bool_()),
-                    "whole_text": pa.array(whole, pa.bool_())})
+                    "document": batch.column("document").take(pa.array(row)), "body": pa.array(body, pa.binary()),
+                    "digest": pa.array(digest, pa.string()), "start": pa.array(start, pa.int32()),
+                    "end": pa.array(end, pa.int32()), "whole_text": pa.array(whole, pa.bool_())})
 
     rows = docs.where(F.col(text).rlike(CUE)).select(struct_of(docs, carry).alias("document"), F.col(text).alias("text"))
     kind = rows.schema["document"].dataType.simpleString()
-    return rows.mapInArrow(
-        scan, f"document {kind}, licence string, commercial_use boolean, relicensing boolean, whole_text boolean"
-    ).groupBy("document", "licence", "commercial_use", "relicensing").agg(F.max("whole_text").alias("whole_text"))
+    found = rows.mapInArrow(scan, f"document {kind}, body binary, digest string, start int, end int, whole_text boolean")
+    terms = ["licence", "commercial_use", "relicensing"]
+    matches = found.join(F.broadcast(known.select(F.sha2("canonical", 256).alias("digest"), *terms)), "digest")
+    # Each text's matches together, to tell whether a notice lies inside a full licence.
+    stated = matches.groupBy("document", "body").agg(F.collect_set(F.struct("start", "end", "whole_text", *terms)).alias("found"))
+    full = F.filter("found", lambda m: m["end"] - m["start"] >= _FULL)
+    valid = F.filter("found", lambda m: (m["end"] > m["start"]) | ~F.exists(
+        full, lambda f: (f["start"] <= m["start"]) & (m["start"] < f["end"])))
+    return stated.select("document", F.explode(valid).alias("m")).select("document", "m.*").groupBy(
+        "document", *terms).agg(F.max("whole_text").alias("whole_text"))

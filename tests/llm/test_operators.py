@@ -238,6 +238,20 @@ def test_full_licences_are_found_alone_and_above_other_text(spark):
     assert all(re.search(licences.CUE, r.canonical) for r in known_licences(spark).collect())
 
 
+def test_licence_digests_ignore_long_holders_and_repeated_rows(spark):
+    # Made-up documents: a holder's very long name, twice the same row, odd texts, and columns with clashing names.
+    folder = os.path.join(os.path.dirname(licences.__file__), "licence_texts")
+    bsd = open(os.path.join(folder, "BSD-3-Clause.txt"), encoding="utf-8").read()
+    long = bsd.replace("the University", "the Society of Friends of Very Long Names " * 20)
+    rows = [(1, long, "x"), (1, long, "x"), (2, None, None), (3, "", "y"), (4, "license " * 50_000, "z"),
+            (5, "Provided by one.\n\nAll is as is.\nLicensed under CC0 1.0.", None)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, digest string")
+    found = licence_scan(df, known_licences(spark), carry=("doc_id", "digest")).collect()
+    assert sorted((r.document.doc_id, r.document.digest, r.licence, r.whole_text) for r in found) == [
+        (1, "x", "BSD-3-Clause", True), (5, None, "CC0-1.0", False)]
+    assert licence_scan(df.limit(0), known_licences(spark)).count() == 0
+
+
 def test_every_language_with_labels_has_a_toxicity_threshold(spark):
     # Made-up texts in two languages; one in five is toxic. Few of them are fitted on.
     words = {"en": "the house and the garden of my friend were green", "es": "la casa y el jardín de mi amigo eran verdes"}
