@@ -1,7 +1,7 @@
 """Shared helpers: texts as word hashes, tables kept between jobs, bounded samples."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.session import fresh_path
@@ -92,6 +92,17 @@ def kept(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def limit_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Lets Python tasks of this session take at most ``rows`` texts at once, since texts can be long.
+
+    This lowers the session's ``spark.sql.execution.arrow.maxRecordsPerBatch``; a lower setting stays.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    now = int(spark.conf.get(setting))
+    if now <= 0 or now > rows:
+        spark.conf.set(setting, rows)
+
+
 def hash_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     """About ``rows`` rows of the frame (all, if fewer), chosen by a hash of ``key``."""
     share = min(1.0, rows / max(1, df.count()))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelstream.llm import language
-from reelstream.llm.texts import ALPHANUMERIC, hash_sample, kept, struct_of, word_hashes
+from reelstream.llm.texts import ALPHANUMERIC, hash_sample, kept, limit_batches, struct_of, word_hashes
 
 BITS = 16
 # A word's embedding is the sum of those of the word itself and of its first bytes, so that unseen
@@ -165,6 +165,7 @@ def train(docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "t
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column("id"), "bin": pa.array(bins, pa.int32()), "language": pa.array(own, pa.string())})
 
+    limit_batches(docs.sparkSession)
     known = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).select(id, F.col(label).cast("int").alias("label"))
     known = known.dropDuplicates([id]).withColumnRenamed(id, "id")
     chosen = hash_sample(known, "id", sample_rows)
@@ -198,8 +199,9 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, carry=("doc_id",), te
     """``document`` (a struct of the carried columns) and the toxicity score of every whole text.
 
     Scores lie between 0 and 1; from THRESHOLD on, a text counts as toxic. Only the text is looked at.
-    Null and empty texts have no words and get the score of none.
+    Null and empty texts have no words and get the score of none. The session's Arrow batches are limited.
     """
+    limit_batches(docs.sparkSession)
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     # Carried texts are scored where they are, instead of being sent to the task a second time.
