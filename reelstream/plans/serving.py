@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelstream.operators import titles as T
+from reelstream.operators.changes import version_changes, with_changes
 from reelstream.operators.ordering import previous_in_order
 from reelstream.operators.quality import orphan_key_repairs as _orphan_key_repairs
 from reelstream.operators.quality import orphan_updates as _orphan_updates
@@ -26,7 +27,7 @@ from reelstream.plans.reference_fragments import (
     VOTES_SQL,
 )
 from reelstream.schemas import CATALOG_COLUMNS, SERVING_COLUMNS
-from reelstream.session import fresh_path
+from reelstream.session import fresh_path, written
 from reelstream.sources.tables import read_messages, read_table, read_table_stream, spread
 from reelstream.streaming import stats
 from reelstream.streaming.refresh import SnapshotWriter, start_refresh
@@ -122,6 +123,25 @@ def snapshot_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return _replayed_refresh(spark, folder, "snapshot_per_batch", 4).select("batch_id", *SERVING_COLUMNS)
 
 
+def apply_changes(copy: VersionedTable, feed: DataFrame) -> None:
+    """Brings a copy of the serving table up to date, one batch of the feed after another.
+
+    Each batch becomes a version of the copy, made from the version before, so applying it again changes nothing.
+    """
+    for row in feed.select("batch_id").distinct().orderBy("batch_id").collect():
+        changes = feed.where(F.col("batch_id") == row.batch_id)
+        copy.put(with_changes(copy.current(row.batch_id), changes, SERVING_COLUMNS), row.batch_id)
+
+
+def serving_change_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The serving rows that each refresh adds or removes, which are also applied to a copy of the table."""
+    versions = _replayed_refresh(spark, folder, "serving_change_feed", 4)
+    feed = written(version_changes(versions, SERVING_COLUMNS), "serving-changes")
+    empty = spark.createDataFrame([], versions.select(*SERVING_COLUMNS).schema)
+    apply_changes(VersionedTable(spark, fresh_path(spark, "serving-copy"), empty), feed)
+    return feed
+
+
 def refresh_snapshot_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Stop the refresh after its first batch, restart it on the same checkpoint and drain.
 
