@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelstream.session import fresh_path
-from reelstream.sources.tables import spread
+from reelstream.sources.tables import path_status, spread
 
 
 def _start(stream: DataFrame, writer_fn, checkpoint: str, output_mode: str, trigger: dict):
@@ -41,6 +41,26 @@ def result_table(spark: SparkSession, stream: DataFrame, name: str, output_mode:
     return spark.read.parquet(table)
 
 
+def batch_parts(spark: SparkSession, stream: DataFrame, name: str, batch_fn) -> DataFrame:
+    """Run ``batch_fn`` on every micro-batch until the input is drained; return the rows of all batches.
+
+    For totals with about as many groups as the input has rows: each batch's partial totals
+    are written once, under its batch id, and added up by the reader. No group is held as
+    streaming state, and a replayed batch rewrites its own part.
+    """
+    base = fresh_path(spark, name)
+    table = os.path.join(base, "table")
+    none = batch_fn(spark.createDataFrame([], stream.schema))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch_fn(spread(batch)).write.mode("overwrite").parquet(os.path.join(table, f"batch_id={batch_id}"))
+
+    run_until_drained(_start(stream, write, os.path.join(base, "checkpoint"), "append", {"availableNow": True}))
+    if not path_status(spark, table)[0]:
+        return none
+    return spark.read.schema(none.schema).parquet(table)
+
+
 class VersionedTable:
     """A table kept as ``version=<batch id>`` folders; readers take the newest version.
 

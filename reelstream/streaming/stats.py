@@ -2,7 +2,8 @@
 
 None of them uses a watermark: every message counts however late it arrives, so the
 queries run in ``complete`` mode (or fold batches into a table) and are final once the
-topic is drained.
+topic is drained. Totals per title and time are made per batch and added up afterwards,
+as there are nearly as many of them as records.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -24,10 +25,27 @@ def messages_per_window(messages: DataFrame, duration: str = "1 minute") -> Data
         F.count(F.lit(1)).alias("n_messages"), F.sum(n).cast("long").alias("n_records"))
 
 
-def titles_per_window(messages: DataFrame, duration: str, slide: str = None) -> DataFrame:
+def titles_per_window(messages: DataFrame, duration: str) -> DataFrame:
     """Record counts per (window, title); exact distinct titles follow by counting keys."""
-    w = F.window("timestamp", duration, slide) if slide else F.window("timestamp", duration)
-    return _records(messages).groupBy(w.alias("w"), "tconst").agg(F.count(F.lit(1)).alias("n"))
+    return _records(messages).groupBy(F.window("timestamp", duration).alias("w"), "tconst").agg(
+        F.count(F.lit(1)).alias("n"))
+
+
+def window_totals(per_title: DataFrame, duration: str, slide: str) -> DataFrame:
+    """Records and distinct titles per sliding window, from counts per title and ``slide`` of time.
+
+    ``duration`` is a multiple of ``slide``, so each count belongs whole to every window that
+    covers it. A title is new to those of its windows that start after its count before, so
+    neither the repeats per window nor those of several batches are grouped by title.
+    """
+    length, step = F.expr(f"INTERVAL '{duration}'"), F.expr(f"INTERVAL '{slide}'")
+    before = F.lag("w.start").over(Window.partitionBy("tconst").orderBy("w.start"))
+    starts = F.sequence(F.col("w.start") - length + step, F.col("w.start"), step)
+    spans = per_title.withColumn("before", before).select("tconst", "n", "before", F.explode(starts).alias("start"))
+    new = F.col("tconst").isNotNull() & (F.col("before").isNull() | (F.col("start") > F.col("before")))
+    return spans.groupBy("start").agg(
+        F.sum("n").cast("long").alias("n_records"), F.count(F.when(new, 1)).alias("n_titles")).select(
+        F.struct("start", (F.col("start") + length).alias("end")).alias("w"), "n_records", "n_titles")
 
 
 def approx_titles_per_window(messages: DataFrame, duration: str = "1 hour", rsd: float = 0.01) -> DataFrame:
@@ -48,6 +66,12 @@ def session_cells(messages: DataFrame, cell: str = "1 minute") -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.min("timestamp").alias("first"), F.max("timestamp").alias("last"))
 
 
+def merge_cells(cells: DataFrame) -> DataFrame:
+    """One row per title and cell, from the cells of any number of batches."""
+    return cells.groupBy("tconst", "cell").agg(
+        F.sum("n").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+
+
 def sessions_from_cells(cells: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Sessions per title: a cell opens a new session when it starts ``gap`` or more after
     the previous cell's last record; sessions end ``gap`` after their last record."""
@@ -74,8 +98,7 @@ def frequent_titles_sketch(messages: DataFrame, max_items: int = 10000) -> DataF
 def hourly_title_ratings(messages: DataFrame) -> DataFrame:
     """Per hour and title: record count and the sum and count of parsed ratings.
 
-    Kept as streaming state; a hot title collapses to one row per hour before anything
-    is joined to the catalog.
+    A hot title collapses to one row per hour before anything is joined to the catalog.
     """
     return _records(messages).where(F.col("tconst").isNotNull()).groupBy(
         F.window("timestamp", "1 hour").alias("w"), "tconst").agg(
