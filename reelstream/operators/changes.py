@@ -12,7 +12,8 @@ def version_changes(versions: DataFrame, columns, version: str = "batch_id") ->
     """
     ids = versions.select(version).distinct()
     following = ids.select(version, F.lead(version).over(Window.orderBy(version)).alias("_next"))
-    counted = versions.join(following, version).select(*columns, F.explode(F.array(
+    # One short row per version: a join by shuffle would put each version whole into one task.
+    counted = versions.join(F.broadcast(following), version).select(*columns, F.explode(F.array(
         F.struct(F.col(version).cast("long").alias("v"), F.lit(1).alias("n")),
         F.struct(F.col("_next").cast("long").alias("v"), F.lit(-1).alias("n")))).alias("c"))
     return counted.where("c.v is not null").groupBy(F.col("c.v").alias(version), *columns).agg(

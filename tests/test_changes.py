@@ -39,3 +39,15 @@ def test_refreshes_give_a_feed(spark, odd_dir):
     assert feed.columns == ["batch_id", *SERVING_COLUMNS, "change"]
     first = feed.where("change > 0").agg({"batch_id": "min"}).first()[0]
     assert feed.where("batch_id = " + str(first)).where("change < 0").count() == 0
+
+
+def test_versions_are_not_dealt_by_their_id(spark):
+    versions = spark.range(1000).selectExpr("id % 3 batch_id", "cast(id as string) name")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a table too large to be sent around
+    try:
+        feed = version_changes(versions, ["name"])
+        assert "SortMergeJoin" not in feed._jdf.queryExecution().executedPlan().toString()
+        assert feed.count() == 1000 + 667  # all rows come, and those of the first two versions go again
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
