@@ -7,6 +7,7 @@ from compare import data_dir, normalised
 from reelstream.operators.updates import decode_updates, resolve_updates, serving_snapshot, typed_baseline
 from reelstream.plans.serving import replay_refresh
 from reelstream.schemas import SERVING_COLUMNS
+from reelstream.streaming.runner import replay_files
 
 
 def _per_file_snapshots(spark, staged, catalog, baseline):
@@ -72,3 +73,19 @@ def test_running_merge_applies_each_batch_once(spark, tmp_path):
                           stats.merge_latest_ratings, schema, **paths)
     rows2 = sorted(map(tuple, stats.latest_ratings_view(second).collect()), key=str)
     assert rows1 == rows2 and len(rows1) > 0
+
+
+def _made_up_messages(spark):
+    return spark.range(400000).selectExpr("timestamp_seconds(id) timestamp", "sha2(cast(id as string), 512) value")
+
+
+def test_staging_sorts_no_file(spark, tmp_path, monkeypatch):
+    messages = _made_up_messages(spark)
+
+    def refuse(*columns):
+        raise AssertionError("one task would sort a whole file")
+
+    monkeypatch.setattr(type(messages), "sortWithinPartitions", refuse)
+    staged = spark.read.parquet(replay_files(messages, str(tmp_path / "topic"), 2))
+    spans = staged.groupBy("_metadata.file_path").agg({"timestamp": "min", "value": "count"}).collect()
+    assert sorted(r["count(value)"] for r in spans) == [200000, 200000]
