@@ -127,7 +127,8 @@ def replay_files(messages: DataFrame, folder: str, n_files: int, order_col: str
     of modification time, and files written by one job can share a time stamp, so the
     staged files get increasing times in the order of their ranges.
 
-    Rows go into their file as they come, so the task that writes a file never holds it whole.
+    Rows go into their file as they come, in small row groups: the task that writes a file
+    never holds more than one of them, and a batch is read by many tasks.
     """
     # Equal spans of the order column give each row a fixed file, so replays repeat.
     us = F.unix_micros(F.col(order_col))
@@ -136,7 +137,7 @@ def replay_files(messages: DataFrame, folder: str, n_files: int, order_col: str
         lo, hi = 0, 0
     span = F.floor((us - F.lit(lo)) * n_files / F.lit(hi - lo + 1))
     messages.withColumn("_file", F.least(F.lit(n_files - 1), F.coalesce(span, F.lit(0)))).repartitionByRange(
-        n_files, "_file").drop("_file").write.mode("overwrite").parquet(folder)
+        n_files, "_file").drop("_file").write.mode("overwrite").option("parquet.block.size", 16 << 20).parquet(folder)
     spark = messages.sparkSession
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)

@@ -3,6 +3,8 @@
 import glob
 import os
 
+import pyarrow.parquet as pq
+
 from compare import data_dir, normalised
 from reelstream.operators.updates import decode_updates, resolve_updates, serving_snapshot, typed_baseline
 from reelstream.plans.serving import replay_refresh
@@ -89,3 +91,10 @@ def test_staging_sorts_no_file(spark, tmp_path, monkeypatch):
     staged = spark.read.parquet(replay_files(messages, str(tmp_path / "topic"), 2))
     spans = staged.groupBy("_metadata.file_path").agg({"timestamp": "min", "value": "count"}).collect()
     assert sorted(r["count(value)"] for r in spans) == [200000, 200000]
+
+
+def test_staged_files_have_small_row_groups(spark, tmp_path):
+    replay_files(_made_up_messages(spark), str(tmp_path / "topic"), 1)
+    (path,) = glob.glob(str(tmp_path / "topic" / "*.parquet"))
+    found = pq.ParquetFile(path).metadata
+    assert max(found.row_group(i).total_byte_size for i in range(found.num_row_groups)) < 20 << 20
