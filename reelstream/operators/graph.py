@@ -3,11 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelstream.session import shared_dir
-
-# Prefixes that put every node before every link in string order, so the smallest member
-# of a component is always its smallest node.
-_NODE, _LINK = "0", "1"
+from reelstream.session import shared_dir, written
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -61,12 +57,16 @@ def components(edges: DataFrame) -> DataFrame:
 def linked_components(edges: DataFrame, node: str, link: str) -> DataFrame:
     """Label every node with the smallest node reachable through shared links.
 
-    A link shared by a huge number of nodes costs time linear in its degree.
+    Nodes are numbered in their own order and each is tied to the first node of its links, so
+    the rounds compare and move pairs of numbers instead of texts. A link shared by a huge
+    number of nodes costs time linear in its degree.
     """
-    stars = components(edges.select(
-        F.concat(F.lit(_LINK), F.col(link)).alias("a"), F.concat(F.lit(_NODE), F.col(node)).alias("b")))
-    # Every vertex except the smallest of its component has one edge, to that vertex.
-    nodes = edges.select(F.concat(F.lit(_NODE), F.col(node)).alias("node")).distinct()
-    return nodes.join(stars, "node", "left").select(
-        F.substring("node", 2, 1 << 30).alias(node),
-        F.substring(F.coalesce("component", "node"), 2, 1 << 30).alias("component"))
+    edges = written(edges.select(node, link), "links")
+    nodes = written(edges.select(node).distinct().orderBy(node).withColumn("id", F.monotonically_increasing_id()), "nodes")
+    numbered = edges.join(nodes, node).select("id", link)
+    first = numbered.groupBy(link).agg(F.min("id").alias("first"))
+    stars = components(numbered.join(first, link).select(F.col("id").alias("a"), F.col("first").alias("b")))
+    # Every node except the first of its component has one edge, to that node.
+    labelled = nodes.join(stars.withColumnRenamed("node", "id"), "id", "left").select(
+        node, F.coalesce("component", "id").alias("id"))
+    return labelled.join(nodes.withColumnRenamed(node, "component"), "id").select(node, "component")
