@@ -127,20 +127,29 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
     """
     starts = band_starts()
 
+    def node_of(shingles):
+        return xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
+
+    def measured(batches):
+        for batch in batches:
+            found = [shingle_set(v, words) for v in batch.column("text").to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "id": batch.column("id"), "row": batch.column("row"), "n_shingles": pa.array([len(s) for s in found], pa.int64()),
+                "node": pa.array([node_of(s) for s in found], pa.int64())})
+
     def sketch(batches):
         for batch in batches:
-            n, nodes, keys, spares, seen = [], [], [], [], set()
+            nodes, keys, spares, seen = [], [], [], set()
             for value in batch.column("text").to_pylist():
                 shingles = shingle_set(value, words)
-                node = xxhash.xxh3_64_intdigest(shingles.tobytes()) - (1 << 63) if len(shingles) else None
-                n.append(len(shingles))
-                nodes.append(node)
-                own = (None, None) if node is None or node in seen else sketch_keys(shingles, percent, starts)
-                keys.append(own[0])
-                spares.append(own[1])
-                seen.add(node)
+                node = node_of(shingles)
+                if node is not None and node not in seen:
+                    own = sketch_keys(shingles, percent, starts)
+                    nodes.append(node)
+                    keys.append(own[0])
+                    spares.append(own[1])
+                    seen.add(node)
             yield pa.RecordBatch.from_pydict({
-                "id": batch.column("id"), "row": batch.column("row"), "n_shingles": pa.array(n, pa.int64()),
                 "node": pa.array(nodes, pa.int64()), "keys": pa.array(keys, pa.list_(pa.int64())),
                 "spares": pa.array(spares, pa.list_(pa.int32()))})
 
@@ -154,12 +163,14 @@ def near_duplicates(docs: DataFrame, id: str = "doc_id", text: str = "text", wor
 
     rows = docs.select(F.col(id).alias("id"), F.xxhash64(id, text).alias("row"), F.col(text).cast("binary").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    sketched = kept(rows.mapInArrow(sketch, f"id {kind}, row long, n_shingles long, node long, keys array<long>, spares array<int>"), "sketches")
+    sketched = kept(rows.mapInArrow(measured, f"id {kind}, row long, n_shingles long, node long"), "sketches")
+    # Keys take about as much room as the texts, so they go straight into the grouping and are never written as a table.
+    sketches = rows.select("text").mapInArrow(sketch, "node long, keys array<long>, spares array<int>")
 
     segment = Window.partitionBy("key")
     frequent_first = Window.partitionBy("node", "spare").orderBy(F.desc("together"), "key")
     shared = kept(
-        sketched.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("spares").alias("spare"))))
+        sketches.select("node", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("spares").alias("spare"))))
         .select("key", "node", "spare", F.min("node").over(segment).alias("low"), F.max("node").over(segment).alias("high"),
                 F.count("*").over(segment).alias("together"))
         .where("low != high").withColumn("place", F.row_number().over(frequent_first)).where("place > spare")
